@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aircast.operators import trees
+from aircast.session import ship_package
 
 TREE_LEARNERS = ("decision_tree", "gbt", "random_forest")
 
@@ -65,6 +66,7 @@ def _tree_fit_predict(
     out_schema = T.StructType(score.schema.fields + [T.StructField("prediction", T.DoubleType())])
     out_cols = [f.name for f in out_schema.fields]
     sort_cols = features + [label]
+    ship_package(train.sparkSession)
 
     def fit_group(key: tuple, tr: pd.DataFrame, sc: pd.DataFrame) -> pd.DataFrame:
         if tr.empty or sc.empty:

@@ -77,13 +77,32 @@ class Tree:
 
 
 class _Binned:
-    """Features mapped once to bin indices against their thresholds."""
+    """Features mapped once to bin indices against their thresholds.
+
+    All features share one flat axis of ``total`` bins: feature ``j`` owns
+    positions ``offset[j] .. offset[j] + len(thresholds[j])``.  A position
+    that is not the last of its feature is a candidate split ``x <= t``.
+    """
 
     def __init__(self, X: np.ndarray, max_bins: int):
-        self.thresholds = [candidate_thresholds(X[:, j], max_bins) for j in range(X.shape[1])]
-        self.bins = np.column_stack(
+        n, d = X.shape
+        self.thresholds = [candidate_thresholds(X[:, j], max_bins) for j in range(d)]
+        sizes = np.array([len(t) + 1 for t in self.thresholds], dtype=np.int64)
+        self.offset = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+        self.total = int(sizes.sum())
+        self.feature_of = np.repeat(np.arange(d), sizes)
+        self.split_of = np.arange(self.total) - self.offset[self.feature_of]
+        last = self.offset + sizes - 1
+        self.is_split = np.ones(self.total, dtype=bool)
+        self.is_split[last] = False
+        bins = np.column_stack(
             [np.searchsorted(t, X[:, j], side="left") for j, t in enumerate(self.thresholds)]
-        ) if X.shape[1] else np.zeros((len(X), 0), dtype=np.int64)
+        ) if d else np.zeros((n, 0), dtype=np.int64)
+        self.bins = bins
+        self.flat = bins + self.offset[None, :]
+        # Cumulative sums over the flat axis include earlier features; the
+        # value just before a feature's first position is subtracted.
+        self.base_pos = self.offset[self.feature_of] - 1
 
 
 def fit_tree(
@@ -97,71 +116,104 @@ def fit_tree(
     rng: np.random.Generator | None = None,
     binned: _Binned | None = None,
 ) -> Tree:
-    """Grow one variance-reduction regression tree."""
+    """Grow one variance-reduction regression tree, one depth level at a time.
+
+    All nodes of a level and all features are evaluated together: one
+    weighted histogram over (node, feature bin) gives every candidate
+    split's statistics, and the first maximum over the (feature, threshold)
+    axis picks the split, so ties go to the earlier feature and then the
+    lower threshold.
+    """
     n, d = X.shape
-    w = np.ones(n) if weight is None else np.asarray(weight, dtype=float)
+    w_all = np.ones(n) if weight is None else np.asarray(weight, dtype=float)
     binned = binned or _Binned(X, max_bins)
-    feature, threshold, left, right, value = [], [], [], [], []
-
-    def new_node() -> int:
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        value.append(0.0)
-        return len(feature) - 1
-
-    root = new_node()
-    active = w > 0
-    stack = [(root, np.nonzero(active)[0], 0, False)]
-    while stack:
-        node, idx, depth, forced_leaf = stack.pop()
-        wn = w[idx]
-        yn = y[idx]
-        tw = wn.sum()
-        s = (wn * yn).sum()
-        value[node] = s / tw if tw > 0 else 0.0
-        if forced_leaf or depth >= max_depth or len(idx) < 2 * min_instances:
-            continue
-        parent_imp = (wn * yn * yn).sum() / tw - (s / tw) ** 2
-        candidates = range(d)
+    rows = np.nonzero(w_all > 0)[0]
+    w = w_all[rows]
+    wy = w * y[rows]
+    wyy = wy * y[rows]
+    flat_bins = binned.flat[rows]
+    total = binned.total
+    base_pos = binned.base_pos
+    has_base = base_pos >= 0
+    base_idx = np.where(has_base, base_pos, 0)
+    feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
+    level = [0]
+    forced = np.zeros(1, dtype=bool)
+    row_node = np.zeros(len(rows), dtype=np.int64)
+    for depth in range(max_depth + 1):
+        m = len(level)
+        if m == 0:
+            break
+        cnt = np.bincount(row_node, minlength=m).astype(float)
+        sw = np.bincount(row_node, weights=w, minlength=m)
+        sy = np.bincount(row_node, weights=wy, minlength=m)
+        syy = np.bincount(row_node, weights=wyy, minlength=m)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean = np.where(sw > 0, sy / sw, 0.0)
+        for pos, node in enumerate(level):
+            value[node] = float(mean[pos])
+        if depth >= max_depth or d == 0:
+            break
+        with np.errstate(divide="ignore", invalid="ignore"):
+            parent_imp = syy / sw - mean**2
+        idx = (row_node[:, None] * total + flat_bins).ravel()
+        size = m * total
+        stats = []
+        for v in (None, w, wy, wyy):
+            weights = None if v is None else np.broadcast_to(v[:, None], flat_bins.shape).ravel()
+            c = np.cumsum(np.bincount(idx, weights=weights, minlength=size).reshape(m, total), axis=1)
+            stats.append(c - np.where(has_base, c[:, base_idx], 0.0))
+        lc, lw, ly, lyy = stats
+        rc = cnt[:, None] - lc
+        rw = sw[:, None] - lw
+        ry = sy[:, None] - ly
+        ryy = syy[:, None] - lyy
+        ok = binned.is_split[None, :] & (lc >= min_instances) & (rc >= min_instances) & (lw > 0) & (rw > 0)
         if features_per_node is not None and features_per_node < d:
-            candidates = sorted(rng.choice(d, size=features_per_node, replace=False))
-        best = None  # (gain, feature, split, left_imp, right_imp)
-        for j in candidates:
-            t = binned.thresholds[j]
-            if len(t) == 0:
-                continue
-            b = binned.bins[idx, j]
-            nb = len(t) + 1
-            cnt = np.bincount(b, minlength=nb).astype(float)
-            sw = np.bincount(b, weights=wn, minlength=nb)
-            sy = np.bincount(b, weights=wn * yn, minlength=nb)
-            syy = np.bincount(b, weights=wn * yn * yn, minlength=nb)
-            lc, lw, ly, lyy = (np.cumsum(a)[:-1] for a in (cnt, sw, sy, syy))
-            rc, rw, ry, ryy = len(idx) - lc, tw - lw, s - ly, (wn * yn * yn).sum() - lyy
-            ok = (lc >= min_instances) & (rc >= min_instances) & (lw > 0) & (rw > 0)
-            if not ok.any():
-                continue
-            with np.errstate(divide="ignore", invalid="ignore"):
-                limp = lyy / lw - (ly / lw) ** 2
-                rimp = ryy / rw - (ry / rw) ** 2
-                gain = parent_imp - (lw / tw) * limp - (rw / tw) * rimp
-            gain = np.where(ok, gain, -np.inf)
-            k = int(np.argmax(gain))
-            if best is None or gain[k] > best[0]:
-                best = (float(gain[k]), j, k, float(limp[k]), float(rimp[k]))
-        if best is None or not best[0] > 0:
-            continue
-        _, j, k, limp_k, rimp_k = best
-        go_left = binned.bins[idx, j] <= k
-        feature[node] = j
-        threshold[node] = float(binned.thresholds[j][k])
-        lnode, rnode = new_node(), new_node()
-        left[node], right[node] = lnode, rnode
+            allowed = np.zeros((m, d), dtype=bool)
+            for pos in range(m):
+                allowed[pos, rng.choice(d, size=features_per_node, replace=False)] = True
+            ok &= allowed[:, binned.feature_of]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            limp = lyy / lw - (ly / lw) ** 2
+            rimp = ryy / rw - (ry / rw) ** 2
+            gain = parent_imp[:, None] - (lw / sw[:, None]) * limp - (rw / sw[:, None]) * rimp
+        gain = np.where(ok, gain, -np.inf)
+        best = np.argmax(gain, axis=1)
+        ar = np.arange(m)
+        best_gain = gain[ar, best]
+        best_f = binned.feature_of[best]
+        best_k = binned.split_of[best]
+        best_limp = limp[ar, best]
+        best_rimp = rimp[ar, best]
+        split = (best_gain > 0) & ~forced & (cnt >= 2 * min_instances)
+        next_level: list[int] = []
+        next_forced: list[bool] = []
+        to_left = np.full(m, -1, dtype=np.int64)
+        to_right = np.full(m, -1, dtype=np.int64)
         child_leaf = depth + 1 >= max_depth
-        stack.append((rnode, idx[~go_left], depth + 1, child_leaf or abs(rimp_k) < _EPSILON))
-        stack.append((lnode, idx[go_left], depth + 1, child_leaf or abs(limp_k) < _EPSILON))
+        for pos in np.nonzero(split)[0]:
+            node = level[pos]
+            j, k = int(best_f[pos]), int(best_k[pos])
+            feature[node] = j
+            threshold[node] = float(binned.thresholds[j][k])
+            for side, imp, target in ((left, best_limp, to_left), (right, best_rimp, to_right)):
+                feature.append(-1)
+                threshold.append(0.0)
+                left.append(-1)
+                right.append(-1)
+                value.append(0.0)
+                side[node] = len(feature) - 1
+                target[pos] = len(next_level)
+                next_level.append(len(feature) - 1)
+                next_forced.append(child_leaf or abs(float(imp[pos])) < _EPSILON)
+        keep = split[row_node]
+        row_node, w, wy, wyy, flat_bins = row_node[keep], w[keep], wy[keep], wyy[keep], flat_bins[keep]
+        f_rows = best_f[row_node]
+        go_left = (flat_bins[np.arange(len(row_node)), f_rows] - binned.offset[f_rows]) <= best_k[row_node]
+        row_node = np.where(go_left, to_left[row_node], to_right[row_node])
+        level = next_level
+        forced = np.asarray(next_forced, dtype=bool)
     return Tree(
         np.asarray(feature, dtype=np.int64),
         np.asarray(threshold, dtype=float),

@@ -11,16 +11,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aircast.constants import POLLUTANT_CODES, WEATHER_VARIABLES
+from aircast.schemas import feature_schema
 from aircast.operators import panel
 from aircast.plans import sqltext as q
 from aircast.sources import readings as rd
 from aircast.sources import tables
 from aircast.sources.grids import clean_grid, generate_grid
 from aircast.sources.sinks import upsert_by_key
-from aircast.sources.storage import new_folder
+from aircast.sources.storage import new_folder, read_stored
 
 STATE = ("state_code",)
 COUNTY = ("state_code", "county_code")
@@ -28,12 +28,6 @@ HISTORY_YEARS = (2013, 2017)
 FORECAST_YEAR = 2018
 COUNTY_STATE = 6
 
-FEATURE_SCHEMA = T.StructType(
-    [T.StructField("parameter", T.StringType())]
-    + [T.StructField(c, T.IntegerType()) for c in ("state_code", "year", "month")]
-    + [T.StructField(c, T.DoubleType()) for c in (*panel.POLLUTANT_MEASURES, *panel.WEATHER_COLUMNS)]
-)
-
 
 def _level_keys(level: str) -> tuple[str, ...]:
     if level == "state":
@@ -93,7 +87,7 @@ def _feature_job(spark: SparkSession, data_dir: str, level: str, state: int | No
     rows = feature_rows(p, w, level, HISTORY_YEARS, state)
     path = new_folder(spark, f"{level}_features")
     write_feature_tables(spark, rows, path, level)
-    return spark.read.parquet(path).select(*rows.columns)
+    return read_stored(spark, path, feature_schema(_level_keys(level)))
 
 
 def state_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored (possibly partitioned) Parquet table in the declared column order.
+
+    Partition folder values take the declared types, and the columns come
+    back in schema order rather than with partition columns last.
+    """
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
