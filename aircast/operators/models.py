@@ -81,12 +81,12 @@ def _tree_fit_predict(
         out["prediction"] = model.predict(sc[features].to_numpy(dtype=float))
         return out[out_cols]
 
-    return (
-        train.select(*train_cols)
-        .groupBy(*group)
-        .cogroup(score.groupBy(*group))
-        .applyInPandas(fit_group, schema=out_schema)
-    )
+    # Fresh column identities on both sides: the two inputs often derive
+    # from the same table, and a co-group of a plan with itself must not
+    # see the same attribute twice.
+    left = train.select(*[F.col(c).alias(c) for c in train_cols])
+    right = score.select(*[F.col(c).alias(c) for c in score.columns])
+    return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInPandas(fit_group, schema=out_schema)
 
 
 def linear_coefficients(

@@ -27,6 +27,7 @@ COUNTY = ("state_code", "county_code")
 HISTORY_YEARS = (2013, 2017)
 FORECAST_YEAR = 2018
 COUNTY_STATE = 6
+FEATURE_MEASURES = (*panel.POLLUTANT_MEASURES, *panel.WEATHER_COLUMNS)
 
 
 def _level_keys(level: str) -> tuple[str, ...]:
