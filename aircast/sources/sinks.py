@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aircast.sources.storage import read_if_exists
+from aircast.sources.storage import read_if_exists, shared_root
 from aircast.sources.tables import MissingColumnsError
 
 
@@ -44,6 +44,7 @@ def upsert_by_key(
     columns) removes rows without replacing them.
     """
     key, partition_by = list(key), list(partition_by)
+    shared_root(spark)
     current = read_if_exists(spark, path, updates.schema)
     if current is None:
         write_partitioned(updates, path, partition_by)
