@@ -22,9 +22,11 @@ def parsed_date(c: str | Column) -> Column:
     """The text parsed as a calendar date when written YYYY-MM-DD, else null.
 
     Month 13, day 30 of February and slash-separated dates all give null.
+    Once the pattern holds, a date cast parses exactly the strict
+    ``yyyy-MM-dd`` form, at a fraction of the cost of a formatter.
     """
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def is_valid_date(c: str | Column) -> Column:

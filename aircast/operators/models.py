@@ -40,6 +40,12 @@ def series_seed(values: Sequence[object]) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=4).digest(), "big")
 
 
+def fit_partitions(spark) -> int:
+    """Tasks for grouped fits: ``spark.aircast.fitPartitions`` or the default parallelism."""
+    configured = spark.conf.get("spark.aircast.fitPartitions", None)
+    return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism)
+
+
 def _fit(learner: str, X: np.ndarray, y: np.ndarray, key: Sequence[object]) -> trees.Model:
     if learner == "gbt":
         return trees.fit_gbt(X, y)
@@ -84,8 +90,12 @@ def _tree_fit_predict(
     # Fresh column identities on both sides: the two inputs often derive
     # from the same table, and a co-group of a plan with itself must not
     # see the same attribute twice.
-    left = train.select(*[F.col(c).alias(c) for c in train_cols])
-    right = score.select(*[F.col(c).alias(c) for c in score.columns])
+    # Both sides are hash-partitioned by the series key into a fixed number of
+    # tasks.  The rows are few but each group costs a model fit, so the
+    # shuffle must not be coalesced by size into a handful of tasks.
+    n = fit_partitions(train.sparkSession)
+    left = train.select(*[F.col(c).alias(c) for c in train_cols]).repartition(n, *group)
+    right = score.select(*[F.col(c).alias(c) for c in score.columns]).repartition(n, *group)
     return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInPandas(fit_group, schema=out_schema)
 
 

@@ -36,6 +36,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there."""
+    if not path_exists(spark, path):
+        return None
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -50,17 +52,26 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         raise
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system Spark itself writes to.
+
+    A metadata call through the session's Hadoop configuration; no Spark job
+    runs, and it works for any scheme Spark can write (local, HDFS, object
+    stores).
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a complete write has been committed at ``path``.
 
     Spark's file committer creates ``_SUCCESS`` only after every task's
     output is in place, so a folder left by a stopped job does not count.
     """
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
