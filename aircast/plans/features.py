@@ -227,9 +227,9 @@ def _weather_wide_sql(keys: Sequence[str]) -> str:
     return f"SELECT {k}, year, month, {', '.join(aggs)} FROM w GROUP BY {k}, year, month"
 
 
-def _features_sql(keys: Sequence[str], codes: Sequence[str], state: int | None) -> str:
+def _features_sql(keys: Sequence[str], codes: Sequence[str], state: int | None, row_filter: str = "TRUE") -> str:
     k = ", ".join(keys)
-    st = "" if state is None else f" WHERE state_code = {state}"
+    st = f" WHERE ({row_filter})" + ("" if state is None else f" AND state_code = {state}")
     return f"""
 WITH p AS (SELECT * FROM ({q.pollutant_rows(codes, HISTORY_YEARS)}){st}),
      w AS (SELECT * FROM ({q.weather_rows(codes, HISTORY_YEARS)}){st}),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aircast.operators import quality as qa
 from aircast.plans import sqltext as q
-from aircast.plans.features import FEATURE_MEASURES, HISTORY_YEARS, feature_rows
+from aircast.plans.features import FEATURE_MEASURES, HISTORY_YEARS, STATE, _features_sql, feature_rows
 from aircast.sources import readings as rd
 from aircast.sources import tables
 from aircast.functions.validate import parsed_date
@@ -83,3 +83,20 @@ FROM ({q.pollutant_rows(('state_code', 'county_code', 'site_num'))}) GROUP BY AL
 WEATHER_UNIT_CONFLICTS_SQL = f"""
 SELECT state_code, year, month, parameter_code, list_sort(list(DISTINCT units_of_measure)) AS units, count(*) AS rows
 FROM ({q.weather_rows()}) GROUP BY ALL HAVING count(DISTINCT units_of_measure) > 1"""
+
+
+def _differs(m: str) -> str:
+    return (f"((b.{m} IS NULL) <> (a.{m} IS NULL) OR (b.{m} IS NOT NULL AND a.{m} IS NOT NULL AND "
+            f"abs(b.{m} - a.{m}) > 1e-9 * greatest(abs(b.{m}), abs(a.{m}), 1e-300)))")
+
+
+RESTATED_FEATURE_ROWS_SQL = f"""
+WITH b AS ({_features_sql(STATE, STATE, None, f"date_of_last_change < DATE '{RESTATEMENT_CUTOFF}'")}),
+     a AS ({_features_sql(STATE, STATE, None)})
+SELECT coalesce(a.parameter, b.parameter) AS parameter, coalesce(a.state_code, b.state_code) AS state_code,
+       coalesce(a.year, b.year) AS year, coalesce(a.month, b.month) AS month,
+       CASE WHEN b.parameter IS NULL THEN 'added' WHEN a.parameter IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.max_value AS max_value_before, a.max_value AS max_value_after
+FROM b FULL OUTER JOIN a ON a.parameter = b.parameter AND a.state_code = b.state_code AND a.year = b.year
+     AND a.month = b.month
+WHERE b.parameter IS NULL OR a.parameter IS NULL OR {" OR ".join(_differs(m) for m in FEATURE_MEASURES)}"""

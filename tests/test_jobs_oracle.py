@@ -34,6 +34,7 @@ CASES = [
     (quality.duplicate_readings_report, quality.DUPLICATE_READINGS_REPORT_SQL),
     (quality.monitor_coverage, quality.MONITOR_COVERAGE_SQL),
     (quality.weather_unit_conflicts, quality.WEATHER_UNIT_CONFLICTS_SQL),
+    (quality.restated_feature_rows, quality.RESTATED_FEATURE_ROWS_SQL),
     (ingest.ingest_pollutant_readings, ingest.INGEST_POLLUTANT_READINGS_SQL),
     (ingest.ingest_weather_readings, ingest.INGEST_WEATHER_READINGS_SQL),
     (ingest.rejected_readings, ingest.REJECTED_READINGS_SQL),
