@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aircast.sources.storage import read_if_exists, shared_root
+from aircast.sources.storage import path_exists, read_if_exists, shared_root
 from aircast.sources.tables import MissingColumnsError
 
 
@@ -17,14 +17,17 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace_parti
 
     With ``replace_partitions`` only the partitions present in ``df`` are
     replaced (dynamic partition overwrite); every other partition stays as it
-    is, so rerunning one pollutant rewrites only that pollutant.
+    is, so rerunning one pollutant rewrites only that pollutant.  The first
+    write to a path is a plain write, whose commit leaves the ``_SUCCESS``
+    marker that :func:`aircast.sources.storage.is_committed` looks for.
     """
     writer = df.write.partitionBy(*by)
-    if replace_partitions:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if not replace_partitions:
+        writer.mode("errorifexists").parquet(path)
+    elif path_exists(df.sparkSession, path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     else:
-        writer = writer.mode("errorifexists")
-    writer.parquet(path)
+        writer.mode("overwrite").parquet(path)
 
 
 def upsert_by_key(

@@ -27,6 +27,17 @@ def test_chain_resumes_without_recomputing_committed_stages(spark, sf0001, scrat
     # Committed stages are read back, not recomputed: empty inputs give the same answer.
     again = forecast_air_quality(spark, p.limit(0), w.limit(0), grid, out)
     assert sorted(tuple(r) for r in again["aqi"].collect()) == rows
+    from aircast.plans.forecast import run_in_region_batches
+    from aircast import schemas
+
+    def must_not_run(_cond):
+        raise AssertionError("a committed batch was computed again")
+
+    again_batches = run_in_region_batches(spark, f"{out}/pollutant_forecast", ("state_code",), 4, must_not_run,
+                                          "parameter", schemas.pollutant_forecast_schema(("state_code",)))
+    assert again_batches.count() == full["pollutant_forecast"].count()
+    for stage in ("features", "weather_forecast", "combined", "aqi"):
+        assert os.path.exists(f"{out}/{stage}/_SUCCESS")
     g = full["aqi"]
     assert g.where(F.col("global_aqi") != F.greatest(*[F.col(c) for c in g.columns if c.startswith("aqi_")])).count() == 0
     assert g.count() == grid.distinct().count()
