@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aircast.constants import LEARNERS
 from aircast.operators import evaluation as ev
 from aircast.operators.models import fit_predict, fit_predict_learners
-from aircast.plans.features import HISTORY_YEARS, feature_rows, weather_series
+from aircast.plans.features import COUNTY_STATE, HISTORY_YEARS, feature_rows, weather_series
 from aircast.plans.forecast import (
     POLLUTANT_FEATURES,
     WEATHER_FEATURES,
@@ -108,3 +108,30 @@ def time_holdout_pollutant_backtest(spark: SparkSession, data_dir: str) -> DataF
     return err.join(counts, list(POLLUTANT_SERIES), "inner").select(
         *POLLUTANT_SERIES, "train_rows", "test_rows", "mse", "bias"
     )
+
+
+COUNTY_SERIES = ("state_code", "county_code", "parameter")
+COUNTY_FEATURE_KEY = ("parameter", "state_code", "county_code", "year", "month")
+
+
+def county_forecast_backtest_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the four learners per county of state 6 and pollutant.
+
+    The county feature rows are split 80/20 by key and seed, exactly as the
+    state rows are, so county and state learner comparisons read alike.
+    """
+    rows = feature_rows(
+        tables.read_pollutant_daily(spark, data_dir),
+        tables.read_weather_daily(spark, data_dir),
+        "county",
+        HISTORY_YEARS,
+        COUNTY_STATE,
+    )
+    split = ev.holdout_split(pollutant_training_rows(rows), COUNTY_FEATURE_KEY, TEST_FRACTION, SEED)
+    return ev.backtest_mse(split, COUNTY_SERIES, POLLUTANT_FEATURES, "max_value", LEARNERS)
+
+
+def county_best_model_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learner with the lowest held-out error per county of state 6 and pollutant."""
+    best = ev.select_best(county_forecast_backtest_mse(spark, data_dir), COUNTY_SERIES)
+    return best.select(*COUNTY_SERIES, "learner", "mse", "runner_up_mse")
