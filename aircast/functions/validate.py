@@ -60,3 +60,13 @@ def date_range_text(first_year: int, last_year: int) -> Column:
     return (F.col("date_local") >= F.lit(f"{first_year:04d}-01-01")) & (
         F.col("date_local") <= F.lit(f"{last_year:04d}-12-31")
     )
+
+
+def with_year_month(df, date_col: str = "date_local"):
+    """Add ``year`` and ``month`` taken from a ``YYYY-MM-DD`` text or date column.
+
+    Text that is not a real date gives null year and month.
+    """
+    d = F.col(date_col)
+    parsed = d if dict(df.dtypes).get(date_col) == "date" else parsed_date(d)
+    return df.withColumns({"year": F.year(parsed), "month": F.month(parsed)})

@@ -211,3 +211,30 @@ def fit_predict_learners(
         features,
     )
     return trees_out.unionByName(lin_out)
+
+
+def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
+    """A vector column of ``columns`` for MLlib estimators (grouped fits use the plain columns)."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(columns), outputCol=output).transform(df)
+
+
+def grouped_gbt(train: DataFrame, score: DataFrame, series, features, label) -> DataFrame:
+    """Boosted trees per series: 20 trees, depth 5, step 0.1, squared error."""
+    return fit_predict(train, score, series, features, label, "gbt")
+
+
+def grouped_linear(train: DataFrame, score: DataFrame, series, features, label) -> DataFrame:
+    """Least squares with intercept per series; series without a unique fit get no rows."""
+    return fit_predict(train, score, series, features, label, "linear")
+
+
+def grouped_random_forest(train: DataFrame, score: DataFrame, series, features, label) -> DataFrame:
+    """A 20-tree random forest per series, its draws seeded from the series key."""
+    return fit_predict(train, score, series, features, label, "random_forest")
+
+
+def grouped_decision_tree(train: DataFrame, score: DataFrame, series, features, label) -> DataFrame:
+    """One depth-5 regression tree per series."""
+    return fit_predict(train, score, series, features, label, "decision_tree")

@@ -190,3 +190,43 @@ def year_over_year_change(monthly: DataFrame, keys: Sequence[str], value: str =
         .where(F.col("current").isNotNull() & F.col("previous").isNotNull())
         .withColumn("change", F.col("current") - F.col("previous"))
     )
+
+
+def cast_columns(df: DataFrame, schema) -> DataFrame:
+    """Columns of ``schema`` taken by name and cast with ``try_cast``.
+
+    A value that does not fit its type becomes null instead of failing the
+    job; rows whose key columns end up null can then be dropped by the caller.
+    """
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def fill_missing(df: DataFrame, columns: Sequence[str], value: float | None = 0.0) -> DataFrame:
+    """Replace nulls in ``columns`` by ``value``; ``None`` keeps the nulls."""
+    return df if value is None else df.fillna(value, subset=list(columns))
+
+
+def tag_series(df: DataFrame, **labels: object) -> DataFrame:
+    """Add constant label columns, e.g. ``tag_series(pred, parameter="44201")``."""
+    return df.withColumns({k: F.lit(v) for k, v in labels.items()})
+
+
+def select_region(df: DataFrame, **region: object) -> DataFrame:
+    """Rows of one region, e.g. ``select_region(df, state_code=6, county_code=37)``."""
+    cond = None
+    for k, v in region.items():
+        c = F.col(k) == F.lit(v)
+        cond = c if cond is None else cond & c
+    return df if cond is None else df.where(cond)
+
+
+def sort_panel(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows ordered by region, year and month, for export."""
+    return df.orderBy(*keys, "year", "month")
+
+
+def stack_tables(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates."""
+    from functools import reduce
+
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -78,3 +78,23 @@ def aqi_delta(observed: DataFrame, forecast: DataFrame, keys: Sequence[str]) ->
         "forecast_aqi",
         (F.col("forecast_aqi") - F.col("observed_aqi")).alias("diff"),
     )
+
+
+def match_calendar_month(actual: DataFrame, forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair rows of the same region and calendar month, whatever their years.
+
+    Columns the two sides share besides the keys and month get ``_actual``
+    and ``_forecast`` suffixes.
+    """
+    on = [*keys, "month"]
+    shared = (set(actual.columns) & set(forecast.columns)) - set(on)
+    a = actual.select(*on, *[F.col(c).alias(f"{c}_actual" if c in shared else c) for c in actual.columns if c not in on])
+    f = forecast.select(
+        *on, *[F.col(c).alias(f"{c}_forecast" if c in shared else c) for c in forecast.columns if c not in on]
+    )
+    return a.join(f, on, "inner")
+
+
+def forecast_delta(forecast: str, actual: str) -> F.Column:
+    """Forecast minus actual; positive means higher than the baseline."""
+    return F.col(forecast) - F.col(actual)
