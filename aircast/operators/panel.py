@@ -66,6 +66,31 @@ def weather_features(readings: DataFrame, keys: Sequence[str], complete_only: bo
     return wide.drop(*[f"_n_{v}" for v in WEATHER_VARIABLES])
 
 
+def weather_features_from_monthly(
+    weather_monthly: DataFrame, keys: Sequence[str], complete_only: bool = True
+) -> DataFrame:
+    """:func:`weather_features` computed from :func:`monthly_weather_means` rows.
+
+    A group's monthly mean over all its rows is exactly the column the
+    feature table needs, and ``rows`` tells whether the group is present, so
+    jobs that already hold the monthly weather panel never rescan the daily
+    readings.
+    """
+    aggs = []
+    for var in WEATHER_VARIABLES:
+        is_var = F.col("variable") == F.lit(var)
+        aggs.append(F.max(F.when(is_var, F.col("mean"))).alias(WEATHER_FEATURE[var]))
+        aggs.append(F.max(F.when(is_var, F.col("rows"))).alias(f"_n_{var}"))
+    wide = weather_monthly.groupBy(*keys, "year", "month").agg(*aggs)
+    if complete_only:
+        cond = None
+        for var in WEATHER_VARIABLES:
+            c = F.coalesce(F.col(f"_n_{var}"), F.lit(0)) > 0
+            cond = c if cond is None else cond & c
+        wide = wide.where(cond)
+    return wide.drop(*[f"_n_{v}" for v in WEATHER_VARIABLES])
+
+
 def feature_table(pollutant_monthly: DataFrame, weather_wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach the month's weather means to each pollutant-month (inner join).
 

@@ -162,6 +162,16 @@ def weather_series(
     return window.select(*keys, "variable", "year", "month", "label")
 
 
+def series_from_monthly(
+    weather_monthly: DataFrame, level: str = "state", n: int = 60, newest: bool = False
+) -> DataFrame:
+    """:func:`weather_series` from an already computed monthly weather panel."""
+    keys = _level_keys(level)
+    labels = panel.truncated_labels(weather_monthly)
+    window = panel.training_window(labels, [*keys, "variable"], n=n, newest=newest)
+    return window.select(*keys, "variable", "year", "month", "label")
+
+
 def training_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state weather series' earliest 60 truncated monthly means (all years)."""
     return weather_series(tables.read_weather_daily(spark, data_dir), "state", None)

@@ -1,7 +1,9 @@
 """Forecast jobs: weather, pollutants, the combined table and the forecast index.
 
-The chain has five stages, each written to storage before the next starts:
+The chain has six stages, each written to storage before the next starts:
 
+0. ``weather_monthly``: the monthly weather panel, computed once for the
+   next two stages;
 1. ``features``: monthly feature tables, one ``parameter=`` folder per pollutant;
 2. ``weather_forecast``: one model per region and weather group, one
    ``variable=`` folder per group;
@@ -29,11 +31,14 @@ from aircast.operators import align
 from aircast.operators.models import fit_predict
 from aircast.operators.observed import score_aqi
 from aircast import schemas
+from aircast.operators import panel
 from aircast.plans.features import (
     COUNTY_STATE,
     HISTORY_YEARS,
     _level_keys,
-    feature_rows,
+    pollutant_readings,
+    series_from_monthly,
+    weather_readings,
     weather_series,
     write_feature_tables,
 )
@@ -154,16 +159,30 @@ def forecast_air_quality(
     out: dict[str, DataFrame] = {}
     g = forecast_grid(grid, level, state)
 
+    # The monthly weather panel feeds both the feature table and the weather
+    # models, so the daily weather readings are scanned once.
+    path = f"{out_dir}/weather_monthly"
+    if not is_committed(spark, path):
+        typed_weather = weather_readings(weather_raw, level, years, state)
+        panel.monthly_weather_means(typed_weather, keys).write.mode("overwrite").parquet(path)
+    weather_monthly = read_stored(spark, path, schemas.weather_monthly_schema(keys))
+
     path = f"{out_dir}/features"
     if not is_committed(spark, path):
-        write_feature_tables(spark, feature_rows(pollutant_raw, weather_raw, level, years, state), path, level)
+        pollutant = pollutant_readings(pollutant_raw, level, years, state)
+        rows = panel.feature_table(
+            panel.monthly_pollutant_stats(pollutant, keys),
+            panel.weather_features_from_monthly(weather_monthly, keys),
+            keys,
+        )
+        write_feature_tables(spark, rows, path, level)
     out["features"] = read_stored(spark, path, schemas.feature_schema(keys))
     if stop_after == "features":
         return out
 
     path = f"{out_dir}/weather_forecast"
     if not is_committed(spark, path):
-        series = weather_series(weather_raw, level, years, state)
+        series = series_from_monthly(weather_monthly, level)
         write_partitioned(weather_forecast(series, g, level, learner), path, ["variable"])
     out["weather_forecast"] = read_stored(spark, path, schemas.weather_forecast_schema(keys))
     if stop_after == "weather_forecast":

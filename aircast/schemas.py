@@ -33,6 +33,15 @@ def feature_schema(keys: Sequence[str]) -> T.StructType:
     )
 
 
+def weather_monthly_schema(keys: Sequence[str]) -> T.StructType:
+    """``variable, *keys, year, month, mean, rows``: the monthly weather panel."""
+    return T.StructType(
+        [T.StructField("variable", T.StringType())]
+        + _ints([*keys, "year", "month"])
+        + [T.StructField("mean", T.DoubleType()), T.StructField("rows", T.LongType())]
+    )
+
+
 def weather_forecast_schema(keys: Sequence[str]) -> T.StructType:
     return T.StructType(
         _ints(keys)

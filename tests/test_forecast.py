@@ -37,3 +37,21 @@ def test_grid_state_without_history_scores_zero(spark, sf0001):
     empty = aqi.join(hist, "state_code", "left_anti")
     assert empty.count() > 0
     assert empty.where(F.col("global_aqi") != 0).count() == 0
+
+
+def test_chain_stages_equal_the_standalone_jobs(spark, sf0001, scratch):
+    from aircast.plans.forecast import forecast_air_quality
+    from tests.oracle import assert_same_rows, duckdb_frame
+
+    out = forecast_air_quality(
+        spark,
+        tables.read_pollutant_daily(spark, sf0001),
+        tables.read_weather_daily(spark, sf0001),
+        tables.read_state_grid(spark, sf0001),
+        f"{scratch}/chain",
+        stop_after="weather_forecast",
+    )
+    assert_same_rows(out["features"], duckdb_frame(sf0001, features.STATE_FEATURE_TABLES_SQL))
+    standalone = {tuple(r[:4]): r[4] for r in forecast.state_weather_forecast(spark, sf0001).collect()}
+    chained = {tuple(r[:4]): r[4] for r in out["weather_forecast"].collect()}
+    assert chained == standalone
