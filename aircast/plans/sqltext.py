@@ -1,4 +1,4 @@
-"""Shared SQL text for the reference queries that state what a job returns.
+"""Shared SQL text for the statements that say exactly what a job returns.
 
 The queries run on DuckDB over the raw tables registered as views under
 their own names; the jobs' tests compare Spark's rows with them.  These
