@@ -27,25 +27,25 @@ def duplicate_report(raw_valid: DataFrame, group: Sequence[str]) -> DataFrame:
     ``group`` columns.  ``repeated_rows`` is rows minus distinct rows over all
     raw columns (Spark's grouping treats nulls and NaN as equal to
     themselves); ``revised_keys`` counts natural keys with more than one
-    distinct ``date_of_last_change``.  Both counts are aggregations whose
-    partial phase collapses repeats before the shuffle, so a heavily
-    repeated row costs one partial row per task.
+    distinct ``date_of_last_change``.
+
+    One scan and one shuffle: the distinct rows (with their copy counts) are
+    computed once, with a partial phase that collapses repeats before the
+    shuffle, and the revision count is taken from those distinct rows, since
+    distinct change dates per key are the same over distinct rows.
     """
     raw_cols = [c for c in raw_valid.columns if c not in group]
-    per_row = raw_valid.groupBy(*group, *raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = per_row.groupBy(*group).agg(
-        F.sum("_copies").alias("rows"), (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows")
-    )
     key_cols = [c for c in NATURAL_KEY if c not in group]
-    revised = (
-        raw_valid.groupBy(*group, *key_cols)
-        .agg(F.count_distinct("date_of_last_change").alias("_versions"))
-        .where(F.col("_versions") > 1)
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("revised_keys"))
+    per_row = raw_valid.groupBy(*group, *raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy(*group, *key_cols).agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.count_distinct("date_of_last_change").alias("_versions"),
     )
-    return rows.join(revised, list(group), "left").select(
-        *group, "rows", "repeated_rows", F.coalesce("revised_keys", F.lit(0)).cast("long").alias("revised_keys")
+    return per_key.groupBy(*group).agg(
+        F.sum("_rows").alias("rows"),
+        (F.sum("_rows") - F.sum("_distinct")).alias("repeated_rows"),
+        F.count(F.when(F.col("_versions") > 1, F.lit(1))).cast("long").alias("revised_keys"),
     )
 
 
