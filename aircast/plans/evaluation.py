@@ -18,6 +18,7 @@ from aircast.plans.forecast import (
     weather_forecast,
 )
 from aircast.sources import tables
+from aircast.sources.storage import materialize
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -28,8 +29,14 @@ WEATHER_KEY = ("state_code", "variable", "year", "month")
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(
-        tables.read_pollutant_daily(spark, data_dir), tables.read_weather_daily(spark, data_dir), "state", HISTORY_YEARS
+    """The state feature table, computed once and shared by every branch of a job."""
+    return materialize(
+        feature_rows(
+            tables.read_pollutant_daily(spark, data_dir),
+            tables.read_weather_daily(spark, data_dir),
+            "state",
+            HISTORY_YEARS,
+        )
     )
 
 
@@ -46,7 +53,7 @@ def forecast_backtest_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learner with the lowest held-out error per state and pollutant, and the runner-up's error."""
-    best = ev.select_best(forecast_backtest_mse(spark, data_dir), POLLUTANT_SERIES)
+    best = ev.select_best(materialize(forecast_backtest_mse(spark, data_dir)), POLLUTANT_SERIES)
     return best.select(*POLLUTANT_SERIES, "learner", "mse", "runner_up_mse")
 
 
@@ -64,17 +71,16 @@ def best_learner_pollutant_forecast(spark: SparkSession, data_dir: str) -> DataF
     feature table and the weather forecast, both computed once; each series
     is fitted once, with its own learner.
     """
-    pollutant = tables.read_pollutant_daily(spark, data_dir)
     weather = tables.read_weather_daily(spark, data_dir)
-    features = feature_rows(pollutant, weather, "state", HISTORY_YEARS)
+    features = _features(spark, data_dir)
     grid = forecast_grid(tables.read_state_grid(spark, data_dir), "state")
     weather_pred = weather_forecast(weather_series(weather, "state", HISTORY_YEARS), grid, "state")
-    scoring = pollutant_scoring_rows(grid, weather_pred, "state")
+    scoring = materialize(pollutant_scoring_rows(grid, weather_pred, "state"))
     holdout = ev.holdout_split(features, FEATURE_KEY, TEST_FRACTION, SEED)
     scores = ev.backtest_mse(
         pollutant_training_rows(holdout), POLLUTANT_SERIES, POLLUTANT_FEATURES, "max_value", LEARNERS
     )
-    choice = ev.select_best(scores, POLLUTANT_SERIES).select(*POLLUTANT_SERIES, "learner")
+    choice = materialize(ev.select_best(scores, POLLUTANT_SERIES).select(*POLLUTANT_SERIES, "learner"))
     train = pollutant_training_rows(features).join(choice, list(POLLUTANT_SERIES), "left")
     train = train.withColumn("learner", F.coalesce("learner", F.lit("gbt")))
     learners = train.select(*POLLUTANT_SERIES, "learner").distinct()
@@ -92,7 +98,7 @@ def best_learner_pollutant_forecast(spark: SparkSession, data_dir: str) -> DataF
 def weather_backtest_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the four learners per state and weather group (month and year features)."""
     rows = weather_series(tables.read_weather_daily(spark, data_dir), "state", HISTORY_YEARS)
-    rows = rows.withColumn("label", F.col("label").cast("double"))
+    rows = materialize(rows.withColumn("label", F.col("label").cast("double")))
     split = ev.holdout_split(rows, WEATHER_KEY, TEST_FRACTION, SEED)
     return ev.backtest_mse(split, WEATHER_SERIES, WEATHER_FEATURES, "label", LEARNERS)
 
@@ -127,11 +133,11 @@ def county_forecast_backtest_mse(spark: SparkSession, data_dir: str) -> DataFram
         HISTORY_YEARS,
         COUNTY_STATE,
     )
-    split = ev.holdout_split(pollutant_training_rows(rows), COUNTY_FEATURE_KEY, TEST_FRACTION, SEED)
+    split = ev.holdout_split(materialize(pollutant_training_rows(rows)), COUNTY_FEATURE_KEY, TEST_FRACTION, SEED)
     return ev.backtest_mse(split, COUNTY_SERIES, POLLUTANT_FEATURES, "max_value", LEARNERS)
 
 
 def county_best_model_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learner with the lowest held-out error per county of state 6 and pollutant."""
-    best = ev.select_best(county_forecast_backtest_mse(spark, data_dir), COUNTY_SERIES)
+    best = ev.select_best(materialize(county_forecast_backtest_mse(spark, data_dir)), COUNTY_SERIES)
     return best.select(*COUNTY_SERIES, "learner", "mse", "runner_up_mse")

@@ -81,3 +81,15 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     back in schema order rather than with partition columns last.
     """
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For inputs that several branches of a job reuse (train and test sides,
+    one branch per learner): each branch then reads the stored rows instead
+    of rescanning and re-aggregating the raw readings.  A reliable
+    checkpoint survives the loss of the executors that computed it.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
