@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from aircast.operators import quality as qa
 from aircast.plans import sqltext as q
-from aircast.plans.features import FEATURE_MEASURES, HISTORY_YEARS, STATE, _features_sql, feature_rows
+from aircast.operators import panel
+from aircast.plans.features import (
+    FEATURE_MEASURES,
+    HISTORY_YEARS,
+    STATE,
+    _features_sql,
+    pollutant_readings,
+    weather_readings,
+)
+from aircast.sources.storage import materialize
 from aircast.sources import readings as rd
 from aircast.sources import tables
 from aircast.functions.validate import parsed_date
@@ -49,12 +58,28 @@ def weather_unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restated_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows that change once rows arriving or revised after 2017-07-01 are included."""
-    p = tables.read_pollutant_daily(spark, data_dir)
-    w = tables.read_weather_daily(spark, data_dir)
+    """Feature rows that change once rows arriving or revised after 2017-07-01 are included.
+
+    Both builds come from one scan of each table: a row changed before the
+    cut-off counts in both the 'before' and the 'after' version, a later row
+    only in 'after', and the version is one more grouping key of the same
+    aggregations.
+    """
     early = F.col("date_of_last_change") < F.lit(RESTATEMENT_CUTOFF).cast("date")
-    before = feature_rows(p.where(early), w.where(early), "state", HISTORY_YEARS)
-    after = feature_rows(p, w, "state", HISTORY_YEARS)
+    version = F.explode(
+        F.when(early, F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("after")))
+    ).alias("version")
+    p = pollutant_readings(tables.read_pollutant_daily(spark, data_dir), "state", HISTORY_YEARS)
+    w = weather_readings(tables.read_weather_daily(spark, data_dir), "state", HISTORY_YEARS)
+    keys = ["version", "state_code"]
+    both = panel.feature_table(
+        panel.monthly_pollutant_stats(p.select("*", version), keys),
+        panel.weather_features(w.select("*", version), keys),
+        keys,
+    )
+    both = materialize(both)
+    before = both.where(F.col("version") == "before").drop("version")
+    after = both.where(F.col("version") == "after").drop("version")
     return qa.restated_rows(before, after, ["parameter", "state_code", "year", "month"], FEATURE_MEASURES)
 
 
