@@ -68,7 +68,7 @@ def load_readings(
         part = ["variable", "year"]
     else:
         raise ValueError(f"kind must be 'pollutant' or 'weather', not {kind!r}")
-    typed.write.mode("overwrite").partitionBy(*part).parquet(out_path)
+    typed.hint("rebalance", *part).write.mode("overwrite").partitionBy(*part).parquet(out_path)
     rd.rejected_rows(raw, kind, rd.SITE).write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -20,8 +20,13 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace_parti
     is, so rerunning one pollutant rewrites only that pollutant.  The first
     write to a path is a plain write, whose commit leaves the ``_SUCCESS``
     marker that :func:`aircast.sources.storage.is_committed` looks for.
+
+    Rows are rebalanced by the partition columns first, so each folder gets
+    a few files sized by adaptive execution instead of one file per task;
+    the rebalance splits a partition value that holds a large share of the
+    rows across several tasks.
     """
-    writer = df.write.partitionBy(*by)
+    writer = df.hint("rebalance", *by).write.partitionBy(*by)
     if not replace_partitions:
         writer.mode("errorifexists").parquet(path)
     elif path_exists(df.sparkSession, path):
