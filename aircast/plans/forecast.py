@@ -131,7 +131,7 @@ def run_in_region_batches(
         if is_committed(spark, out):
             continue
         cond = _region_batch(keys, batches) == F.lit(b)
-        write_partitioned(compute(cond), out, [partition_by])
+        write_partitioned(compute(cond), out, [partition_by], rebalance=False)
     return read_stored(spark, path, schemas.with_batch(schema)).drop("batch")
 
 
@@ -183,7 +183,7 @@ def forecast_air_quality(
     path = f"{out_dir}/weather_forecast"
     if not is_committed(spark, path):
         series = series_from_monthly(weather_monthly, level)
-        write_partitioned(weather_forecast(series, g, level, learner), path, ["variable"])
+        write_partitioned(weather_forecast(series, g, level, learner), path, ["variable"], rebalance=False)
     out["weather_forecast"] = read_stored(spark, path, schemas.weather_forecast_schema(keys))
     if stop_after == "weather_forecast":
         return out
@@ -244,7 +244,7 @@ def _weather_job(spark: SparkSession, data_dir: str, level: str, learner: str, s
     if not store:
         return pred
     path = new_folder(spark, f"{level}_weather_forecast")
-    write_partitioned(pred, path, ["variable"])
+    write_partitioned(pred, path, ["variable"], rebalance=False)
     return read_stored(spark, path, schemas.weather_forecast_schema(keys))
 
 

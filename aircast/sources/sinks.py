@@ -12,7 +12,9 @@ from aircast.sources.storage import path_exists, read_if_exists, shared_root
 from aircast.sources.tables import MissingColumnsError
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace_partitions: bool = True) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], replace_partitions: bool = True, rebalance: bool = True
+) -> None:
     """Write ``df`` partitioned by ``by``.
 
     With ``replace_partitions`` only the partitions present in ``df`` are
@@ -21,12 +23,13 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace_parti
     write to a path is a plain write, whose commit leaves the ``_SUCCESS``
     marker that :func:`aircast.sources.storage.is_committed` looks for.
 
-    Rows are rebalanced by the partition columns first, so each folder gets
-    a few files sized by adaptive execution instead of one file per task;
-    the rebalance splits a partition value that holds a large share of the
-    rows across several tasks.
+    With ``rebalance`` rows are rebalanced by the partition columns first, so
+    each folder gets a few files sized by adaptive execution instead of one
+    file per task; the rebalance splits a partition value that holds a large
+    share of the rows across several tasks.  Small outputs, such as model
+    forecasts with a few rows per region, skip that extra shuffle.
     """
-    writer = df.hint("rebalance", *by).write.partitionBy(*by)
+    writer = (df.hint("rebalance", *by) if rebalance else df).write.partitionBy(*by)
     if not replace_partitions:
         writer.mode("errorifexists").parquet(path)
     elif path_exists(df.sparkSession, path):
