@@ -40,17 +40,25 @@ def warming_trend(
     )
 
 
-def weather_deltas(daily: DataFrame, forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Forecast minus each daily reading of the same region, group and calendar month.
+def weather_deltas(daily: DataFrame, forecast: DataFrame, keys: Sequence[str], grain: str = "day") -> DataFrame:
+    """Forecast minus the baseline readings of the same region, group and calendar month.
 
     ``daily`` is typed weather readings of the baseline year; ``forecast`` has
-    ``*keys, variable, month, forecast``.  Every non-null reading gives a row,
-    repeats included.  The forecast side has one row per region, group and
-    month, so the join never multiplies daily rows.
+    ``*keys, variable, month, forecast``.  With ``grain="day"`` every non-null
+    reading gives a row, repeats included; with ``grain="month"`` the
+    readings are first averaged per region, group and month (``date_local``
+    is then null).  The forecast side has one row per region, group and
+    month, so the join never multiplies reading rows.
     """
-    d = daily.where(F.col("arithmetic_mean").isNotNull()).select(
-        *keys, "variable", "date_local", "month", F.col("arithmetic_mean").alias("reading")
-    )
+    d = daily.where(F.col("arithmetic_mean").isNotNull())
+    if grain == "month":
+        d = d.groupBy(*keys, "variable", "month").agg(
+            F.lit(None).cast("date").alias("date_local"), F.avg("arithmetic_mean").alias("reading")
+        )
+    elif grain == "day":
+        d = d.select(*keys, "variable", "date_local", "month", F.col("arithmetic_mean").alias("reading"))
+    else:
+        raise ValueError(f"grain must be 'day' or 'month', not {grain!r}")
     return (
         d.join(forecast.select(*keys, "variable", "month", "forecast"), [*keys, "variable", "month"], "inner")
         .select(

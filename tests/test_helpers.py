@@ -76,3 +76,18 @@ def test_match_calendar_month_ignores_year(spark):
     row = trend.match_calendar_month(a, f, ["state_code"]).withColumn(
         "diff", trend.forecast_delta("mean_forecast", "mean_actual")).collect()[0]
     assert row["diff"] == 2.0 and row["year_actual"] == 2016 and row["year_forecast"] == 2018
+
+
+def test_weather_deltas_by_month(spark):
+    import datetime as dt
+
+    daily = spark.createDataFrame(
+        [(6, "PRESS", dt.date(2016, 1, 1), 1, 1000.0), (6, "PRESS", dt.date(2016, 1, 2), 1, 1010.0),
+         (6, "PRESS", dt.date(2016, 1, 3), 1, None)],
+        "state_code int, variable string, date_local date, month int, arithmetic_mean double",
+    )
+    fc = spark.createDataFrame([(6, "PRESS", 1, 1007.0)], "state_code int, variable string, month int, forecast double")
+    by_day = trend.weather_deltas(daily, fc, ["state_code"]).collect()
+    assert sorted(r["diff"] for r in by_day) == [-3.0, 7.0]
+    by_month = trend.weather_deltas(daily, fc, ["state_code"], grain="month").collect()
+    assert len(by_month) == 1 and by_month[0]["diff"] == 2.0
