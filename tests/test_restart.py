@@ -93,3 +93,26 @@ def test_replayed_latest_batch_changes_nothing(spark, sf0001, scratch):
 
     stored = spark.read.schema(POLLUTANT_TYPED_SCHEMA).parquet(path).select(*POLLUTANT_TYPED_SCHEMA.fieldNames())
     assert_same_rows(stored, duckdb_frame(sf0001, LATEST_READINGS_SQL))
+
+
+def test_late_rows_revise_a_published_day(spark, scratch):
+    from tests import rows
+
+    landing = f"{scratch}/landing_daily"
+    first = rows.pollutant(spark, [dict(parameter_code="44201", first_max_value=0.063, date_local="2016-07-04")])
+    late = rows.pollutant(spark, [dict(parameter_code="42602", first_max_value=231.0, date_local="2016-07-04"),
+                                  dict(parameter_code="44201", first_max_value=0.063, date_local="2016-07-05")])
+    store = f"{scratch}/daily_store"
+    key = ["state_code", "county_code", "date_local"]
+    for i, batch in enumerate((first, late)):
+        batch.coalesce(1).write.parquet(f"{landing}/part{i}")
+        for name in os.listdir(f"{landing}/part{i}"):
+            if name.endswith(".parquet"):
+                shutil.copy(f"{landing}/part{i}/{name}", f"{landing}/file{i}.parquet")
+        stream = jobs.daily_county_aqi_stream(jobs.reading_stream(spark, landing, first.schema, "file*.parquet"))
+        jobs.run_to_table(stream, f"{store}/_checkpoint", jobs._keyed_merge(f"{store}/table", key, ["year"]))
+        got = {str(r["date_local"]): r for r in jobs.read_stored(spark, f"{store}/table", jobs._DAILY_SCHEMA).collect()}
+        if i == 0:
+            assert got["2016-07-04"]["defining_parameter"] == "44201" and got["2016-07-04"]["n_parameters"] == 1
+    assert got["2016-07-04"]["defining_parameter"] == "42602" and got["2016-07-04"]["aqi"] == 126.0
+    assert got["2016-07-04"]["n_parameters"] == 2 and "2016-07-05" in got
