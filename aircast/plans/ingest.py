@@ -9,7 +9,6 @@ years read only those folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aircast.operators.dedup import latest_revisions

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aircast.constants import POLLUTANT_CODES
 from aircast.operators import observed as ob
