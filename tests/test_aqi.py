@@ -74,3 +74,40 @@ def test_scoring_stays_in_the_jvm(spark):
 def test_overall_ignores_nulls(spark):
     row = spark.createDataFrame([(None, 3.0)], "a double, b double")
     assert row.select(overall_aqi(["a", "b"])).collect()[0][0] == 3.0
+
+
+def _piecewise(v, code):
+    from aircast.constants import AQI_CAP, AQI_CONCENTRATION_KNOTS, AQI_INDEX_KNOTS
+
+    conc = [float(x) for x in AQI_CONCENTRATION_KNOTS[code]]
+    idx = [float(x) for x in AQI_INDEX_KNOTS[: len(conc)]]
+    if v is None or math.isnan(v):
+        return None
+    if v < 0:
+        return 500.0 * v / conc[-1]
+    for i in range(1, len(conc)):
+        if conc[i - 1] <= v < conc[i]:
+            return (v - conc[i - 1]) * (idx[i] - idx[i - 1]) / (conc[i] - conc[i - 1]) + idx[i - 1]
+    return AQI_CAP[code]
+
+
+def test_subindex_matches_piecewise_formula(spark):
+    import random
+
+    rnd = random.Random(11)
+    values = {}
+    for code in POLLUTANT_CODES:
+        from aircast.constants import AQI_CONCENTRATION_KNOTS
+
+        last = float(AQI_CONCENTRATION_KNOTS[code][-1])
+        knots = [float(k) for k in AQI_CONCENTRATION_KNOTS[code]]
+        values[code] = [rnd.uniform(-0.1 * last, 1.2 * last) for _ in range(300)] + knots + [None, float("nan")]
+    rows = [(c, v) for c, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "code string, v double")
+    got = df.select("code", "v", aqi_subindex_by_code("v", "code").alias("s")).collect()
+    for r in got:
+        want = _piecewise(r["v"], r["code"])
+        if want is None:
+            assert r["s"] is None
+        else:
+            assert math.isclose(r["s"], want, rel_tol=1e-12, abs_tol=1e-12), (r["code"], r["v"], r["s"], want)
