@@ -6,11 +6,12 @@ monthly panel, so a series holds at most one row per month of history and a
 group never grows with the number of daily readings, however busy its
 region is.
 
-* Tree learners (``gbt``, ``random_forest``, ``decision_tree``) run as
-  ``train.groupBy(series).cogroup(score.groupBy(series)).applyInPandas``:
-  one shuffle brings each series' training and scoring rows into one task,
-  which fits and scores it with :mod:`aircast.operators.trees`.  The number
-  of Spark jobs does not depend on the number of series.
+* Tree learners (``gbt``, ``random_forest``, ``decision_tree``) run as one
+  ``cogroup(...).applyInPandas`` over hash buckets of the series key: one
+  shuffle brings each series' training and scoring rows into the task of
+  its bucket, which fits all its series together with
+  :mod:`aircast.operators.trees`.  The number of Spark jobs does not depend
+  on the number of series.
 * ``linear`` stays in the JVM: one aggregation computes each series' means
   and covariances (combined map-side), a vectorised solve turns the small
   per-series table into coefficients, and the predictions are a join and an
@@ -46,14 +47,32 @@ def fit_partitions(spark) -> int:
     return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism)
 
 
-def _fit(learner: str, X: np.ndarray, y: np.ndarray, key: Sequence[object]) -> trees.Model:
+def _fit_batch(learner: str, tr: pd.DataFrame, sc: pd.DataFrame, series: list[str], features: list[str],
+               label: str, seed_cols: list[str]) -> pd.DataFrame:
+    """Fit every series of one learner in ``tr`` together and score its rows of ``sc``.
+
+    Random draws are seeded from the ``seed_cols`` values of each series.
+    """
+    # Rows sorted by series, then features and label: a series' fit never
+    # depends on the order rows arrive in, and series ids come out ascending.
+    tr = tr.sort_values(series + features + [label], kind="mergesort")
+    sid = tr.groupby(series, sort=False, dropna=False).ngroup().to_numpy()
+    keys = tr[series].drop_duplicates().reset_index(drop=True)
+    keys["_sid"] = np.arange(len(keys))
+    X = tr[features].to_numpy(dtype=float)
+    y = tr[label].to_numpy(dtype=float)
     if learner == "gbt":
-        return trees.fit_gbt(X, y)
-    if learner == "random_forest":
-        return trees.fit_random_forest(X, y, seed=series_seed(key))
-    if learner == "decision_tree":
-        return trees.fit_decision_tree(X, y)
-    raise ValueError(f"unknown tree learner {learner!r}")
+        model = trees.fit_gbt(X, y, sid)
+    elif learner == "random_forest":
+        seeds = [series_seed(k) for k in keys[seed_cols].itertuples(index=False, name=None)]
+        model = trees.fit_random_forest(X, y, seeds, sid)
+    elif learner == "decision_tree":
+        model = trees.fit_decision_tree(X, y, sid)
+    else:
+        raise ValueError(f"unknown tree learner {learner!r}")
+    scored = sc.merge(keys, on=series, how="inner")
+    scored["prediction"] = model.predict(scored[features].to_numpy(dtype=float), scored["_sid"].to_numpy())
+    return scored.drop(columns="_sid")
 
 
 def _tree_fit_predict(
@@ -71,32 +90,37 @@ def _tree_fit_predict(
     train_cols = group + [c for c in features + [label] if c not in group]
     out_schema = T.StructType(score.schema.fields + [T.StructField("prediction", T.DoubleType())])
     out_cols = [f.name for f in out_schema.fields]
-    sort_cols = features + [label]
     ship_package(train.sparkSession)
 
-    def fit_group(key: tuple, tr: pd.DataFrame, sc: pd.DataFrame) -> pd.DataFrame:
-        if tr.empty or sc.empty:
+    def fit_bucket(_key: tuple, tr: pd.DataFrame, sc: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        if not tr.empty and not sc.empty:
+            learners = tr[learner_col].unique() if learner_col else [default_learner]
+            for learner in sorted(learners):
+                t = tr[tr[learner_col] == learner] if learner_col else tr
+                s = sc[sc[learner_col] == learner] if learner_col else sc
+                if not s.empty:
+                    parts.append(_fit_batch(str(learner), t, s, group, features, label, series)[out_cols])
+        if not parts:
             return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols})
-        learner = str(key[-1]) if learner_col else default_learner
-        # Sorting makes the fit independent of the order rows arrive in.
-        tr = tr.sort_values(sort_cols, kind="mergesort")
-        X = tr[features].to_numpy(dtype=float)
-        y = tr[label].to_numpy(dtype=float)
-        model = _fit(learner, X, y, key[: len(series)])
-        out = sc.copy()
-        out["prediction"] = model.predict(sc[features].to_numpy(dtype=float))
-        return out[out_cols]
-
-    # Fresh column identities on both sides: the two inputs often derive
-    # from the same table, and a co-group of a plan with itself must not
-    # see the same attribute twice.
-    # Both sides are hash-partitioned by the series key into a fixed number of
-    # tasks.  The rows are few but each group costs a model fit, so the
-    # shuffle must not be coalesced by size into a handful of tasks.
+        return pd.concat(parts, ignore_index=True)
+
+    # Series are hashed into a fixed number of buckets, one task each.  A
+    # bucket's series are fitted together (see aircast.operators.trees), so
+    # Python is entered once per bucket, not once per series.  The rows are
+    # monthly aggregates, so a bucket holds about 1/n of the panel however
+    # busy any region is.  Fresh column identities on both sides let a plan
+    # co-group with a plan derived from the same table.
     n = fit_partitions(train.sparkSession)
-    left = train.select(*[F.col(c).alias(c) for c in train_cols]).repartition(n, *group)
-    right = score.select(*[F.col(c).alias(c) for c in score.columns]).repartition(n, *group)
-    return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInPandas(fit_group, schema=out_schema)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in series]), F.lit(n)).alias("_bucket")
+    left = train.select(bucket, *[F.col(c).alias(c) for c in train_cols]).repartition(n, "_bucket")
+    right = score.select(bucket, *[F.col(c).alias(c) for c in score.columns]).repartition(n, "_bucket")
+    return (
+        left.groupBy("_bucket")
+        .cogroup(right.groupBy("_bucket"))
+        .applyInPandas(lambda k, a, b: fit_bucket(k, a.drop(columns="_bucket"), b.drop(columns="_bucket")),
+                       schema=out_schema)
+    )
 
 
 def linear_coefficients(

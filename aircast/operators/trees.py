@@ -1,4 +1,4 @@
-"""Small regression-tree learners for one series, used inside grouped Spark tasks.
+"""Small regression-tree learners, fitted for many series at once inside one task.
 
 A series here is one region's monthly history: tens to a few hundred rows.
 Spark's MLlib distributes one large fit; fitting hundreds of tiny series with
@@ -18,6 +18,13 @@ Gradient boosting with squared error fits the first tree to the label with
 weight 1 and every later tree to ``2 * (label - prediction)`` with weight
 ``step``.  Random forests average trees grown on Poisson bootstrap weights,
 trying a third of the features (at least one) at each node.
+
+All functions take a series id per row (``sid``, ascending).  Every series
+has its own thresholds, histograms, splits and random draws, and its rows
+are processed in the order given, so a series' model is the same whichever
+other series share the call.  Trees of all series grow together, one depth
+level at a time, which keeps the number of NumPy calls independent of the
+number of series.
 """
 
 from __future__ import annotations
@@ -30,7 +37,7 @@ _EPSILON = np.finfo(float).eps
 
 
 def candidate_thresholds(x: np.ndarray, max_bins: int = 32) -> np.ndarray:
-    """Split thresholds for one continuous feature."""
+    """Split thresholds for one continuous feature of one series."""
     n = len(x)
     num_splits = min(max_bins, n) - 1
     if num_splits <= 0:
@@ -54,9 +61,50 @@ def candidate_thresholds(x: np.ndarray, max_bins: int = 32) -> np.ndarray:
     return np.asarray(out, dtype=float)
 
 
+class Binned:
+    """Per-series bins of every feature, laid out on one local axis per series.
+
+    For series ``s``, feature ``j`` owns local positions ``offset[s, j] ..
+    offset[s, j] + len(thresholds)``; a position that is not the last of its
+    feature is a candidate split ``x <= threshold``.  ``width`` is the widest
+    series' axis.
+    """
+
+    def __init__(self, X: np.ndarray, sid: np.ndarray, n_series: int, max_bins: int):
+        n, d = X.shape
+        starts = np.searchsorted(sid, np.arange(n_series + 1), side="left")
+        thresholds = [
+            [candidate_thresholds(X[starts[s]:starts[s + 1], j], max_bins) for j in range(d)]
+            for s in range(n_series)
+        ]
+        sizes = np.array([[len(t) + 1 for t in ts] for ts in thresholds], dtype=np.int64).reshape(n_series, d)
+        self.offset = np.concatenate(
+            [np.zeros((n_series, 1), np.int64), np.cumsum(sizes, axis=1)[:, :-1]], axis=1
+        )[:, :d]
+        self.width = int(sizes.sum(axis=1).max()) if n_series and d else 1
+        w = self.width
+        self.feature_of = np.zeros((n_series, w), np.int64)
+        self.split_of = np.zeros((n_series, w), np.int64)
+        self.is_split = np.zeros((n_series, w), bool)
+        self.threshold = np.zeros((n_series, w))
+        self.base_pos = np.full((n_series, w), -1, np.int64)
+        self.local = np.zeros((n, d), np.int64)
+        for s in range(n_series):
+            rows = slice(starts[s], starts[s + 1])
+            for j, t in enumerate(thresholds[s]):
+                o = int(self.offset[s, j])
+                k = np.arange(len(t) + 1)
+                self.feature_of[s, o + k] = j
+                self.split_of[s, o + k] = k
+                self.is_split[s, o + k[:-1]] = True
+                self.threshold[s, o + k[:-1]] = t
+                self.base_pos[s, o + k] = o - 1
+                self.local[rows, j] = o + np.searchsorted(t, X[rows, j], side="left")
+
+
 @dataclass
-class Tree:
-    """A fitted tree as flat arrays; node 0 is the root."""
+class Forest:
+    """Fitted trees of many series as flat node arrays; the root of series ``s`` is node ``s``."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -64,82 +112,62 @@ class Tree:
     right: np.ndarray
     value: np.ndarray
 
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(X), dtype=np.int64)
+    def predict(self, X: np.ndarray, sid: np.ndarray) -> np.ndarray:
+        node = np.asarray(sid, dtype=np.int64).copy()
+        rows = np.arange(len(X))
         while True:
             f = self.feature[node]
             inner = f >= 0
             if not inner.any():
                 return self.value[node]
-            rows = np.nonzero(inner)[0]
-            go_left = X[rows, f[rows]] <= self.threshold[node[rows]]
-            node[rows] = np.where(go_left, self.left[node[rows]], self.right[node[rows]])
-
+            r = rows[inner]
+            go_left = X[r, f[inner]] <= self.threshold[node[r]]
+            node[r] = np.where(go_left, self.left[node[r]], self.right[node[r]])
 
-class _Binned:
-    """Features mapped once to bin indices against their thresholds.
-
-    All features share one flat axis of ``total`` bins: feature ``j`` owns
-    positions ``offset[j] .. offset[j] + len(thresholds[j])``.  A position
-    that is not the last of its feature is a candidate split ``x <= t``.
-    """
 
-    def __init__(self, X: np.ndarray, max_bins: int):
-        n, d = X.shape
-        self.thresholds = [candidate_thresholds(X[:, j], max_bins) for j in range(d)]
-        sizes = np.array([len(t) + 1 for t in self.thresholds], dtype=np.int64)
-        self.offset = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-        self.total = int(sizes.sum())
-        self.feature_of = np.repeat(np.arange(d), sizes)
-        self.split_of = np.arange(self.total) - self.offset[self.feature_of]
-        last = self.offset + sizes - 1
-        self.is_split = np.ones(self.total, dtype=bool)
-        self.is_split[last] = False
-        bins = np.column_stack(
-            [np.searchsorted(t, X[:, j], side="left") for j, t in enumerate(self.thresholds)]
-        ) if d else np.zeros((n, 0), dtype=np.int64)
-        self.bins = bins
-        self.flat = bins + self.offset[None, :]
-        # Cumulative sums over the flat axis include earlier features; the
-        # value just before a feature's first position is subtracted.
-        self.base_pos = self.offset[self.feature_of] - 1
-
-
-def fit_tree(
+def fit_trees(
     X: np.ndarray,
     y: np.ndarray,
+    sid: np.ndarray,
+    n_series: int,
     weight: np.ndarray | None = None,
     max_depth: int = 5,
     max_bins: int = 32,
     min_instances: int = 1,
     features_per_node: int | None = None,
-    rng: np.random.Generator | None = None,
-    binned: _Binned | None = None,
-) -> Tree:
-    """Grow one variance-reduction regression tree, one depth level at a time.
-
-    All nodes of a level and all features are evaluated together: one
-    weighted histogram over (node, feature bin) gives every candidate
-    split's statistics, and the first maximum over the (feature, threshold)
-    axis picks the split, so ties go to the earlier feature and then the
-    lower threshold.
+    rngs: list[np.random.Generator] | None = None,
+    binned: Binned | None = None,
+) -> Forest:
+    """Grow one variance-reduction regression tree per series.
+
+    One weighted histogram per statistic over (node, local bin) gives every
+    candidate split of every node of a level, and the first maximum over a
+    node's (feature, threshold) axis picks its split.  With
+    ``features_per_node`` each node draws its candidate features from its
+    own series' generator in ``rngs``, in the order the series' nodes were
+    created.
     """
     n, d = X.shape
     w_all = np.ones(n) if weight is None else np.asarray(weight, dtype=float)
-    binned = binned or _Binned(X, max_bins)
+    binned = binned or Binned(X, sid, n_series, max_bins)
+    width = binned.width
+    cap = n_series * (2 ** (max_depth + 1))
+    feature = np.full(cap, -1, np.int64)
+    threshold = np.zeros(cap)
+    left = np.full(cap, -1, np.int64)
+    right = np.full(cap, -1, np.int64)
+    value = np.zeros(cap)
+    used = n_series
+
     rows = np.nonzero(w_all > 0)[0]
     w = w_all[rows]
     wy = w * y[rows]
     wyy = wy * y[rows]
-    flat_bins = binned.flat[rows]
-    total = binned.total
-    base_pos = binned.base_pos
-    has_base = base_pos >= 0
-    base_idx = np.where(has_base, base_pos, 0)
-    feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
-    level = [0]
-    forced = np.zeros(1, dtype=bool)
-    row_node = np.zeros(len(rows), dtype=np.int64)
+    local = binned.local[rows]
+    level = np.arange(n_series, dtype=np.int64)
+    level_series = np.arange(n_series, dtype=np.int64)
+    forced = np.zeros(n_series, bool)
+    row_node = np.asarray(sid, dtype=np.int64)[rows]
     for depth in range(max_depth + 1):
         m = len(level)
         if m == 0:
@@ -150,30 +178,32 @@ def fit_tree(
         syy = np.bincount(row_node, weights=wyy, minlength=m)
         with np.errstate(divide="ignore", invalid="ignore"):
             mean = np.where(sw > 0, sy / sw, 0.0)
-        for pos, node in enumerate(level):
-            value[node] = float(mean[pos])
+            parent_imp = syy / sw - mean**2
+        value[level] = mean
         if depth >= max_depth or d == 0:
             break
-        with np.errstate(divide="ignore", invalid="ignore"):
-            parent_imp = syy / sw - mean**2
-        idx = (row_node[:, None] * total + flat_bins).ravel()
-        size = m * total
+        idx = (row_node[:, None] * width + local).ravel()
+        size = m * width
+        base = binned.base_pos[level_series]
+        has_base = base >= 0
+        base_idx = np.where(has_base, base, 0)
         stats = []
         for v in (None, w, wy, wyy):
-            weights = None if v is None else np.broadcast_to(v[:, None], flat_bins.shape).ravel()
-            c = np.cumsum(np.bincount(idx, weights=weights, minlength=size).reshape(m, total), axis=1)
-            stats.append(c - np.where(has_base, c[:, base_idx], 0.0))
+            weights = None if v is None else np.broadcast_to(v[:, None], local.shape).ravel()
+            c = np.cumsum(np.bincount(idx, weights=weights, minlength=size).reshape(m, width), axis=1)
+            stats.append(c - np.where(has_base, np.take_along_axis(c, base_idx, axis=1), 0.0))
         lc, lw, ly, lyy = stats
         rc = cnt[:, None] - lc
         rw = sw[:, None] - lw
         ry = sy[:, None] - ly
         ryy = syy[:, None] - lyy
-        ok = binned.is_split[None, :] & (lc >= min_instances) & (rc >= min_instances) & (lw > 0) & (rw > 0)
+        feat_of = binned.feature_of[level_series]
+        ok = binned.is_split[level_series] & (lc >= min_instances) & (rc >= min_instances) & (lw > 0) & (rw > 0)
         if features_per_node is not None and features_per_node < d:
             allowed = np.zeros((m, d), dtype=bool)
             for pos in range(m):
-                allowed[pos, rng.choice(d, size=features_per_node, replace=False)] = True
-            ok &= allowed[:, binned.feature_of]
+                allowed[pos, rngs[level_series[pos]].choice(d, size=features_per_node, replace=False)] = True
+            ok &= np.take_along_axis(allowed, feat_of, axis=1)
         with np.errstate(divide="ignore", invalid="ignore"):
             limp = lyy / lw - (ly / lw) ** 2
             rimp = ryy / rw - (ry / rw) ** 2
@@ -182,105 +212,116 @@ def fit_tree(
         best = np.argmax(gain, axis=1)
         ar = np.arange(m)
         best_gain = gain[ar, best]
-        best_f = binned.feature_of[best]
-        best_k = binned.split_of[best]
-        best_limp = limp[ar, best]
-        best_rimp = rimp[ar, best]
+        best_f = feat_of[ar, best]
+        best_k = binned.split_of[level_series, best]
         split = (best_gain > 0) & ~forced & (cnt >= 2 * min_instances)
-        next_level: list[int] = []
-        next_forced: list[bool] = []
-        to_left = np.full(m, -1, dtype=np.int64)
-        to_right = np.full(m, -1, dtype=np.int64)
+        sp = np.nonzero(split)[0]
+        nodes = level[sp]
+        feature[nodes] = best_f[sp]
+        threshold[nodes] = binned.threshold[level_series[sp], best[sp]]
+        lids = used + 2 * np.arange(len(sp), dtype=np.int64)
+        rids = lids + 1
+        used += 2 * len(sp)
+        left[nodes] = lids
+        right[nodes] = rids
         child_leaf = depth + 1 >= max_depth
-        for pos in np.nonzero(split)[0]:
-            node = level[pos]
-            j, k = int(best_f[pos]), int(best_k[pos])
-            feature[node] = j
-            threshold[node] = float(binned.thresholds[j][k])
-            for side, imp, target in ((left, best_limp, to_left), (right, best_rimp, to_right)):
-                feature.append(-1)
-                threshold.append(0.0)
-                left.append(-1)
-                right.append(-1)
-                value.append(0.0)
-                side[node] = len(feature) - 1
-                target[pos] = len(next_level)
-                next_level.append(len(feature) - 1)
-                next_forced.append(child_leaf or abs(float(imp[pos])) < _EPSILON)
+        next_level = np.empty(2 * len(sp), np.int64)
+        next_level[0::2], next_level[1::2] = lids, rids
+        next_forced = np.empty(2 * len(sp), bool)
+        next_forced[0::2] = child_leaf | (np.abs(limp[sp, best[sp]]) < _EPSILON)
+        next_forced[1::2] = child_leaf | (np.abs(rimp[sp, best[sp]]) < _EPSILON)
+        to_left = np.full(m, -1, np.int64)
+        to_left[sp] = 2 * np.arange(len(sp), dtype=np.int64)
         keep = split[row_node]
-        row_node, w, wy, wyy, flat_bins = row_node[keep], w[keep], wy[keep], wyy[keep], flat_bins[keep]
+        row_node, w, wy, wyy, local = row_node[keep], w[keep], wy[keep], wyy[keep], local[keep]
         f_rows = best_f[row_node]
-        go_left = (flat_bins[np.arange(len(row_node)), f_rows] - binned.offset[f_rows]) <= best_k[row_node]
-        row_node = np.where(go_left, to_left[row_node], to_right[row_node])
-        level = next_level
-        forced = np.asarray(next_forced, dtype=bool)
-    return Tree(
-        np.asarray(feature, dtype=np.int64),
-        np.asarray(threshold, dtype=float),
-        np.asarray(left, dtype=np.int64),
-        np.asarray(right, dtype=np.int64),
-        np.asarray(value, dtype=float),
-    )
+        r_series = level_series[row_node]
+        bin_rows = local[np.arange(len(row_node)), f_rows] - binned.offset[r_series, f_rows]
+        go_left = bin_rows <= best_k[row_node]
+        row_node = to_left[row_node] + np.where(go_left, 0, 1)
+        level, level_series, forced = next_level, np.repeat(level_series[sp], 2), next_forced
+    return Forest(feature[:used], threshold[:used], left[:used], right[:used], value[:used])
 
 
 class Model:
-    """A sum of weighted trees (boosting) or an average of trees (forest)."""
+    """A sum of weighted forests (boosting) or their average (random forest)."""
 
-    def __init__(self, trees: list[Tree], weights: list[float], average: bool = False):
-        self.trees, self.weights, self.average = trees, weights, average
+    def __init__(self, forests: list[Forest], weights: list[float], average: bool = False):
+        self.forests, self.weights, self.average = forests, weights, average
 
-    def predict(self, X: np.ndarray) -> np.ndarray:
+    def predict(self, X: np.ndarray, sid: np.ndarray | None = None) -> np.ndarray:
+        sid = np.zeros(len(X), np.int64) if sid is None else np.asarray(sid, dtype=np.int64)
         out = np.zeros(len(X))
-        for t, w in zip(self.trees, self.weights, strict=True):
-            out += w * t.predict(X)
-        return out / len(self.trees) if self.average else out
+        for f, w in zip(self.forests, self.weights, strict=True):
+            out += w * f.predict(X, sid)
+        return out / len(self.forests) if self.average else out
+
 
+def _series_ids(sid: np.ndarray | None, n: int) -> tuple[np.ndarray, int]:
+    if sid is None:
+        return np.zeros(n, np.int64), 1
+    sid = np.asarray(sid, dtype=np.int64)
+    return sid, (int(sid.max()) + 1 if len(sid) else 0)
 
-def fit_decision_tree(X: np.ndarray, y: np.ndarray, max_depth: int = 5, max_bins: int = 32) -> Model:
-    return Model([fit_tree(X, y, max_depth=max_depth, max_bins=max_bins)], [1.0])
+
+def fit_decision_tree(
+    X: np.ndarray, y: np.ndarray, sid: np.ndarray | None = None, max_depth: int = 5, max_bins: int = 32
+) -> Model:
+    sid, s = _series_ids(sid, len(y))
+    return Model([fit_trees(X, y, sid, s, max_depth=max_depth, max_bins=max_bins)], [1.0])
 
 
 def fit_gbt(
     X: np.ndarray,
     y: np.ndarray,
+    sid: np.ndarray | None = None,
     n_trees: int = 20,
     max_depth: int = 5,
     step: float = 0.1,
     max_bins: int = 32,
 ) -> Model:
-    binned = _Binned(X, max_bins)
-    first = fit_tree(X, y, max_depth=max_depth, max_bins=max_bins, binned=binned)
-    trees, weights = [first], [1.0]
-    pred = first.predict(X)
+    sid, s = _series_ids(sid, len(y))
+    binned = Binned(X, sid, s, max_bins)
+    first = fit_trees(X, y, sid, s, max_depth=max_depth, max_bins=max_bins, binned=binned)
+    forests, weights = [first], [1.0]
+    pred = first.predict(X, sid)
     for _ in range(1, n_trees):
         residual = 2.0 * (y - pred)
-        t = fit_tree(X, residual, max_depth=max_depth, max_bins=max_bins, binned=binned)
-        trees.append(t)
+        t = fit_trees(X, residual, sid, s, max_depth=max_depth, max_bins=max_bins, binned=binned)
+        forests.append(t)
         weights.append(step)
-        pred = pred + step * t.predict(X)
-    return Model(trees, weights)
+        pred = pred + step * t.predict(X, sid)
+    return Model(forests, weights)
 
 
 def fit_random_forest(
     X: np.ndarray,
     y: np.ndarray,
-    seed: int,
+    seed: int | list[int],
+    sid: np.ndarray | None = None,
     n_trees: int = 20,
     max_depth: int = 5,
     max_bins: int = 32,
 ) -> Model:
-    rng = np.random.default_rng(seed)
-    binned = _Binned(X, max_bins)
+    """``seed`` is one seed per series (a single int for a single series)."""
+    sid, s = _series_ids(sid, len(y))
+    seeds = [seed] if isinstance(seed, int) else list(seed)
+    rngs = [np.random.default_rng(x) for x in seeds]
+    binned = Binned(X, sid, s, max_bins)
     per_node = max(1, int(np.ceil(X.shape[1] / 3.0)))
-    trees = []
+    starts = np.searchsorted(sid, np.arange(s + 1), side="left")
+    forests = []
     for _ in range(n_trees):
-        w = rng.poisson(1.0, size=len(y)).astype(float)
-        if w.sum() == 0:
-            w[rng.integers(len(y))] = 1.0
-        trees.append(
-            fit_tree(
-                X, y, weight=w, max_depth=max_depth, max_bins=max_bins,
-                features_per_node=per_node, rng=rng, binned=binned,
+        w = np.empty(len(y))
+        for k in range(s):
+            part = rngs[k].poisson(1.0, size=starts[k + 1] - starts[k]).astype(float)
+            if len(part) and part.sum() == 0:
+                part[rngs[k].integers(len(part))] = 1.0
+            w[starts[k]:starts[k + 1]] = part
+        forests.append(
+            fit_trees(
+                X, y, sid, s, weight=w, max_depth=max_depth, max_bins=max_bins,
+                features_per_node=per_node, rngs=rngs, binned=binned,
             )
         )
-    return Model(trees, [1.0] * n_trees, average=True)
+    return Model(forests, [1.0] * n_trees, average=True)

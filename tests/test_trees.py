@@ -65,3 +65,28 @@ def test_matches_mllib(spark, learner):
     mllib = np.array([r["prediction"] for r in est.fit(vec).transform(vec).select("prediction").collect()])
     ours = (trees.fit_gbt(X, y) if learner == "gbt" else trees.fit_decision_tree(X, y)).predict(X)
     assert np.allclose(ours, mllib, rtol=1e-6, atol=1e-6)
+
+
+@pytest.mark.parametrize("learner", ["gbt", "decision_tree", "random_forest"])
+def test_series_fitted_together_equal_series_fitted_alone(learner):
+    rng = np.random.default_rng(5)
+    groups = []
+    for s in range(12):
+        n = int(rng.integers(2, 60))
+        X = np.column_stack([rng.integers(1, 13, n), rng.integers(2013, 2018, n), rng.normal(size=n)]).astype(float)
+        groups.append((X, rng.normal(size=n)))
+    X = np.vstack([g[0] for g in groups])
+    y = np.concatenate([g[1] for g in groups])
+    sid = np.concatenate([np.full(len(g[1]), i) for i, g in enumerate(groups)])
+    seeds = [7 * i + 1 for i in range(len(groups))]
+
+    def fit(Xp, yp, sidp, seedp):
+        if learner == "gbt":
+            return trees.fit_gbt(Xp, yp, sidp)
+        if learner == "decision_tree":
+            return trees.fit_decision_tree(Xp, yp, sidp)
+        return trees.fit_random_forest(Xp, yp, seedp, sidp)
+
+    together = fit(X, y, sid, seeds).predict(X, sid)
+    alone = np.concatenate([fit(gx, gy, None, seeds[i]).predict(gx) for i, (gx, gy) in enumerate(groups)])
+    assert np.array_equal(together, alone)
