@@ -123,15 +123,22 @@ def run_in_region_batches(
     """Compute and commit output per region batch, skipping committed batches.
 
     ``compute(condition)`` returns the output for regions matching the
-    condition.  Each batch is written to ``<path>/batch=<b>``, so finished
-    regions survive a stop and are not refitted.
+    condition.  Each batch is written to ``<path>/batch=<b>`` by its own
+    job, so finished regions survive a stop and are not refitted.  The
+    batch jobs are independent and are submitted together, so they share
+    the cluster instead of queueing behind one another.
     """
-    for b in range(batches):
-        out = f"{path}/batch={b}"
-        if is_committed(spark, out):
-            continue
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(b: int) -> None:
         cond = _region_batch(keys, batches) == F.lit(b)
-        write_partitioned(compute(cond), out, [partition_by], rebalance=False)
+        write_partitioned(compute(cond), f"{path}/batch={b}", [partition_by], rebalance=False)
+
+    todo = [b for b in range(batches) if not is_committed(spark, f"{path}/batch={b}")]
+    if todo:
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            for done in [pool.submit(run, b) for b in todo]:
+                done.result()
     return read_stored(spark, path, schemas.with_batch(schema)).drop("batch")
 
 
