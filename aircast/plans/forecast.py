@@ -13,7 +13,8 @@ The chain has six stages, each written to storage before the next starts:
 5. ``aqi``: sub-indices and the overall index.
 
 A stage whose output is committed is not run again, so a restarted chain
-resumes at the first unfinished stage.  Stage 3 runs its regions in a fixed
+resumes at the first unfinished stage.  Stages 1 and 2 depend only on
+stage 0 and run side by side.  Stage 3 runs its regions in a fixed
 number of hash batches, each committed on its own: a restart refits only
 the batches that had not finished.  The number of Spark jobs depends on the
 number of stages and batches, never on the number of regions.
@@ -22,6 +23,7 @@ number of stages and batches, never on the number of regions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +130,6 @@ def run_in_region_batches(
     batch jobs are independent and are submitted together, so they share
     the cluster instead of queueing behind one another.
     """
-    from concurrent.futures import ThreadPoolExecutor
 
     def run(b: int) -> None:
         cond = _region_batch(keys, batches) == F.lit(b)
@@ -174,24 +175,34 @@ def forecast_air_quality(
         panel.monthly_weather_means(typed_weather, keys).write.mode("overwrite").parquet(path)
     weather_monthly = read_stored(spark, path, schemas.weather_monthly_schema(keys))
 
-    path = f"{out_dir}/features"
-    if not is_committed(spark, path):
-        pollutant = pollutant_readings(pollutant_raw, level, years, state)
-        rows = panel.feature_table(
-            panel.monthly_pollutant_stats(pollutant, keys),
-            panel.weather_features_from_monthly(weather_monthly, keys),
-            keys,
-        )
-        write_feature_tables(spark, rows, path, level)
-    out["features"] = read_stored(spark, path, schemas.feature_schema(keys))
+    # Feature tables and weather forecasts both start from the monthly
+    # weather panel and not from each other, so their jobs run side by side.
+    features_path = f"{out_dir}/features"
+    weather_path = f"{out_dir}/weather_forecast"
+
+    def build_features() -> None:
+        if not is_committed(spark, features_path):
+            pollutant = pollutant_readings(pollutant_raw, level, years, state)
+            rows = panel.feature_table(
+                panel.monthly_pollutant_stats(pollutant, keys),
+                panel.weather_features_from_monthly(weather_monthly, keys),
+                keys,
+            )
+            write_feature_tables(spark, rows, features_path, level)
+
+    def build_weather_forecast() -> None:
+        if stop_after != "features" and not is_committed(spark, weather_path):
+            series = series_from_monthly(weather_monthly, level)
+            pred = weather_forecast(series, g, level, learner)
+            write_partitioned(pred, weather_path, ["variable"], rebalance=False)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(build_features), pool.submit(build_weather_forecast)]:
+            done.result()
+    out["features"] = read_stored(spark, features_path, schemas.feature_schema(keys))
     if stop_after == "features":
         return out
-
-    path = f"{out_dir}/weather_forecast"
-    if not is_committed(spark, path):
-        series = series_from_monthly(weather_monthly, level)
-        write_partitioned(weather_forecast(series, g, level, learner), path, ["variable"], rebalance=False)
-    out["weather_forecast"] = read_stored(spark, path, schemas.weather_forecast_schema(keys))
+    out["weather_forecast"] = read_stored(spark, weather_path, schemas.weather_forecast_schema(keys))
     if stop_after == "weather_forecast":
         return out
 
