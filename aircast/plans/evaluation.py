@@ -103,17 +103,24 @@ def weather_backtest_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.backtest_mse(split, WEATHER_SERIES, WEATHER_FEATURES, "label", LEARNERS)
 
 
+def time_holdout_backtest(rows: DataFrame, series, last_train_year: int = 2016, test_year: int = 2017) -> DataFrame:
+    """Boosted trees per series trained up to ``last_train_year`` and scored on ``test_year``.
+
+    ``rows`` are feature rows without nulls; the test rows keep their own
+    observed weather.  One row per series with rows in both periods.
+    """
+    series = list(series)
+    train = rows.where(F.col("year") <= last_train_year)
+    test = rows.where(F.col("year") == test_year).select(*series, *POLLUTANT_FEATURES, "max_value")
+    pred = fit_predict(train, test, series, POLLUTANT_FEATURES, "max_value", "gbt")
+    err = ev.mean_squared_error(pred, series, "max_value")
+    counts = train.groupBy(*series).agg(F.count(F.lit(1)).cast("int").alias("train_rows"))
+    return err.join(counts, series, "inner").select(*series, "train_rows", "test_rows", "mse", "bias")
+
+
 def time_holdout_pollutant_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees trained on 2013-2016 and scored on 2017 with its observed weather, per state and pollutant."""
-    rows = pollutant_training_rows(_features(spark, data_dir))
-    train = rows.where(F.col("year") <= 2016)
-    test = rows.where(F.col("year") == 2017).select(*POLLUTANT_SERIES, *POLLUTANT_FEATURES, "max_value")
-    pred = fit_predict(train, test, POLLUTANT_SERIES, POLLUTANT_FEATURES, "max_value", "gbt")
-    err = ev.mean_squared_error(pred, POLLUTANT_SERIES, "max_value")
-    counts = train.groupBy(*POLLUTANT_SERIES).agg(F.count(F.lit(1)).cast("int").alias("train_rows"))
-    return err.join(counts, list(POLLUTANT_SERIES), "inner").select(
-        *POLLUTANT_SERIES, "train_rows", "test_rows", "mse", "bias"
-    )
+    return time_holdout_backtest(pollutant_training_rows(_features(spark, data_dir)), POLLUTANT_SERIES)
 
 
 COUNTY_SERIES = ("state_code", "county_code", "parameter")
@@ -141,3 +148,15 @@ def county_best_model_per_region(spark: SparkSession, data_dir: str) -> DataFram
     """The learner with the lowest held-out error per county of state 6 and pollutant."""
     best = ev.select_best(materialize(county_forecast_backtest_mse(spark, data_dir)), COUNTY_SERIES)
     return best.select(*COUNTY_SERIES, "learner", "mse", "runner_up_mse")
+
+
+def county_time_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees per county of state 6 and pollutant, trained on 2013-2016 and scored on 2017."""
+    rows = feature_rows(
+        tables.read_pollutant_daily(spark, data_dir),
+        tables.read_weather_daily(spark, data_dir),
+        "county",
+        HISTORY_YEARS,
+        COUNTY_STATE,
+    )
+    return time_holdout_backtest(materialize(pollutant_training_rows(rows)), COUNTY_SERIES)
