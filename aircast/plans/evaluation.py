@@ -160,3 +160,37 @@ def county_time_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFram
         COUNTY_STATE,
     )
     return time_holdout_backtest(materialize(pollutant_training_rows(rows)), COUNTY_SERIES)
+
+
+def skill_vs_persistence(rows: DataFrame, series, last_train_year: int = 2016, test_year: int = 2017) -> DataFrame:
+    """Out-of-time error of boosted trees against repeating the previous year's month.
+
+    Both forecasts are scored on the same test rows: those of ``test_year``
+    whose series has a row for the same month of ``last_train_year`` (the
+    persistence forecast).  ``skill`` is ``model_mse / naive_mse``; below 1
+    the model beats persistence.
+    """
+    series = list(series)
+    prev = rows.where(F.col("year") == last_train_year).select(
+        *series, "month", F.col("max_value").alias("naive")
+    )
+    test = rows.where(F.col("year") == test_year).join(prev, [*series, "month"], "inner")
+    train = rows.where(F.col("year") <= last_train_year)
+    pred = fit_predict(train, test.select(*series, *POLLUTANT_FEATURES, "max_value", "naive"), series,
+                       POLLUTANT_FEATURES, "max_value", "gbt")
+    model_err = F.col("prediction") - F.col("max_value")
+    naive_err = F.col("naive") - F.col("max_value")
+    return (
+        pred.groupBy(*series)
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("test_rows"),
+            F.avg(model_err * model_err).alias("model_mse"),
+            F.avg(naive_err * naive_err).alias("naive_mse"),
+        )
+        .withColumn("skill", F.when(F.col("naive_mse") > 0, F.col("model_mse") / F.col("naive_mse")))
+    )
+
+
+def forecast_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and pollutant, 2017 error of the model relative to repeating 2016's month."""
+    return skill_vs_persistence(pollutant_training_rows(_features(spark, data_dir)), POLLUTANT_SERIES)

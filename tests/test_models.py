@@ -95,3 +95,21 @@ def test_cross_validation_linear_matches_numpy(spark):
         pred = beta[0] + beta[1] * te.month + beta[2] * te.year
         errs.append(float(np.mean((pred - te.label) ** 2)))
     assert cv[0]["mean_mse"] == pytest.approx(np.mean(errs), rel=1e-6)
+
+
+def test_skill_against_persistence_uses_matching_rows(spark):
+    from aircast.plans.evaluation import skill_vs_persistence
+
+    rows = []
+    for year in (2014, 2015, 2016, 2017):
+        for month in range(1, 13):
+            v = 10.0 + month + (0.5 if year == 2017 else 0.0)
+            rows.append(("44201", 6, year, month, 1.0, 2.0, 3.0, 4.0, v))
+    rows = [r for r in rows if not (r[2] == 2016 and r[3] == 12)]
+    df = spark.createDataFrame(
+        rows, "parameter string, state_code int, year int, month int, am_temp double, am_press double, "
+              "am_wind double, am_rh double, max_value double")
+    out = skill_vs_persistence(df, ["state_code", "parameter"]).collect()[0]
+    # December 2017 has no December 2016 to repeat, so 11 rows count; each naive error is 0.5.
+    assert out["test_rows"] == 11 and out["naive_mse"] == pytest.approx(0.25)
+    assert out["skill"] == pytest.approx(out["model_mse"] / 0.25)
