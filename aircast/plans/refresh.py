@@ -20,7 +20,7 @@ from aircast.plans.features import HISTORY_YEARS, _level_keys, pollutant_reading
 from aircast.schemas import feature_schema
 from aircast.sources import tables
 from aircast.sources.sinks import upsert_by_key
-from aircast.sources.storage import new_folder, read_if_exists, read_stored
+from aircast.sources.storage import materialize, new_folder, path_exists, read_if_exists, read_stored
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.DateType())])
 
@@ -69,21 +69,41 @@ def refresh_features(
         .unionByName(weather_readings(new_w, level, years).select(*month_key))
         .distinct()
     )
-    p = pollutant_readings(pollutant_raw, level, years).join(touched, month_key, "left_semi")
-    w = weather_readings(weather_raw, level, years).join(touched, month_key, "left_semi")
+    touched = materialize(touched)
+    span = touched.agg(F.min(F.col("year") * 100 + F.col("month")), F.max(F.col("year") * 100 + F.col("month")))
+    first, last = span.collect()[0]
+    table_schema = feature_schema(keys)
+    if first is None:
+        _write_mark(spark, pollutant_raw, weather_raw, mark, store)
+        if path_exists(spark, table):
+            return read_stored(spark, table, table_schema)
+        return spark.createDataFrame([], table_schema)
+    # Only the span of touched months is read again: a range on the date
+    # text that Parquet checks against row-group statistics, then the exact
+    # months by a semi-join with the (small) set of touched months.
+    lo, hi = f"{first // 100:04d}-{first % 100:02d}-01", f"{last // 100:04d}-{last % 100:02d}-31"
+    in_span = (F.col("date_local") >= F.lit(lo)) & (F.col("date_local") <= F.lit(hi))
+    p = pollutant_readings(pollutant_raw.where(in_span), level, years).join(touched, month_key, "left_semi")
+    w = weather_readings(weather_raw.where(in_span), level, years).join(touched, month_key, "left_semi")
     rows = panel.feature_table(panel.monthly_pollutant_stats(p, keys), panel.weather_features(w, keys), keys)
     key = ["parameter", *month_key]
-    current = read_if_exists(spark, table, feature_schema(keys))
+    current = read_if_exists(spark, table, table_schema)
     stale = None
     if current is not None:
         stale = current.join(touched, month_key, "left_semi").select(*key)
     upsert_by_key(spark, table, rows, key, ["parameter"], delete_keys=stale)
+    _write_mark(spark, pollutant_raw, weather_raw, mark, store)
+    return read_stored(spark, table, table_schema)
+
+
+def _write_mark(spark: SparkSession, pollutant_raw: DataFrame, weather_raw: DataFrame, mark, store: str) -> None:
+    """Record the latest change date received, after the table commit."""
+    dolc = F.col("date_of_last_change")
     latest = pollutant_raw.select(F.max(dolc).alias("m")).unionByName(weather_raw.select(F.max(dolc).alias("m")))
     new_mark = latest.agg(F.max("m").alias("mark"))
     if mark is not None:
         new_mark = new_mark.select(F.greatest(F.col("mark"), F.lit(mark)).alias("mark"))
     new_mark.write.mode("overwrite").parquet(f"{store}/_mark")
-    return read_stored(spark, table, feature_schema(keys))
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
