@@ -116,3 +116,27 @@ def test_late_rows_revise_a_published_day(spark, scratch):
             assert got["2016-07-04"]["defining_parameter"] == "44201" and got["2016-07-04"]["n_parameters"] == 1
     assert got["2016-07-04"]["defining_parameter"] == "42602" and got["2016-07-04"]["aqi"] == 126.0
     assert got["2016-07-04"]["n_parameters"] == 2 and "2016-07-05" in got
+
+
+def test_feature_stream_over_many_batches_and_a_restart(spark, sf0001, scratch):
+    p_files = _split_files(spark, sf0001, scratch, "pollutant_daily", 3)
+    w_files = _split_files(spark, sf0001, scratch, "weather_daily", 3)
+    p_land, w_land = f"{scratch}/p_land", f"{scratch}/w_land"
+    os.makedirs(p_land)
+    os.makedirs(w_land)
+    p_schema = spark.read.parquet(f"{sf0001}/pollutant_daily.parquet").schema
+    w_schema = spark.read.parquet(f"{sf0001}/weather_daily.parquet").schema
+    store = f"{scratch}/feature_stream"
+    # Weather arrives late: months gain their fourth group only in the second run.
+    for p_batch, w_batch in ((p_files, w_files[:1]), ([], w_files[1:])):
+        for f in p_batch:
+            shutil.copy(f, p_land)
+        for f in w_batch:
+            shutil.copy(f, w_land)
+        stream = jobs.monthly_series_stream(
+            jobs.reading_stream(spark, p_land, p_schema, max_files=1),
+            jobs.reading_stream(spark, w_land, w_schema, max_files=1),
+        )
+        jobs.run_to_table(stream, f"{store}/_checkpoint", jobs.feature_refresh_merge(store))
+    got = jobs.read_stored(spark, f"{store}/features", jobs.feature_schema(("state_code",)))
+    assert_same_rows(got, duckdb_frame(sf0001, features.STATE_FEATURE_TABLES_SQL))
