@@ -90,3 +90,43 @@ def test_series_fitted_together_equal_series_fitted_alone(learner):
     together = fit(X, y, sid, seeds).predict(X, sid)
     alone = np.concatenate([fit(gx, gy, None, seeds[i]).predict(gx) for i, (gx, gy) in enumerate(groups)])
     assert np.array_equal(together, alone)
+
+
+def test_forest_error_close_to_mllib(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    # The random draws differ from MLlib's, so compare held-out error over
+    # several series rather than predictions.
+    ours_err, mllib_err = [], []
+    for k in range(6):
+        X, y = _series(8 + k, n_years=6)
+        train, test = slice(0, 60), slice(60, 72)
+        df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(X, y)],
+                                   "month double, year double, label double")
+        vec = VectorAssembler(inputCols=["month", "year"], outputCol="features").transform(df)
+        rows = vec.collect()
+        tr = spark.createDataFrame(rows[train], vec.schema)
+        te = spark.createDataFrame(rows[test], vec.schema)
+        mllib = np.array([r["prediction"] for r in RandomForestRegressor(labelCol="label", seed=k).fit(tr)
+                          .transform(te).select("prediction").collect()])
+        ours = trees.fit_random_forest(X[train], y[train], seed=k).predict(X[test])
+        ours_err.append(float(np.mean((ours - y[test]) ** 2)))
+        mllib_err.append(float(np.mean((mllib - y[test]) ** 2)))
+    assert np.mean(ours_err) <= 1.3 * np.mean(mllib_err)
+
+
+def test_linear_matches_mllib(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from aircast.operators.models import linear_coefficients
+
+    X, y = _series(9)
+    df = spark.createDataFrame([(1, float(a), float(b), float(c)) for (a, b), c in zip(X, y)],
+                               "s int, month double, year double, label double")
+    model = LinearRegression(labelCol="label").fit(
+        VectorAssembler(inputCols=["month", "year"], outputCol="features").transform(df))
+    got = linear_coefficients(df, ["s"], ["month", "year"], "label").collect()[0]
+    assert np.allclose([got["coef_month"], got["coef_year"]], model.coefficients.toArray(), rtol=1e-6)
+    assert np.isclose(got["intercept"], model.intercept, rtol=1e-6)
