@@ -194,3 +194,12 @@ def skill_vs_persistence(rows: DataFrame, series, last_train_year: int = 2016, t
 def forecast_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and pollutant, 2017 error of the model relative to repeating 2016's month."""
     return skill_vs_persistence(pollutant_training_rows(_features(spark, data_dir)), POLLUTANT_SERIES)
+
+
+def county_weather_backtest_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the four learners per county of state 6 and weather group."""
+    rows = weather_series(tables.read_weather_daily(spark, data_dir), "county", HISTORY_YEARS, COUNTY_STATE)
+    rows = materialize(rows.withColumn("label", F.col("label").cast("double")))
+    key = ("state_code", "county_code", "variable", "year", "month")
+    split = ev.holdout_split(rows, key, TEST_FRACTION, SEED)
+    return ev.backtest_mse(split, ("state_code", "county_code", "variable"), WEATHER_FEATURES, "label", LEARNERS)
