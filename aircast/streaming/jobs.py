@@ -168,12 +168,12 @@ def feature_refresh_merge(store: str) -> Callable[[DataFrame, int], None]:
 # ---------------------------------------------------------------- jobs over a folder
 
 
-def _raw_schema(spark: SparkSession, sf_dir: str, name: str) -> T.StructType:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet").schema
+def _raw_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
 
 
-def _stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return reading_stream(spark, sf_dir, _raw_schema(spark, sf_dir, name), f"{name}.parquet")
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return reading_stream(spark, data_dir, _raw_schema(spark, data_dir, name), f"{name}.parquet")
 
 
 _STATS_SCHEMA = T.StructType(
@@ -198,28 +198,28 @@ _DAILY_SCHEMA = T.StructType(
 )
 
 
-def streaming_monthly_pollutant_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_monthly_pollutant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pollutant statistics per state kept current from a stream of daily readings."""
     store = new_folder(spark, "stream_pollutant_stats")
-    stream = monthly_pollutant_stats_stream(_stream(spark, sf_dir, "pollutant_daily"))
+    stream = monthly_pollutant_stats_stream(_stream(spark, data_dir, "pollutant_daily"))
     key = ["parameter", "state_code", "year", "month"]
     run_to_table(stream, f"{store}/_checkpoint", _keyed_merge(f"{store}/table", key, ["parameter"]))
     return read_stored(spark, f"{store}/table", _STATS_SCHEMA)
 
 
-def streaming_weather_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly weather means per group and state kept current from a stream of daily readings."""
     store = new_folder(spark, "stream_weather_means")
-    stream = monthly_weather_means_stream(_stream(spark, sf_dir, "weather_daily"))
+    stream = monthly_weather_means_stream(_stream(spark, data_dir, "weather_daily"))
     key = ["variable", "state_code", "year", "month"]
     run_to_table(stream, f"{store}/_checkpoint", _keyed_merge(f"{store}/table", key, ["variable"]))
     return read_stored(spark, f"{store}/table", _WEATHER_SCHEMA)
 
 
-def streaming_daily_county_aqi(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_daily_county_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily county index published as readings stream in; late rows revise their day."""
     store = new_folder(spark, "stream_daily_aqi")
-    stream = daily_county_aqi_stream(_stream(spark, sf_dir, "pollutant_daily"))
+    stream = daily_county_aqi_stream(_stream(spark, data_dir, "pollutant_daily"))
     key = [*COUNTY, "date_local"]
     run_to_table(stream, f"{store}/_checkpoint", _keyed_merge(f"{store}/table", key, ["year"]))
     return read_stored(spark, f"{store}/table", _DAILY_SCHEMA).drop("year")
@@ -232,18 +232,18 @@ def latest_readings_merge(path: str) -> Callable[[DataFrame, int], None]:
     return merge
 
 
-def streaming_latest_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored readings kept at their latest revision as new and revised rows stream in."""
     store = new_folder(spark, "stream_latest_readings")
-    typed = rd.typed_pollutant_readings(_stream(spark, sf_dir, "pollutant_daily"), rd.SITE)
+    typed = rd.typed_pollutant_readings(_stream(spark, data_dir, "pollutant_daily"), rd.SITE)
     run_to_table(typed, f"{store}/_checkpoint", latest_readings_merge(f"{store}/table"), output_mode="append")
     return read_stored(spark, f"{store}/table", POLLUTANT_TYPED_SCHEMA)
 
 
-def streaming_feature_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def streaming_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state feature table maintained from pollutant and weather reading streams."""
     store = new_folder(spark, "stream_features")
-    stream = monthly_series_stream(_stream(spark, sf_dir, "pollutant_daily"), _stream(spark, sf_dir, "weather_daily"))
+    stream = monthly_series_stream(_stream(spark, data_dir, "pollutant_daily"), _stream(spark, data_dir, "weather_daily"))
     run_to_table(stream, f"{store}/_checkpoint", feature_refresh_merge(store))
     return read_stored(spark, f"{store}/features", feature_schema(STATE))
 
