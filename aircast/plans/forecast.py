@@ -14,7 +14,8 @@ The chain has six stages, each written to storage before the next starts:
 
 A stage whose output is committed is not run again, so a restarted chain
 resumes at the first unfinished stage.  Stages 1 and 2 depend only on
-stage 0 and run side by side.  Stage 3 runs its regions in a fixed
+stage 0 and run side by side, as do stages 4 and 5, which both follow from
+stage 3.  Stage 3 runs its regions in a fixed
 number of hash batches, each committed on its own: a restart refits only
 the batches that had not finished.  The number of Spark jobs depends on the
 number of stages and batches, never on the number of regions.
@@ -221,18 +222,27 @@ def forecast_air_quality(
     if stop_after == "pollutant_forecast":
         return out
 
-    path = f"{out_dir}/combined"
-    if not is_committed(spark, path):
-        combined = align.combine_pollutants(g, out["pollutant_forecast"], keys, fill=0.0, how="full")
-        combined.write.mode("overwrite").parquet(path)
-    out["combined"] = spark.read.parquet(path)
+    # The combined table and the index table both follow from the stored
+    # pollutant forecasts, so their writes run side by side.
+    combined_path = f"{out_dir}/combined"
+    aqi_path = f"{out_dir}/aqi"
+    combined = align.combine_pollutants(g, out["pollutant_forecast"], keys, fill=0.0, how="full")
+
+    def write_combined() -> None:
+        if not is_committed(spark, combined_path):
+            combined.write.mode("overwrite").parquet(combined_path)
+
+    def write_index() -> None:
+        if stop_after != "combined" and not is_committed(spark, aqi_path):
+            score_aqi(combined, keys, keep_concentrations=True).write.mode("overwrite").parquet(aqi_path)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(write_combined), pool.submit(write_index)]:
+            done.result()
+    out["combined"] = spark.read.parquet(combined_path)
     if stop_after == "combined":
         return out
-
-    path = f"{out_dir}/aqi"
-    if not is_committed(spark, path):
-        score_aqi(out["combined"], keys, keep_concentrations=True).write.mode("overwrite").parquet(path)
-    out["aqi"] = spark.read.parquet(path)
+    out["aqi"] = spark.read.parquet(aqi_path)
     return out
 
 
