@@ -62,3 +62,24 @@ def test_refresh_stopped_before_its_mark_recovers(spark, sf001, scratch):
     out = refresh_features(spark, p, w, store, None)
     assert os.path.isdir(f"{store}/_mark")
     assert_same_rows(out, duckdb_frame(sf001, features.STATE_FEATURE_TABLES_SQL))
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf001):
+    p = tables.read_pollutant_daily(spark, sf001)
+    w = tables.read_weather_daily(spark, sf001)
+    plan = features.feature_rows(p, w)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date_local,2013-01-01)" in plan
+    assert "LessThanOrEqual(date_local,2017-12-31)" in plan
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 2
+    for line in scans:
+        assert "address" not in line and "local_site_name" not in line and "method_name" not in line
+
+
+def test_exact_reports_run_without_python(spark, sf001):
+    from aircast.plans import observed, quality
+
+    for job in (features.monthly_pollutant_stats, observed.state_monthly_observed_aqi,
+                observed.county_daily_observed_aqi, quality.duplicate_readings_report, quality.monitor_coverage):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
