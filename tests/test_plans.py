@@ -67,12 +67,20 @@ def test_refresh_stopped_before_its_mark_recovers(spark, sf001, scratch):
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     p = tables.read_pollutant_daily(spark, sf001)
     w = tables.read_weather_daily(spark, sf001)
-    plan = features.feature_rows(p, w)._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(date_local,2013-01-01)" in plan
-    assert "LessThanOrEqual(date_local,2017-12-31)" in plan
-    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
-    assert len(scans) == 2
-    for line in scans:
+    import contextlib
+    import io
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        features.feature_rows(p, w).explain("formatted")
+    plan = text.getvalue()
+    pushed = [line for line in plan.split("\n") if line.startswith("PushedFilters")]
+    assert len(pushed) == 2
+    for line in pushed:
+        assert "GreaterThanOrEqual(date_local,2013-01-01)" in line and "LessThanOrEqual(date_local,2017-12-31)" in line
+    schemas = [line for line in plan.split("\n") if line.startswith("ReadSchema")]
+    assert len(schemas) == 2
+    for line in schemas:
         assert "address" not in line and "local_site_name" not in line and "method_name" not in line
 
 
