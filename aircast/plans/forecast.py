@@ -28,6 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aircast.constants import POLLUTANT_CODES, POLLUTANT_MODEL_WEATHER, WEATHER_VARIABLES
 from aircast.operators import align
@@ -121,7 +122,7 @@ def run_in_region_batches(
     batches: int,
     compute: Callable[[F.Column], DataFrame],
     partition_by: str,
-    schema,
+    schema: T.StructType,
 ) -> DataFrame:
     """Compute and commit output per region batch, skipping committed batches.
 
