@@ -55,3 +55,13 @@ def test_chain_stages_equal_the_standalone_jobs(spark, sf0001, scratch):
     standalone = {tuple(r[:4]): r[4] for r in forecast.state_weather_forecast(spark, sf0001).collect()}
     chained = {tuple(r[:4]): r[4] for r in out["weather_forecast"].collect()}
     assert chained == standalone
+
+
+def test_state_chain_on_odd_rows_keeps_its_laws(spark, odd):
+    aqi = forecast.state_air_quality_forecast(spark, odd)
+    grid = forecast.forecast_grid(tables.read_state_grid(spark, odd))
+    assert aqi.count() == grid.count()
+    assert aqi.select("state_code", "month", "year").distinct().count() == aqi.count()
+    subs = [c for c in aqi.columns if c.startswith("aqi_")]
+    assert aqi.where(F.col("global_aqi") != F.greatest(*[F.col(c) for c in subs])).count() == 0
+    assert aqi.where(F.col("global_aqi").isNull()).count() == 0
