@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.constants import LEARNERS
+from aircast.constants import LEARNERS, WEATHER_VARIABLES
 from aircast.operators import evaluation as ev
 from aircast.operators.models import fit_predict, fit_predict_learners
 from aircast.plans.features import COUNTY_STATE, HISTORY_YEARS, feature_rows, weather_series
@@ -203,3 +203,28 @@ def county_weather_backtest_mse(spark: SparkSession, data_dir: str) -> DataFrame
     key = ("state_code", "county_code", "variable", "year", "month")
     split = ev.holdout_split(rows, key, TEST_FRACTION, SEED)
     return ev.backtest_mse(split, ("state_code", "county_code", "variable"), WEATHER_FEATURES, "label", LEARNERS)
+
+
+def county_best_weather_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2018 county weather forecasts for state 6, each series with its best held-out learner.
+
+    The learner of each county and weather group is the one with the
+    lowest held-out error (ties alphabetical); it is refitted on all of the
+    series' rows.  Series without a choice use boosted trees.
+    """
+    series_cols = ("state_code", "county_code", "variable")
+    rows = weather_series(tables.read_weather_daily(spark, data_dir), "county", HISTORY_YEARS, COUNTY_STATE)
+    rows = materialize(rows.withColumn("label", F.col("label").cast("double")))
+    split = ev.holdout_split(rows, (*series_cols, "year", "month"), TEST_FRACTION, SEED)
+    scores = ev.backtest_mse(split, series_cols, WEATHER_FEATURES, "label", LEARNERS)
+    choice = materialize(ev.select_best(scores, series_cols).select(*series_cols, "learner"))
+    train = rows.join(choice, list(series_cols), "left").withColumn("learner", F.coalesce("learner", F.lit("gbt")))
+    grid = forecast_grid(tables.read_county_grid(spark, data_dir), "county", COUNTY_STATE)
+    score = grid.select(
+        "state_code", "county_code",
+        F.explode(F.array(*[F.lit(v) for v in WEATHER_VARIABLES])).alias("variable"), "year", "month",
+    ).join(train.select(*series_cols, "learner").distinct(), list(series_cols), "inner")
+    pred = fit_predict_learners(
+        train.select(*series_cols, "learner", *WEATHER_FEATURES, "label"), score, series_cols, WEATHER_FEATURES, "label"
+    )
+    return pred.select(*series_cols, "year", "month", "learner", "prediction")
