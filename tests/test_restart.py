@@ -140,3 +140,13 @@ def test_feature_stream_over_many_batches_and_a_restart(spark, sf0001, scratch):
         jobs.run_to_table(stream, f"{store}/_checkpoint", jobs.feature_refresh_merge(store))
     got = jobs.read_stored(spark, f"{store}/features", jobs.feature_schema(("state_code",)))
     assert_same_rows(got, duckdb_frame(sf0001, features.STATE_FEATURE_TABLES_SQL))
+
+
+def test_county_refresh_equals_full_county_build(spark, sf0001, scratch):
+    p = tables.read_pollutant_daily(spark, sf0001)
+    w = tables.read_weather_daily(spark, sf0001)
+    store = f"{scratch}/county_refresh"
+    for upto in ("2015-12-31", None):
+        out = refresh_features(spark, p, w, store, upto, level="county")
+    expected = duckdb_frame(sf0001, features._features_sql(features.COUNTY, features.COUNTY, None))
+    assert_same_rows(out, expected)
