@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aircast.constants import WEATHER_FEATURE
 from aircast.functions.aqi import aqi_subindex_by_code
 from aircast.operators import panel
-from aircast.plans.features import COUNTY, HISTORY_YEARS, STATE
+from aircast.plans.features import COUNTY, COUNTY_STATE, HISTORY_YEARS, STATE
 from aircast.plans.ingest import POLLUTANT_TYPED_SCHEMA, merge_latest_readings
 from aircast.schemas import feature_schema
 from aircast.sources import readings as rd
@@ -101,62 +100,67 @@ def daily_county_aqi_stream(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- feature table
 
 
-def monthly_series_stream(pollutant_raw: DataFrame, weather_raw: DataFrame,
-                          years: tuple[int, int] = HISTORY_YEARS) -> DataFrame:
-    """Both reading streams reduced to one running aggregate per state-month and series.
+def monthly_series_stream(
+    pollutant_raw: DataFrame,
+    weather_raw: DataFrame,
+    years: tuple[int, int] = HISTORY_YEARS,
+    keys: Sequence[str] = STATE,
+    state: int | None = None,
+) -> DataFrame:
+    """Both reading streams reduced to one running aggregate per region-month and series.
 
     ``kind`` is 'pollutant' (series = code) or 'weather' (series = group);
     ``rows`` counts rows so that a weather group with only null values still
-    marks the month as covered.
+    marks the month as covered.  ``keys`` is the geography, ``state``
+    optionally keeps one state.
     """
-    p = rd.typed_pollutant_readings(pollutant_raw, STATE, years).select(
-        F.lit("pollutant").alias("kind"), F.col("parameter").alias("series"), "state_code", "year", "month",
+    keys = list(keys)
+    p = rd.typed_pollutant_readings(pollutant_raw, keys, years)
+    w = rd.typed_weather_readings(weather_raw, keys, years)
+    if state is not None:
+        p = p.where(F.col("state_code") == F.lit(state))
+        w = w.where(F.col("state_code") == F.lit(state))
+    p = p.select(
+        F.lit("pollutant").alias("kind"), F.col("parameter").alias("series"), *keys, "year", "month",
         *panel.POLLUTANT_MEASURES,
     )
-    w = rd.typed_weather_readings(weather_raw, STATE, years).select(
-        F.lit("weather").alias("kind"), F.col("variable").alias("series"), "state_code", "year", "month",
+    w = w.select(
+        F.lit("weather").alias("kind"), F.col("variable").alias("series"), *keys, "year", "month",
         *[F.lit(None).cast("double").alias(m) for m in panel.POLLUTANT_MEASURES[:-1]],
         F.col("arithmetic_mean"),
     )
-    return p.unionByName(w).groupBy("kind", "series", "state_code", "year", "month").agg(
+    return p.unionByName(w).groupBy("kind", "series", *keys, "year", "month").agg(
         *[F.avg(m).alias(m) for m in panel.POLLUTANT_MEASURES], F.count(F.lit(1)).alias("rows")
     )
 
 
-MONTHLY_SERIES_KEY = ("kind", "series", "state_code", "year", "month")
-
-
-def features_from_monthly(monthly: DataFrame) -> DataFrame:
+def features_from_monthly(monthly: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
     """Feature rows from stored per-series monthly aggregates (same rules as the batch job)."""
+    keys = list(keys)
     pol = monthly.where(F.col("kind") == "pollutant").select(
-        F.col("series").alias("parameter"), "state_code", "year", "month", *panel.POLLUTANT_MEASURES
+        F.col("series").alias("parameter"), *keys, "year", "month", *panel.POLLUTANT_MEASURES
     )
-    wea = monthly.where(F.col("kind") == "weather")
-    aggs = []
-    for var in ("WIND", "TEMP", "RH_DP", "PRESS"):
-        is_var = F.col("series") == F.lit(var)
-        aggs.append(F.max(F.when(is_var, F.col("arithmetic_mean"))).alias(WEATHER_FEATURE[var]))
-        aggs.append(F.max(F.when(is_var, F.col("rows"))).alias(f"_n_{var}"))
-    wide = wea.groupBy("state_code", "year", "month").agg(*aggs)
-    for var in ("WIND", "TEMP", "RH_DP", "PRESS"):
-        wide = wide.where(F.col(f"_n_{var}") > 0)
-    return panel.feature_table(pol, wide.drop(*[f"_n_{v}" for v in ("WIND", "TEMP", "RH_DP", "PRESS")]), STATE)
-
-
-def feature_refresh_merge(store: str) -> Callable[[DataFrame, int], None]:
+    wea = monthly.where(F.col("kind") == "weather").select(
+        F.col("series").alias("variable"), *keys, "year", "month", F.col("arithmetic_mean").alias("mean"), "rows"
+    )
+    return panel.feature_table(pol, panel.weather_features_from_monthly(wea, keys), keys)
+
+
+def feature_refresh_merge(store: str, keys: Sequence[str] = STATE) -> Callable[[DataFrame, int], None]:
     """Batch sink: merge changed monthly aggregates, then rebuild the months they touch."""
+    keys = list(keys)
     monthly_path = f"{store}/monthly"
     features_path = f"{store}/features"
-    month_key = ["state_code", "year", "month"]
+    month_key = [*keys, "year", "month"]
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
         batch = batch.checkpoint(eager=True)
-        upsert_by_key(spark, monthly_path, batch, MONTHLY_SERIES_KEY, ["kind"])
+        upsert_by_key(spark, monthly_path, batch, ["kind", "series", *month_key], ["kind"])
         touched = batch.select(*month_key).distinct()
         monthly = read_if_exists(spark, monthly_path, batch.schema)
-        rows = features_from_monthly(monthly.join(touched, month_key, "left_semi"))
-        current = read_if_exists(spark, features_path, feature_schema(STATE))
+        rows = features_from_monthly(monthly.join(touched, month_key, "left_semi"), keys)
+        current = read_if_exists(spark, features_path, feature_schema(keys))
         stale = None
         if current is not None:
             stale = current.join(touched, month_key, "left_semi").select("parameter", *month_key)
@@ -247,3 +251,16 @@ def streaming_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_table(stream, f"{store}/_checkpoint", feature_refresh_merge(store))
     return read_stored(spark, f"{store}/features", feature_schema(STATE))
 
+
+def county_streaming_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county feature table of state 6 maintained from pollutant and weather reading streams."""
+    store = new_folder(spark, "stream_county_features")
+    stream = monthly_series_stream(
+        _stream(spark, data_dir, "pollutant_daily"),
+        _stream(spark, data_dir, "weather_daily"),
+        keys=COUNTY,
+        state=COUNTY_STATE,
+    )
+    run_to_table(stream, f"{store}/_checkpoint", feature_refresh_merge(store, COUNTY))
+    return read_stored(spark, f"{store}/features", feature_schema(COUNTY))
+
