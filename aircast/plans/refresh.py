@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aircast.operators import panel
-from aircast.plans.features import HISTORY_YEARS, _level_keys, pollutant_readings, weather_readings
+from aircast.plans.features import COUNTY_STATE, HISTORY_YEARS, _level_keys, pollutant_readings, weather_readings
 from aircast.schemas import feature_schema
 from aircast.sources import tables
 from aircast.sources.sinks import upsert_by_key
@@ -45,10 +45,12 @@ def refresh_features(
     upto: str | None = None,
     level: str = "state",
     years: tuple[int, int] = HISTORY_YEARS,
+    state: int | None = None,
 ) -> DataFrame:
     """One refresh run; returns the stored feature table.
 
     ``upto`` bounds the rows received so far by change date (None: all).
+    ``level`` is the geography and ``state`` optionally keeps one state.
     The table lives in ``<store>/features``, the mark in ``<store>/_mark``.
     """
     keys = _level_keys(level)
@@ -64,9 +66,9 @@ def refresh_features(
         new_p = pollutant_raw.where(dolc > F.lit(mark))
         new_w = weather_raw.where(dolc > F.lit(mark))
     touched = (
-        pollutant_readings(new_p, level, years)
+        pollutant_readings(new_p, level, years, state)
         .select(*month_key)
-        .unionByName(weather_readings(new_w, level, years).select(*month_key))
+        .unionByName(weather_readings(new_w, level, years, state).select(*month_key))
         .distinct()
     )
     touched = materialize(touched)
@@ -83,8 +85,8 @@ def refresh_features(
     # months by a semi-join with the (small) set of touched months.
     lo, hi = f"{first // 100:04d}-{first % 100:02d}-01", f"{last // 100:04d}-{last % 100:02d}-31"
     in_span = (F.col("date_local") >= F.lit(lo)) & (F.col("date_local") <= F.lit(hi))
-    p = pollutant_readings(pollutant_raw.where(in_span), level, years).join(touched, month_key, "left_semi")
-    w = weather_readings(weather_raw.where(in_span), level, years).join(touched, month_key, "left_semi")
+    p = pollutant_readings(pollutant_raw.where(in_span), level, years, state).join(touched, month_key, "left_semi")
+    w = weather_readings(weather_raw.where(in_span), level, years, state).join(touched, month_key, "left_semi")
     rows = panel.feature_table(panel.monthly_pollutant_stats(p, keys), panel.weather_features(w, keys), keys)
     key = ["parameter", *month_key]
     current = read_if_exists(spark, table, table_schema)
@@ -115,3 +117,14 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     for upto in REFRESH_RUNS:
         out = refresh_features(spark, p, w, store, upto)
     return out
+
+
+def county_incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county feature table of state 6 kept current over successive refresh runs."""
+    p = tables.read_pollutant_daily(spark, data_dir)
+    w = tables.read_weather_daily(spark, data_dir)
+    store = new_folder(spark, "county_feature_refresh")
+    out = None
+    for upto in REFRESH_RUNS:
+        out = refresh_features(spark, p, w, store, upto, level="county", state=COUNTY_STATE)
+    return out
