@@ -49,8 +49,10 @@ def duplicate_report(raw_valid: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def monitor_coverage(readings: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
-    """Monitors, instruments, days with data and rows per state, pollutant and year.
+def monitor_coverage(
+    readings: DataFrame, approximate: bool = False, rsd: float = 0.02, keys: Sequence[str] = ("state_code",)
+) -> DataFrame:
+    """Monitors, instruments, days with data and rows per region, pollutant and year.
 
     With ``approximate`` the three distinct counts are HyperLogLog++
     estimates (relative standard deviation ``rsd``), which need one pass and
@@ -70,7 +72,7 @@ def monitor_coverage(readings: DataFrame, approximate: bool = False, rsd: float
             F.count_distinct(instrument).alias("instruments"),
             F.count_distinct("date_local").alias("days"),
         ]
-    return readings.groupBy("state_code", "parameter", "year").agg(*counts, F.count(F.lit(1)).alias("rows"))
+    return readings.groupBy(*keys, "parameter", "year").agg(*counts, F.count(F.lit(1)).alias("rows"))
 
 
 def daily_max_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -39,6 +39,12 @@ def monitor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.monitor_coverage(typed)
 
 
+def county_monitor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitors, instruments, days with data and rows per county, pollutant and year (exact)."""
+    typed = rd.typed_pollutant_readings(tables.read_pollutant_daily(spark, data_dir), rd.SITE)
+    return qa.monitor_coverage(typed, keys=("state_code", "county_code"))
+
+
 def approx_monitor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same coverage with HyperLogLog distinct-count estimates (rows stay exact)."""
     typed = rd.typed_pollutant_readings(tables.read_pollutant_daily(spark, data_dir), rd.SITE)
@@ -105,6 +111,12 @@ SELECT state_code, parameter, year, count(DISTINCT (county_code, site_num)) AS m
        count(*) AS rows
 FROM ({q.pollutant_rows(('state_code', 'county_code', 'site_num'))}) GROUP BY ALL"""
 
+COUNTY_MONITOR_COVERAGE_SQL = f"""
+SELECT state_code, county_code, parameter, year, count(DISTINCT (county_code, site_num)) AS monitors,
+       count(DISTINCT (county_code, site_num, poc)) AS instruments, count(DISTINCT date_local) AS days,
+       count(*) AS rows
+FROM ({q.pollutant_rows(('state_code', 'county_code', 'site_num'))}) GROUP BY ALL"""
+
 WEATHER_UNIT_CONFLICTS_SQL = f"""
 SELECT state_code, year, month, parameter_code, list_sort(list(DISTINCT units_of_measure)) AS units, count(*) AS rows
 FROM ({q.weather_rows()}) GROUP BY ALL HAVING count(DISTINCT units_of_measure) > 1"""

@@ -33,6 +33,7 @@ CASES = [
     (observed.monthly_reported_aqi, observed.MONTHLY_REPORTED_AQI_SQL),
     (quality.duplicate_readings_report, quality.DUPLICATE_READINGS_REPORT_SQL),
     (quality.monitor_coverage, quality.MONITOR_COVERAGE_SQL),
+    (quality.county_monitor_coverage, quality.COUNTY_MONITOR_COVERAGE_SQL),
     (quality.weather_unit_conflicts, quality.WEATHER_UNIT_CONFLICTS_SQL),
     (quality.restated_feature_rows, quality.RESTATED_FEATURE_ROWS_SQL),
     (ingest.ingest_pollutant_readings, ingest.INGEST_POLLUTANT_READINGS_SQL),
