@@ -159,6 +159,21 @@ def unhealthy_days(daily: DataFrame, threshold: float = 100.0) -> DataFrame:
     )
 
 
+def county_unhealthy_days(daily: DataFrame, threshold: float = 100.0) -> DataFrame:
+    """Days above ``threshold`` per county, month and defining pollutant, with the worst index."""
+    return (
+        daily.where(F.col("aqi") > F.lit(threshold))
+        .groupBy(
+            "state_code",
+            "county_code",
+            F.year("date_local").alias("year"),
+            F.month("date_local").alias("month"),
+            "defining_parameter",
+        )
+        .agg(F.count(F.lit(1)).alias("days"), F.max("aqi").alias("worst_aqi"))
+    )
+
+
 def monthly_reported_aqi(reported: DataFrame) -> DataFrame:
     """Mean, count and worst of the reported daily county index per state-month."""
     return reported.groupBy("state_code", "year", "month").agg(

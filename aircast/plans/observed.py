@@ -48,6 +48,11 @@ def unhealthy_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return ob.unhealthy_days(county_daily_observed_aqi(spark, data_dir))
 
 
+def county_unhealthy_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with a computed index above 100 per county, month and defining pollutant."""
+    return ob.county_unhealthy_days(county_daily_observed_aqi(spark, data_dir))
+
+
 def monthly_reported_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, count and worst reported daily county index per state and month."""
     reported = ob.valid_reported_aqi(tables.read_county_daily_aqi(spark, data_dir), STATE)
@@ -108,6 +113,11 @@ SELECT state_code, CAST(year(date_local) AS INTEGER) AS year, CAST(month(date_lo
        defining_parameter, count(*) AS days, count(DISTINCT county_code) AS counties, max(aqi) AS worst_aqi
 FROM ({COUNTY_DAILY_OBSERVED_AQI_SQL}) WHERE aqi > 100 GROUP BY ALL"""
 
+COUNTY_UNHEALTHY_DAYS_SQL = f"""
+SELECT state_code, county_code, CAST(year(date_local) AS INTEGER) AS year,
+       CAST(month(date_local) AS INTEGER) AS month, defining_parameter, count(*) AS days, max(aqi) AS worst_aqi
+FROM ({COUNTY_DAILY_OBSERVED_AQI_SQL}) WHERE aqi > 100 GROUP BY ALL"""
+
 MONTHLY_REPORTED_AQI_SQL = f"""
 SELECT {q.code_int('state_code')} AS state_code, CAST(year({q.DATE}) AS INTEGER) AS year,
        CAST(month({q.DATE}) AS INTEGER) AS month, avg(aqi) AS mean_aqi, count(*) AS county_days,

@@ -30,6 +30,7 @@ CASES = [
     (observed.county_daily_observed_aqi, observed.COUNTY_DAILY_OBSERVED_AQI_SQL),
     (observed.reported_vs_computed_aqi, observed.REPORTED_VS_COMPUTED_AQI_SQL),
     (observed.unhealthy_days, observed.UNHEALTHY_DAYS_SQL),
+    (observed.county_unhealthy_days, observed.COUNTY_UNHEALTHY_DAYS_SQL),
     (observed.monthly_reported_aqi, observed.MONTHLY_REPORTED_AQI_SQL),
     (quality.duplicate_readings_report, quality.DUPLICATE_READINGS_REPORT_SQL),
     (quality.monitor_coverage, quality.MONITOR_COVERAGE_SQL),
