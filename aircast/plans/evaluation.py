@@ -228,3 +228,15 @@ def county_best_weather_learner(spark: SparkSession, data_dir: str) -> DataFrame
         train.select(*series_cols, "learner", *WEATHER_FEATURES, "label"), score, series_cols, WEATHER_FEATURES, "label"
     )
     return pred.select(*series_cols, "year", "month", "learner", "prediction")
+
+
+def county_forecast_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county of state 6 and pollutant, 2017 error of the model relative to repeating 2016's month."""
+    rows = feature_rows(
+        tables.read_pollutant_daily(spark, data_dir),
+        tables.read_weather_daily(spark, data_dir),
+        "county",
+        HISTORY_YEARS,
+        COUNTY_STATE,
+    )
+    return skill_vs_persistence(materialize(pollutant_training_rows(rows)), COUNTY_SERIES)
