@@ -109,7 +109,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
         at = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32())
         return {"id": batch["doc_id"], "shingles": pa.ListArray.from_arrays(at, pa.array(element.view(np.int64)))}
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The list grows with the corpus, so it is merged with the texts at every size rather than sent to all tasks while small.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     found = store(map_slices(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(needed, "doc_id", "left_semi"), sets, "id long, shingles array<long>"), "shingles")
     found = found.dropDuplicates(["id"])
     both = pairs.join(found.toDF("a", "of_a"), "a").join(found.toDF("b", "of_b"), "b")
