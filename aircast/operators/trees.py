@@ -6,9 +6,8 @@ it costs seconds of job overhead each.  These NumPy routines follow the same
 defaults as MLlib's regression trees so that grouped fits behave like the
 MLlib models they replace:
 
-* candidate thresholds per feature: midpoints between neighbouring distinct
-  values when there are at most ``min(max_bins, n) - 1`` of them, otherwise
-  count-balanced quantile midpoints;
+* candidate thresholds per feature: all midpoints between neighbouring
+  distinct values, as MLlib has with ``maxBins`` above the number of rows;
 * a split sends ``x <= threshold`` left, needs at least ``min_instances``
   rows on each side and a positive variance reduction; the first best split
   wins ties (features in order, thresholds ascending);
@@ -36,29 +35,10 @@ import numpy as np
 _EPSILON = np.finfo(float).eps
 
 
-def candidate_thresholds(x: np.ndarray, max_bins: int = 32) -> np.ndarray:
-    """Split thresholds for one continuous feature of one series."""
-    n = len(x)
-    num_splits = min(max_bins, n) - 1
-    if num_splits <= 0:
-        return np.empty(0)
-    values, counts = np.unique(x, return_counts=True)
-    possible = len(values) - 1
-    if possible <= 0:
-        return np.empty(0)
-    if possible <= num_splits:
-        return (values[:-1] + values[1:]) / 2.0
-    stride = n / (num_splits + 1)
-    out = []
-    current = float(counts[0])
-    target = stride
-    for i in range(1, len(values)):
-        previous = current
-        current += counts[i]
-        if abs(previous - target) < abs(current - target):
-            out.append((values[i - 1] + values[i]) / 2.0)
-            target += stride
-    return np.asarray(out, dtype=float)
+def candidate_thresholds(x: np.ndarray) -> np.ndarray:
+    """Split thresholds for one continuous feature of one series: the middle between neighbouring values."""
+    values = np.unique(x)
+    return (values[:-1] + values[1:]) / 2.0
 
 
 class Binned:
@@ -70,11 +50,11 @@ class Binned:
     series' axis.
     """
 
-    def __init__(self, X: np.ndarray, sid: np.ndarray, n_series: int, max_bins: int):
+    def __init__(self, X: np.ndarray, sid: np.ndarray, n_series: int):
         n, d = X.shape
         starts = np.searchsorted(sid, np.arange(n_series + 1), side="left")
         thresholds = [
-            [candidate_thresholds(X[starts[s]:starts[s + 1], j], max_bins) for j in range(d)]
+            [candidate_thresholds(X[starts[s]:starts[s + 1], j]) for j in range(d)]
             for s in range(n_series)
         ]
         sizes = np.array([[len(t) + 1 for t in ts] for ts in thresholds], dtype=np.int64).reshape(n_series, d)
@@ -132,7 +112,6 @@ def fit_trees(
     n_series: int,
     weight: np.ndarray | None = None,
     max_depth: int = 5,
-    max_bins: int = 32,
     min_instances: int = 1,
     features_per_node: int | None = None,
     rngs: list[np.random.Generator] | None = None,
@@ -149,7 +128,7 @@ def fit_trees(
     """
     n, d = X.shape
     w_all = np.ones(n) if weight is None else np.asarray(weight, dtype=float)
-    binned = binned or Binned(X, sid, n_series, max_bins)
+    binned = binned or Binned(X, sid, n_series)
     width = binned.width
     cap = n_series * (2 ** (max_depth + 1))
     feature = np.full(cap, -1, np.int64)
@@ -265,10 +244,10 @@ def _series_ids(sid: np.ndarray | None, n: int) -> tuple[np.ndarray, int]:
 
 
 def fit_decision_tree(
-    X: np.ndarray, y: np.ndarray, sid: np.ndarray | None = None, max_depth: int = 5, max_bins: int = 32
+    X: np.ndarray, y: np.ndarray, sid: np.ndarray | None = None, max_depth: int = 5
 ) -> Model:
     sid, s = _series_ids(sid, len(y))
-    return Model([fit_trees(X, y, sid, s, max_depth=max_depth, max_bins=max_bins)], [1.0])
+    return Model([fit_trees(X, y, sid, s, max_depth=max_depth)], [1.0])
 
 
 def fit_gbt(
@@ -278,16 +257,15 @@ def fit_gbt(
     n_trees: int = 20,
     max_depth: int = 5,
     step: float = 0.1,
-    max_bins: int = 32,
 ) -> Model:
     sid, s = _series_ids(sid, len(y))
-    binned = Binned(X, sid, s, max_bins)
-    first = fit_trees(X, y, sid, s, max_depth=max_depth, max_bins=max_bins, binned=binned)
+    binned = Binned(X, sid, s)
+    first = fit_trees(X, y, sid, s, max_depth=max_depth, binned=binned)
     forests, weights = [first], [1.0]
     pred = first.predict(X, sid)
     for _ in range(1, n_trees):
         residual = 2.0 * (y - pred)
-        t = fit_trees(X, residual, sid, s, max_depth=max_depth, max_bins=max_bins, binned=binned)
+        t = fit_trees(X, residual, sid, s, max_depth=max_depth, binned=binned)
         forests.append(t)
         weights.append(step)
         pred = pred + step * t.predict(X, sid)
@@ -301,13 +279,12 @@ def fit_random_forest(
     sid: np.ndarray | None = None,
     n_trees: int = 20,
     max_depth: int = 5,
-    max_bins: int = 32,
 ) -> Model:
     """``seed`` is one seed per series (a single int for a single series)."""
     sid, s = _series_ids(sid, len(y))
     seeds = [seed] if isinstance(seed, int) else list(seed)
     rngs = [np.random.default_rng(x) for x in seeds]
-    binned = Binned(X, sid, s, max_bins)
+    binned = Binned(X, sid, s)
     per_node = max(1, int(np.ceil(X.shape[1] / 3.0)))
     starts = np.searchsorted(sid, np.arange(s + 1), side="left")
     forests = []
@@ -320,7 +297,7 @@ def fit_random_forest(
             w[starts[k]:starts[k + 1]] = part
         forests.append(
             fit_trees(
-                X, y, sid, s, weight=w, max_depth=max_depth, max_bins=max_bins,
+                X, y, sid, s, weight=w, max_depth=max_depth,
                 features_per_node=per_node, rngs=rngs, binned=binned,
             )
         )

@@ -16,13 +16,10 @@ def test_two_stumps_golden():
     assert np.allclose(pred, [0.8, 1.066667, 10.066667, 10.066667], atol=1e-6)
 
 
-def test_thresholds_are_midpoints_or_quantiles():
-    assert np.allclose(trees.candidate_thresholds(np.array([1.0, 2.0, 4.0])), [1.5, 3.0])
-    assert len(trees.candidate_thresholds(np.array([5.0, 5.0]))) == 0
-    many = trees.candidate_thresholds(np.arange(100, dtype=float), 32)
-    assert len(many) <= 31 and np.all(np.diff(many) > 0)
-    few_rows = trees.candidate_thresholds(np.arange(12, dtype=float), 32)
-    assert len(few_rows) == 11
+def test_thresholds_are_all_midpoints():
+    assert candidate_thresholds(np.array([3.0, 1.0, 2.0, 2.0])).tolist() == [1.5, 2.5]
+    assert candidate_thresholds(np.array([7.0, 7.0])).tolist() == []
+    assert len(candidate_thresholds(np.arange(500.0))) == 499
 
 
 def test_tree_leaf_values_are_label_means():
@@ -61,7 +58,7 @@ def test_matches_mllib(spark, learner):
     X, y = _series(3)
     df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(X, y)], "month double, year double, label double")
     vec = VectorAssembler(inputCols=["month", "year"], outputCol="features").transform(df)
-    est = GBTRegressor(labelCol="label") if learner == "gbt" else DecisionTreeRegressor(labelCol="label")
+    est = GBTRegressor(labelCol="label", maxBins=400) if learner == "gbt" else DecisionTreeRegressor(labelCol="label", maxBins=400)
     mllib = np.array([r["prediction"] for r in est.fit(vec).transform(vec).select("prediction").collect()])
     ours = (trees.fit_gbt(X, y) if learner == "gbt" else trees.fit_decision_tree(X, y)).predict(X)
     assert np.allclose(ours, mllib, rtol=1e-6, atol=1e-6)
@@ -108,7 +105,7 @@ def test_forest_error_close_to_mllib(spark):
         rows = vec.collect()
         tr = spark.createDataFrame(rows[train], vec.schema)
         te = spark.createDataFrame(rows[test], vec.schema)
-        mllib = np.array([r["prediction"] for r in RandomForestRegressor(labelCol="label", seed=k).fit(tr)
+        mllib = np.array([r["prediction"] for r in RandomForestRegressor(labelCol="label", seed=k, maxBins=400).fit(tr)
                           .transform(te).select("prediction").collect()])
         ours = trees.fit_random_forest(X[train], y[train], seed=k).predict(X[test])
         ours_err.append(float(np.mean((ours - y[test]) ** 2)))
