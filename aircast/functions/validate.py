@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,8 +34,9 @@ def is_valid_date(c: str | Column) -> Column:
 
 
 def is_all_digits(c: str | Column) -> Column:
-    """True when the text is one or more ASCII digits (null text is false)."""
-    return F.coalesce(_col(c).rlike(DIGITS_PATTERN), F.lit(False))
+    """True when the text is one or more ASCII digits that fit an integer (null text is false)."""
+    c = _col(c)
+    return F.coalesce(c.rlike(DIGITS_PATTERN), F.lit(False)) & c.try_cast("int").isNotNull()
 
 
 def code_value(c: str | Column) -> Column:

@@ -121,12 +121,14 @@ def valid_reported_aqi(reported: DataFrame, keys: Sequence[str] = ("state_code",
 def reported_vs_computed(computed: DataFrame, reported: DataFrame) -> DataFrame:
     """Computed daily county index next to the agency's reported one.
 
-    ``reported`` is :func:`valid_reported_aqi` output.  Copies of a reported
-    county-day collapse to one row before the join.
+    ``reported`` is :func:`valid_reported_aqi` output.  Of several rows for a
+    reported county-day, the one with the highest index counts.
     """
     keys = ["state_code", "county_code", "date_local"]
-    rep = reported.groupBy(*keys).agg(
-        F.max("aqi").alias("reported_aqi"), F.max("defining_parameter").alias("reported_parameter")
+    rep = (
+        reported.groupBy(*keys)
+        .agg(F.max(F.struct("aqi", "defining_parameter")).alias("top"))
+        .select(*keys, F.col("top.aqi").alias("reported_aqi"), F.col("top.defining_parameter").alias("reported_parameter"))
     )
     name_matches = None
     for name, codes in DEFINING_PARAMETER_NAMES.items():

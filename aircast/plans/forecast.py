@@ -23,6 +23,7 @@ number of stages and batches, never on the number of regions.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -44,7 +45,6 @@ from aircast.plans.features import (
     series_from_monthly,
     weather_readings,
     weather_series,
-    write_feature_tables,
 )
 from aircast.sources import tables
 from aircast.sources.grids import clean_grid
@@ -135,7 +135,7 @@ def run_in_region_batches(
 
     def run(b: int) -> None:
         cond = _region_batch(keys, batches) == F.lit(b)
-        write_partitioned(compute(cond), f"{path}/batch={b}", [partition_by], rebalance=False)
+        write_partitioned(compute(cond), f"{path}/batch={b}", [partition_by], rebalance=False, replace_all=True)
 
     todo = [b for b in range(batches) if not is_committed(spark, f"{path}/batch={b}")]
     if todo:
@@ -145,6 +145,15 @@ def run_in_region_batches(
     return read_stored(spark, path, schemas.with_batch(schema)).drop("batch")
 
 
+def require_settings(spark: SparkSession, path: str, settings: dict[str, object]) -> None:
+    """Store a run's settings at ``path``, or fail if a run with others has begun there."""
+    text = json.dumps(settings, sort_keys=True)
+    if not is_committed(spark, path):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    elif (stored := spark.read.text(path).first()[0]) != text:
+        raise ValueError(f"the folder holds a run with other settings: {stored}, not {text}")
+
+
 def forecast_air_quality(
     spark: SparkSession,
     pollutant_raw: DataFrame,
@@ -162,10 +171,13 @@ def forecast_air_quality(
 
     Every stage's output lands under ``out_dir`` (see the module notes) and
     is read back from there, so each stage starts from stored rows rather
-    than a growing lineage.  ``stop_after`` ends the chain after the named
+    than a growing lineage.  The arguments are stored too, and a rerun with
+    others is an error.  ``stop_after`` ends the chain after the named
     stage.  Returns the stored tables of the stages that ran or were found.
     """
     keys = _level_keys(level)
+    settings = {"level": level, "years": list(years), "state": state, "learner": learner, "region_batches": region_batches}
+    require_settings(spark, f"{out_dir}/settings", settings)
     out: dict[str, DataFrame] = {}
     g = forecast_grid(grid, level, state)
 
@@ -190,13 +202,13 @@ def forecast_air_quality(
                 panel.weather_features_from_monthly(weather_monthly, keys),
                 keys,
             )
-            write_feature_tables(spark, rows, features_path, level)
+            write_partitioned(rows, features_path, ["parameter"], replace_all=True)
 
     def build_weather_forecast() -> None:
         if stop_after != "features" and not is_committed(spark, weather_path):
             series = series_from_monthly(weather_monthly, level)
             pred = weather_forecast(series, g, level, learner)
-            write_partitioned(pred, weather_path, ["variable"], rebalance=False)
+            write_partitioned(pred, weather_path, ["variable"], rebalance=False, replace_all=True)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         for done in [pool.submit(build_features), pool.submit(build_weather_forecast)]:

@@ -15,8 +15,8 @@ from aircast.operators.dedup import latest_revisions
 from aircast.plans import sqltext as q
 from aircast.sources import readings as rd
 from aircast.sources import tables
-from aircast.sources.sinks import upsert_by_key
-from aircast.sources.storage import new_folder
+from aircast.sources.sinks import matching, upsert_by_key
+from aircast.sources.storage import materialize, new_folder, read_if_exists
 
 NATURAL_KEY = (
     "state_code",
@@ -106,16 +106,12 @@ def merge_latest_readings(spark: SparkSession, path: str, updates: DataFrame) ->
     again changes nothing.  Only the (pollutant, year) partitions that
     receive rows are rewritten.
     """
-    from aircast.sources.storage import read_if_exists
-
-    batch = latest_revisions(updates, NATURAL_KEY)
+    batch = materialize(latest_revisions(updates, NATURAL_KEY))
     current = read_if_exists(spark, path, POLLUTANT_TYPED_SCHEMA)
     if current is not None:
-        touched = batch.select("parameter", "year").distinct()
-        old = current.join(touched, ["parameter", "year"], "left_semi")
-        key_in_batch = batch.select(*NATURAL_KEY).distinct()
-        old_for_keys = old.join(key_in_batch, list(NATURAL_KEY), "left_semi")
-        batch = latest_revisions(batch.unionByName(old_for_keys.select(*batch.columns)), NATURAL_KEY)
+        old = matching(current, batch, ["parameter", "year"], "left_semi")
+        old_for_keys = matching(old, batch, list(NATURAL_KEY), "left_semi")
+        batch = materialize(latest_revisions(batch.unionByName(old_for_keys.select(*batch.columns)), NATURAL_KEY))
     upsert_by_key(spark, path, batch.select(*POLLUTANT_TYPED_SCHEMA.fieldNames()), NATURAL_KEY, ["parameter", "year"])
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,12 @@ from aircast.sources.tables import MissingColumnsError
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], replace_partitions: bool = True, rebalance: bool = True
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    replace_partitions: bool = True,
+    rebalance: bool = True,
+    replace_all: bool = False,
 ) -> None:
     """Write ``df`` partitioned by ``by``.
 
@@ -23,6 +30,9 @@ def write_partitioned(
     write to a path is a plain write, whose commit leaves the ``_SUCCESS``
     marker that :func:`aircast.sources.storage.is_committed` looks for.
 
+    With ``replace_all`` the write takes the place of everything at the path,
+    such as what a stopped run left there, and leaves the marker too.
+
     With ``rebalance`` rows are rebalanced by the partition columns first, so
     each folder gets a few files sized by adaptive execution instead of one
     file per task; the rebalance splits a partition value that holds a large
@@ -30,7 +40,9 @@ def write_partitioned(
     forecasts with a few rows per region, skip that extra shuffle.
     """
     writer = (df.hint("rebalance", *by) if rebalance else df).write.partitionBy(*by)
-    if not replace_partitions:
+    if replace_all:
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    elif not replace_partitions:
         writer.mode("errorifexists").parquet(path)
     elif path_exists(df.sparkSession, path):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
@@ -38,6 +50,13 @@ def write_partitioned(
         writer.mode("overwrite").parquet(path)
 
 
+def matching(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` are (``left_semi``) or aren't (``left_anti``) in ``keys``; null equals null."""
+    wanted = keys.select(*[F.col(c).alias(f"_key_{c}") for c in columns]).distinct()
+    same = [df[c].eqNullSafe(wanted[f"_key_{c}"]) for c in columns]
+    return df.join(wanted, reduce(and_, same), how)
+
+
 def upsert_by_key(
     spark: SparkSession,
     path: str,
@@ -48,6 +67,9 @@ def upsert_by_key(
 ) -> None:
     """Merge ``updates`` into the table at ``path``: rows of equal key are replaced.
 
+    Null key parts equal each other.  ``updates`` is read several times, so
+    callers store it first when it is costly.
+
     Only partitions that receive updates (or deletions) are rewritten.  The
     merged rows of those partitions are checkpointed to the shared
     checkpoint folder first, which cuts their lineage from the files about
@@ -65,8 +87,7 @@ def upsert_by_key(
     if delete_keys is not None:
         touched = touched.unionByName(delete_keys.select(*partition_by))
         drop = drop.unionByName(delete_keys.select(*key))
-    touched = touched.distinct()
-    kept = current.join(touched, partition_by, "left_semi").join(drop.distinct(), key, "left_anti")
+    kept = matching(matching(current, touched, partition_by, "left_semi"), drop, key, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
     write_partitioned(merged, path, partition_by)
 

@@ -27,7 +27,7 @@ from aircast.plans.ingest import POLLUTANT_TYPED_SCHEMA, merge_latest_readings
 from aircast.schemas import feature_schema
 from aircast.sources import readings as rd
 from aircast.sources.sinks import upsert_by_key
-from aircast.sources.storage import new_folder, read_if_exists, read_stored
+from aircast.sources.storage import is_folder, new_folder, read_if_exists, read_stored
 
 
 def reading_stream(spark: SparkSession, folder: str, schema: T.StructType, name_glob: str | None = None,
@@ -177,7 +177,11 @@ def _raw_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return reading_stream(spark, data_dir, _raw_schema(spark, data_dir, name), f"{name}.parquet")
+    """A table as a stream: its folder of part files, or its single file among others."""
+    schema, path = _raw_schema(spark, data_dir, name), f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return reading_stream(spark, path, schema)
+    return reading_stream(spark, data_dir, schema, f"{name}.parquet")
 
 
 _STATS_SCHEMA = T.StructType(
