@@ -17,9 +17,9 @@ def test_two_stumps_golden():
 
 
 def test_thresholds_are_all_midpoints():
-    assert candidate_thresholds(np.array([3.0, 1.0, 2.0, 2.0])).tolist() == [1.5, 2.5]
-    assert candidate_thresholds(np.array([7.0, 7.0])).tolist() == []
-    assert len(candidate_thresholds(np.arange(500.0))) == 499
+    assert trees.candidate_thresholds(np.array([3.0, 1.0, 2.0, 2.0])).tolist() == [1.5, 2.5]
+    assert trees.candidate_thresholds(np.array([7.0, 7.0])).tolist() == []
+    assert len(trees.candidate_thresholds(np.arange(500.0))) == 499
 
 
 def test_tree_leaf_values_are_label_means():
