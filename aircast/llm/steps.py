@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to the cluster's shared folder and read them from there.
 
     Later steps no longer depend on the executors that made the rows.  The
-    collection call lets Spark delete the shuffle files of finished steps now
+    collection calls let Spark delete the shuffle files of finished steps now
     rather than at its next periodic clean-up.
     """
     spark = df.sparkSession
@@ -37,6 +38,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(path)
     del df
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(schema).parquet(path)
 
