@@ -6,7 +6,7 @@ import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircast.llm.wordscan import slices
@@ -26,20 +26,26 @@ def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema
     return df.mapInArrow(run, schema)
 
 
+def free_finished_steps(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables no longer in use now, not at its next periodic clean-up."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to the cluster's shared folder and read them from there.
 
-    Later steps no longer depend on the executors that made the rows.  The
-    collection calls let Spark delete the shuffle files of finished steps now
-    rather than at its next periodic clean-up.
+    Later steps no longer depend on the executors that made the rows.  Shuffle
+    files of the steps before are freed first, so that those of two steps
+    don't take up disk together.
     """
     spark = df.sparkSession
+    free_finished_steps(spark)
     path = new_folder(spark, name)
     schema = df.schema
     df.write.parquet(path)
     del df
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    free_finished_steps(spark)
     return spark.read.schema(schema).parquet(path)
 
 
