@@ -64,8 +64,20 @@ def _segments(length: np.ndarray, parts: int) -> list[tuple[np.ndarray, np.ndarr
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
+def letter_parities(lines: Lines) -> np.ndarray:
+    """For each line, 64 bits: whether it has an odd number of the characters that fall to each bit.
+
+    A replaced character changes two bits at most, an inserted or deleted one changes one.
+    """
+    bits = np.uint64(1) << (mix(lines.points.astype(np.uint64) + np.uint64(1)) >> np.uint64(58))
+    until = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
+    return until[lines.end] ^ until[lines.start]
+
+
 def line_keys(lines: Lines, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys under which lines within ``most`` edits meet: key, line and whether it is one to be found by.
+    """Keys under which lines within ``most`` edits meet: key, line and how many characters shorter the line sought is.
+
+    Keys by which a line itself is found have -1 in place of that number.
 
     Of a line cut into one segment more than there may be edits, one segment
     stays whole.  Each line is stored under its segments, and looks for lines
@@ -82,7 +94,7 @@ def line_keys(lines: Lines, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
                 fits = (begin + move >= 0) & (begin + move + size <= length)
                 tag = (other * (most + 1) + part).astype(np.uint64)
                 key = join_hashes(lines.hash(np.where(fits, at, 0), np.where(fits, at + size, 0)), tag)
-                out.append((key[fits], np.flatnonzero(fits), np.full(fits.sum(), shorter == 0 and move == 0)))
+                out.append((key[fits], np.flatnonzero(fits), np.full(fits.sum(), shorter if shorter or move else -1, np.int8)))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -101,17 +113,20 @@ def _near_lines(docs: DataFrame, kinds: DataFrame, most: int, least: int) -> Dat
 
     def keys(batch: pa.RecordBatch) -> dict:
         lines, ids = chosen(batch)
-        key, line, stored = line_keys(lines, most)
-        return {"key": key.view(np.int64), "id": ids[line], "stored": stored}
+        key, line, shorter = line_keys(lines, most)
+        return {"key": key.view(np.int64), "id": ids[line], "odd": letter_parities(lines).view(np.int64)[line], "shorter": shorter}
 
     def spelled(batch: pa.RecordBatch) -> dict:
         lines, ids = chosen(batch)
         spans = zip(lines.start.tolist(), lines.end.tolist())
         return {"id": ids, "line": pa.array([lines.points[a:b].tobytes() for a, b in spans], pa.binary())}
 
-    found = store(map_slices(docs.join(places, "doc_id"), keys, "key long, id long, stored boolean"), "line-keys")
-    stored, probing = found.where("stored").select("key", F.col("id").alias("a")), found.select("key", F.col("id").alias("b"))
-    pairs = store(stored.join(probing, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    found = store(map_slices(docs.join(places, "doc_id"), keys, "key long, id long, odd long, shorter tinyint"), "line-keys")
+    stored, probing = found.where("shorter < 0").select("key", F.col("id").alias("a"), F.col("odd").alias("odd_a")), found.select("key", F.col("id").alias("b"), F.col("odd").alias("odd_b"), "shorter")
+    # Lines that share a segment but differ in many letters are told apart here, before any pair is listed.
+    alike = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * most
+    # Two lines of one length would find each other, so only one of them looks for the other.
+    pairs = store(stored.join(probing, "key").where(((F.col("shorter") > 0) | (F.col("a") < F.col("b"))) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
 
     met = kinds.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
     places = met.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.line").alias("wanted"))

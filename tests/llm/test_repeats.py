@@ -58,9 +58,13 @@ def test_every_pair_of_close_lines_shares_a_key():
             p = rng.randrange(len(b))
             b[p : p + rng.randrange(2)] = rng.choice(["", "x"])
         both = lines.scan_lines(pa.array([a, "".join(b)]), 1)
-        key, line, stored = lines.line_keys(both, 2)
-        stored_by = lambda k: set(key[(line == k) & stored].tolist())
-        assert stored_by(0) & set(key[line == 1].tolist()) or stored_by(1) & set(key[line == 0].tolist())
+        key, line, shorter = lines.line_keys(both, 2)
+        short, long_ = sorted((0, 1), key=lambda k: both.end[k] - both.start[k])
+        apart = (both.end - both.start)[long_] - (both.end - both.start)[short]
+        sought = (line == long_) & ((shorter == apart) | (shorter == -1))
+        assert set(key[(line == short) & (shorter == -1)].tolist()) & set(key[sought].tolist())
+        first, second = lines.letter_parities(both)
+        assert int(first ^ second).bit_count() <= 4
 
 
 def test_repeated_lines_equal_brute_force(spark):
