@@ -69,7 +69,8 @@ def letter_parities(lines: Lines) -> np.ndarray:
 
     A replaced character changes two bits at most, an inserted or deleted one changes one.
     """
-    bits = np.uint64(1) << (mix(lines.points.astype(np.uint64) + np.uint64(1)) >> np.uint64(58))
+    # The remainder by 61 gives each Latin letter a bit that no other letter has.
+    bits = np.uint64(1) << (lines.points.astype(np.uint64) % np.uint64(61))
     until = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
     return until[lines.end] ^ until[lines.start]
 
@@ -128,7 +129,7 @@ def _near_lines(docs: DataFrame, kinds: DataFrame, most: int, least: int) -> Dat
     # Two lines of one length would find each other, so only one of them looks for the other.
     pairs = store(stored.join(probing, "key").where(((F.col("shorter") > 0) | (F.col("a") < F.col("b"))) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
 
-    met = kinds.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    met = store(kinds.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "lines-met")
     places = met.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.line").alias("wanted"))
     texts = store(map_slices(docs.join(places, "doc_id"), spelled, "id long, line binary"), "line-texts").dropDuplicates(["id"]).join(met.select("id", "first"), "id")
 
