@@ -9,31 +9,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.llm.steps import map_slices, store
-from aircast.llm.wordscan import scan_words
+from aircast.llm.steps import store
+from aircast.llm.wordscan import SLICE_BYTES, join_hashes, scan_words
+from aircast.session import ship_package
 
 #: Factor for falling back from pairs to single words, and occurrences from which a pair is in the model.
 BACKOFF, LEAST_COUNT = 0.4, 2
+#: The count table has one share, a range of hashes that one task counts, for so many bytes of text.
+SHARE_BYTES = 16 << 20
 
 
-def _per_document(docs: DataFrame, pairs: bool) -> DataFrame:
-    """Distinct words, or word pairs, of each document with their number: (before, word, doc_id, n)."""
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second ones: so equal high bytes compress."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def count(batch: pa.RecordBatch) -> dict:
-        words = scan_words(batch["text"])
-        text, word = words.text, words.hash
-        before = np.zeros(len(word), np.uint64)
-        if pairs:
-            follows = np.flatnonzero(text[1:] == text[:-1]) + 1
-            before, word, text = word[follows - 1], word[follows], text[follows]
-        order = np.lexsort((before, word, text))
-        before, word, text = before[order], word[order], text[order]
-        same = (before[1:] == before[:-1]) & (word[1:] == word[:-1]) & (text[1:] == text[:-1])
-        new = np.flatnonzero(np.concatenate([[True], ~same])) if len(word) else order
-        out = {"word": word[new].view(np.int64), "doc_id": batch["doc_id"].take(pa.array(text[new])), "n": np.diff(np.append(new, len(word))).astype(np.int32)}
-        return {"before": before[new].view(np.int64)} | out if pairs else out
 
-    return map_slices(docs, count, ("before long, " if pairs else "") + "word long, doc_id long, n int")
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in packed]
+    return np.concatenate([np.empty(0, np.uint64), *parts])
+
+
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words and word pairs of some texts by hash, their numbers, and where each word stands.
+
+    The last three give each word's text, each word's place among the
+    distinct n-grams, and that of its pair with the word before (-1 for a
+    text's first word).
+    """
+    words = scan_words(texts.combine_chunks())
+    text = words.text
+    follows = np.flatnonzero(text[1:] == text[:-1]) + 1
+    pairs = join_hashes(words.hash[follows - 1], words.hash[follows])
+    ngrams, place, times = np.unique(np.concatenate([words.hash, pairs]), return_inverse=True, return_counts=True)
+    pair = np.full(len(text), -1)
+    pair[follows] = place[len(text) :]
+    return ngrams, times, text, place[: len(text)], pair
 
 
 def score_language(docs: DataFrame, backoff: float = BACKOFF, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -43,32 +53,55 @@ def score_language(docs: DataFrame, backoff: float = BACKOFF, least_count: int =
     occurs ``least_count`` times or more, and otherwise ``backoff`` times the
     word's share of all words, as does a text's first word without the factor.
 
-    So a document's score is the sum over its words as if all fell back, plus
-    a gain for each pair in the model.  Both are joins of the documents'
-    n-grams with a count table, summed per document.
+    Texts are dealt into slices of a few MB.  Each slice lists its distinct
+    n-grams once, however many of its texts have them, and sends them to the
+    shares of a count table partitioned by hash.  Joined there with the counts
+    of the whole corpus, they return to their slice, which sums up its
+    documents.  An n-gram in every text thus makes one entry per slice.
 
     Null and blank texts have no words, a log_score of 0 and no mean.  Rows
     with the same doc_id are scored together, as one document; so are those without doc_id.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(None)).alias("doc_id"), F.col("text").cast("string"))
-    words, pairs = _per_document(docs, False), _per_document(docs, True)
-    counts = store(words.groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    share = F.log(F.col("count") / total)
-    single = store(words.join(counts, "word").groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * share).alias("alone")), "word-scores")
-
-    often = store(pairs.groupBy("before", "word").agg(F.sum("n").alias("both")).where(F.col("both") >= least_count), "pair-counts")
-    gain = F.log("both") - F.log("first") - math.log(backoff) - share
-    model = often.join(counts.toDF("before", "first"), "before").join(counts, "word").select("before", "word", gain.alias("gain"))
-    model = store(model, "pair-gains")
-    gains = store(pairs.join(model, ["before", "word"]).groupBy("doc_id").agg(F.sum(F.col("n") * F.col("gain")).alias("gain")), "pair-scores")
-
-    rows = docs.groupBy("doc_id").agg(F.count(F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), 1)).alias("texts"))
-    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"])
-    scored = rows.join(single, same(rows, single), "left").join(gains, same(rows, gains), "left")
-    words_, score = F.coalesce("n_words", F.lit(0)), F.coalesce("alone", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))
-    score = score + (words_ - F.col("texts")) * math.log(backoff)
-    return scored.select(rows["doc_id"], words_.alias("n_words"), score.alias("log_score"), F.when(words_ > 0, score / words_).alias("mean_log_score"))
+    spark = docs.sparkSession
+    ship_package(spark)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_slices, n_shares = size // SLICE_BYTES + 1, size // SHARE_BYTES + 1
+
+    def list_ngrams(part: pa.Table) -> pa.Table:
+        ngrams, times, *_ = _ngrams(part["text"])
+        share = (ngrams >> np.uint64(32)) * np.uint64(n_shares) >> np.uint64(32)
+        shares, first = np.unique(share, return_index=True)
+        spans = list(zip(first, [*first[1:], len(ngrams)]))
+        columns = {"share": shares.astype(np.int64), "slice": pa.repeat(part["slice"][0], len(shares))}
+        return pa.table(columns | {k: pa.array([_pack(v[a:b]) for a, b in spans], pa.binary()) for k, v in (("ngrams", ngrams), ("times", times))})
+
+    def count(part: pa.Table) -> pa.Table:
+        ngrams, times = _unpack(part["ngrams"]), _unpack(part["times"])
+        _, place = np.unique(ngrams, return_inverse=True)
+        counts = np.bincount(place, times)[place]
+        ends = np.cumsum([len(x.as_buffer()) // 8 for x in part["ngrams"]])
+        return pa.table({"slice": part["slice"], "share": part["share"], "counts": pa.array([_pack(x) for x in np.split(counts, ends[:-1])], pa.binary())})
+
+    def score(part: pa.Table, counted: pa.Table) -> pa.Table:
+        _, _, text, word, pair = _ngrams(part["text"])
+        counts = _unpack(counted.sort_by("share")["counts"]).astype(float)
+        before = np.roll(word, 1)
+        known = (pair >= 0) & (counts[pair] >= least_count)
+        gain = np.where(known, np.log(counts[pair] / counts[before]), np.log(counts[word]) + np.where(pair >= 0, math.log(backoff), 0.0))
+        total = lambda weights=None: np.bincount(text, weights, part.num_rows)
+        return pa.table({"doc_id": part["doc_id"], "n_words": total(), "n_alone": total(~known).astype(np.int64), "gain": total(gain)})
+
+    filled = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_slices)))
+    listed = filled.groupBy("slice").applyInArrow(list_ngrams, "share long, slice long, ngrams binary, times binary")
+    counted = listed.groupBy("share").applyInArrow(count, "slice long, share long, counts binary")
+    scored = filled.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(score, "doc_id long, n_words long, n_alone long, gain double")
+    blank = docs.select("doc_id", *[F.lit(0).cast(t).alias(c) for c, t in (("n_words", "long"), ("n_alone", "long"), ("gain", "double"))])
+    sums = store(scored.union(blank).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_words", "n_alone", "gain")]), "word-scores")
+
+    total = sums.agg(F.sum("n_words")).first()[0] or 1
+    log_score = F.col("gain") - F.col("n_alone") * math.log(total)
+    return sums.select("doc_id", "n_words", log_score.alias("log_score"), F.when(F.col("n_words") > 0, log_score / F.col("n_words")).alias("mean_log_score"))
 
 
 def document_language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
