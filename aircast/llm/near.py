@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircast.llm.components import components
-from aircast.llm.steps import map_slices, store
+from aircast.llm.steps import let, map_slices, store
 from aircast.llm.wordscan import join_hashes, mix, scan_words, sequence_hashes, sequence_starts
 
 SHINGLE_WORDS = 5
@@ -100,9 +100,8 @@ def _equal_share(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts' shingles have at least this Jaccard similarity."""
-    pairs = store(pairs, "pairs")
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """id and shingles of the documents in ``ids``, stored."""
 
     def sets(batch: pa.RecordBatch) -> dict:
         element, text, _ = shingles(batch["text"])
@@ -110,12 +109,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
         return {"id": batch["doc_id"], "shingles": pa.ListArray.from_arrays(at, pa.array(element.view(np.int64)))}
 
     # The list grows with the corpus, so it is merged with the texts at every size rather than sent to all tasks while small.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
-    found = store(map_slices(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(needed, "doc_id", "left_semi"), sets, "id long, shingles array<long>"), "shingles")
-    found = found.dropDuplicates(["id"])
+    needed = ids.distinct().toDF("doc_id").hint("merge")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(needed, "doc_id", "left_semi")
+    return store(map_slices(texts, sets, "id long, shingles array<long>"), "shingles").dropDuplicates(["id"])
+
+
+def _similar(a: Column, b: Column, similarity: float) -> Column:
+    """Whether two sets of shingles have at least this Jaccard similarity; sets of very unlike sizes aren't compared."""
+    common = F.size(F.array_intersect(a, b))
+    close = F.least(F.size(a), F.size(b)) >= similarity * F.greatest(F.size(a), F.size(b))
+    return close & let(common, lambda n: n >= similarity * (F.size(a) + F.size(b) - n))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose texts' shingles have at least this Jaccard similarity."""
+    pairs = store(pairs, "pairs")
+    found = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b"))))
     both = pairs.join(found.toDF("a", "of_a"), "a").join(found.toDF("b", "of_b"), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return both.where(_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
@@ -152,14 +163,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: b
     placed = members.join(grouped, "id", "left").select("band", "id", group.alias("group"))
     counts = placed.groupBy("band", "group").agg(F.count("*").alias("n"))
     main = counts.groupBy("band").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    open_ = store(placed.join(main.select("band", "main"), "band").join(unique, "id").select("band", "id", "group", "main", "bands", "sketch"), "open")
+    open_ = store(placed.join(main.select("band", "main"), "band"), "open")
+    open_ = open_.join(unique, "id").join(_shingle_sets(docs, open_.select("id")), "id")
     a, b = open_.where("group <> main").alias("a"), open_.alias("b")
     earlier = F.get(F.filter(F.arrays_zip(F.col("a.bands").alias("x"), F.col("b.bands").alias("y")), lambda p: p["x"] == p["y"]), 0)["x"]
     once = (F.col("b.group") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group")) & once
-    rest = a.join(b, apart & (_equal_share(F.col("a.sketch"), F.col("b.sketch")) >= LEAST_EQUAL) & (earlier == F.col("a.band")))
-    more = _verified(rest.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct(), docs, similarity)
-    final = store(components(links.union(more)), "components")
+    likely = (_equal_share(F.col("a.sketch"), F.col("b.sketch")) >= LEAST_EQUAL) & (earlier == F.col("a.band"))
+    # Verified inside the join: a large family of texts just below the threshold has many such pairs and few links.
+    more = a.join(b, apart & likely & _similar(F.col("a.shingles"), F.col("b.shingles"), similarity))
+    final = store(components(links.union(more.select("a.id", "b.id"))), "components")
 
     of_text = texts.join(final, "id", "left").select("copy", F.coalesce("component", "id").alias("group"))
     of_document = signed.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "group").distinct()
