@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,12 @@ from aircast.llm.edits import within_edits
 from aircast.llm.steps import map_slices, store
 from aircast.llm.wordscan import join_hashes, mix, text_buffers
 
-#: Edits up to which two lines count as the same, and the length from which lines are compared.
+#: Edits up to which two lines count as the same, and the length from which edits are allowed for.
 MOST_EDITS, LEAST_CHARS = 2, 20
 
 _BASES = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+#: Whether each code point is white space; the last entry stands for all beyond.
+_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
 @dataclass
@@ -34,6 +36,14 @@ class Lines:
         sums, inverse = self.sums[base]
         return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
+    def only(self, mine: np.ndarray) -> Lines:
+        return replace(self, start=self.start[mine], end=self.end[mine], text=self.text[mine], number=self.number[mine])
+
+    def blank(self) -> np.ndarray:
+        """Whether each line is empty or white space."""
+        inked = np.concatenate([[0], np.cumsum(~_SPACE[np.minimum(self.points, len(_SPACE) - 1)])])
+        return inked[self.end] == inked[self.start]
+
 
 def _prefix_sums(points: np.ndarray, base: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     n = len(points) + 1
@@ -108,8 +118,7 @@ def _near_lines(docs: DataFrame, kinds: DataFrame, most: int, least: int) -> Dat
         wanted = batch["wanted"]
         row = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy())
         mine = np.isin(lines.text * (1 << 32) + lines.number, row * (1 << 32) + wanted.flatten().to_numpy())
-        for name in ("start", "end", "text", "number"):
-            setattr(lines, name, getattr(lines, name)[mine])
+        lines = lines.only(mine)
         return lines, join_hashes(lines.hash(lines.start, lines.end), lines.hash(lines.start, lines.end, 1)).view(np.int64)
 
     def keys(batch: pa.RecordBatch) -> dict:
@@ -149,8 +158,10 @@ def remove_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_c
 
     A line goes if one at an earlier place (doc_id, then line) is the same but
     for ``most_edits`` inserted, deleted or replaced characters.  Lines under
-    ``least_chars`` characters stay and aren't compared.  Each different line
-    is compared once, however often it occurs.
+    ``least_chars`` characters go only if an earlier one is exactly the same,
+    as few edits turn them into other words; blank ones among them set
+    paragraphs apart and stay.  Each different line is compared once, however
+    often it occurs.
 
     A null or empty text has one empty line and stays as it is.  Documents
     without doc_id stay whole; rows that repeat a doc_id and a text lose the same lines.
@@ -158,7 +169,8 @@ def remove_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_c
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def lines(batch: pa.RecordBatch) -> dict:
-        found = scan_lines(batch["text"], least_chars, 2)
+        found = scan_lines(batch["text"], min(least_chars, 1), 2)
+        found = found.only((found.end - found.start >= least_chars) | ~found.blank())
         both = [found.hash(found.start, found.end, k) for k in (0, 1)]
         return {"doc_id": batch["doc_id"].take(pa.array(found.text)), "line": found.number.astype(np.int32), "id": join_hashes(*both).view(np.int64)}
 

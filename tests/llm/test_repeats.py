@@ -71,17 +71,21 @@ def test_repeated_lines_equal_brute_force(spark):
     base = [text(5, i) + " é" for i in range(30)]
     rng = random.Random(2)
     changed = lambda s: s[: (p := rng.randrange(len(s)))] + rng.choice(["", "x", "😀"]) + s[p + rng.randrange(3) :]
-    texts = [*ODD, *["\n".join(rng.choice([x, changed(x), changed(x)]) for x in rng.sample(base, 6)) for _ in range(25)], "short\nshort", base[0] + "\n", "\n" + base[0]]
+    texts = [*ODD, *["\n".join(rng.choice([x, changed(x), changed(x)]) for x in rng.sample(base, 6)) for _ in range(25)], "short\nshort", base[0] + "\n", "\n" + base[0], "short\n\n \u3000\nshorn\n\n \u3000", "😀\n}", "}\n😀\nlast"]
     got = {r.doc_id: r for r in lines.remove_repeated_lines(documents(spark, texts, gone="int")).collect()}
     seen: list[str] = []
     for i, t in enumerate(texts):
         kept = []
         for line in (t or "").split("\n"):
             if len(line) >= 20:
-                again = line in seen or any(abs(len(o) - len(line)) < 3 and len(line) < 1000 and edits(o, line) <= 2 for o in seen)
+                again = line in seen or any(len(o) >= 20 and abs(len(o) - len(line)) < 3 and len(line) < 1000 and edits(o, line) <= 2 for o in seen)
                 seen.append(line)
                 if again:
                     continue
+            elif line.strip():
+                seen.append(line)
+                if line in seen[:-1]:
+                    continue
             kept.append(line)
         assert (got[i].kept or "") == "\n".join(kept), i
 
