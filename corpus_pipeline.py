@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from aircast.llm import leaks, lines, mixing, near, quality
 from aircast.llm.steps import store
 
-#: Words that a document must have left after losing repeated lines.
-LEAST_WORDS = 10
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -24,12 +21,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without lines that an earlier document has; documents of which next to nothing is left go."""
+    """Texts without lines that an earlier document has; documents of which no word is left go."""
     kept = lines.remove_repeated_lines(docs).where("n_removed > 0").dropDuplicates(["doc_id"]).select("doc_id", "kept")
     cut = docs.join(kept, "doc_id", "left")
-    enough = F.size(F.split(F.trim("kept"), r"[ \t-\r]+")) >= LEAST_WORDS
+    some = F.col("kept").rlike(r"(?U)\S")
     text = F.coalesce("kept", "text").alias("text")
-    return cut.where(F.col("kept").isNull() | enough).select(*[text if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
+    return cut.where(F.col("kept").isNull() | some).select(*[text if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
