@@ -4,56 +4,62 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Slots after which the schedule repeats; also the finest weight, one slot in so many.
-CYCLE = 1000
-#: Sources scheduled by themselves; smaller ones beyond these share one entry.
-MOST_SOURCES = 500
+from aircast.session import ship_package
+
+#: Part of the slots that sources without a weight share, if others have one.
+UNWEIGHTED = Fraction(1, 1000)
 #: Characters of text in a block, the unit that is scheduled.
 BLOCK_CHARS = 1 << 20
 #: Blocks numbered in one task, so that a large source is spread over many.
 PART_BLOCKS = 64
-REST = "(all other sources)"
-
-
-def slot_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole slots per cycle for each source, at least one, adding up to the cycle."""
-    if not 0 < len(weights) <= cycle:
-        raise ValueError(f"between 1 and {cycle} sources can be scheduled")
-    total = sum(weights.values())
-    wanted = {s: (w / total if total > 0 else 1 / len(weights)) * cycle for s, w in weights.items()}
-    shares = {s: max(1, math.floor(x)) for s, x in wanted.items()}
-    while (rest := cycle - sum(shares.values())) != 0:
-        step = 1 if rest > 0 else -1
-        movable = [s for s in shares if shares[s] + step >= 1]
-        shares[max(movable, key=lambda s: (step * (wanted[s] - shares[s]), s))] += step
-    return shares
-
-
-def schedule(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of one cycle that each source's blocks take, earliest deadline first.
-
-    With a share of w slots in a cycle of n, block i may run from slot
-    floor(i * n / w) on and must have run before slot ceil((i + 1) * n / w).
-    Always running the released block with the nearest deadline meets every
-    deadline, so at any slot each source has had less than one block more or
-    less than its share.
+
+
+def exact_weights(weights: dict[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the proportions of the weights; sources without one get equal parts of ``UNWEIGHTED``."""
+    exact = {s: Fraction(w) for s, w in weights.items() if w > 0}
+    if without := [s for s in weights if s not in exact]:
+        rest = sum(exact.values()) * UNWEIGHTED / (1 - UNWEIGHTED) or Fraction(1)
+        exact |= dict.fromkeys(without, rest / len(without))
+    unit = math.lcm(*{w.denominator for w in exact.values()})
+    return {s: int(w * unit) for s, w in exact.items()}
+
+
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> Iterator[tuple[str, int, int]]:
+    """Source, number and slot of every block, by slot; earliest deadline first.
+
+    With a part p of all slots, block i of a source may run from slot
+    floor(i / p) on and must have run before slot ceil((i + 1) / p).  Always
+    running the released block with the nearest deadline meets every deadline,
+    so at any slot each source that lasts has had less than one block more or
+    less than its part.  Slots of sources that have ended can stay empty.
+
+    Takes a few microseconds a block, and memory only for one block a source.
     """
-    cycle = sum(shares.values())
-    slots: dict[str, list[int]] = {source: [] for source in shares}
-    released: list[tuple[int, str]] = []
-    starts: dict[int, list[str]] = {0: sorted(shares)}
-    for slot in range(cycle):
-        for source in starts.pop(slot, ()):
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * cycle // shares[source]), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        if (done := len(slots[source])) < shares[source]:
-            starts.setdefault(max(slot + 1, done * cycle // shares[source]), []).append(source)
-    return slots
+    # Whole numbers keep releases and deadlines exact however many slots there are.
+    part = exact_weights(weights)
+    total = sum(part.values())
+    waiting = [(0, source, 0) for source in sorted(part) if blocks[source] > 0]
+    released: list[tuple[int, str, int]] = []
+    slot = 0
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(block + 1) * total // part[source]), source, block))
+        _, source, block = heapq.heappop(released)
+        yield source, block, slot
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) * total // part[source], source, block + 1))
+        slot += 1
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -65,48 +71,45 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     within a block for as long as every source lasts; afterwards the others
     go on in their proportions, and no row is left out or repeated.
 
-    ``weights`` maps sources to shares of the text; sources it lacks get one
-    slot per cycle.  Without it, a source counts by its size to the power of
+    ``weights`` maps sources to shares of the text; sources it lacks share one
+    slot in a thousand.  Without it, a source counts by its size to the power of
     ``temperature``.  Documents without a source form one of their own; null
     texts count as empty.  Input columns called slot, block or place are replaced.
     """
-    spark = docs.sparkSession
-    docs = docs.drop("slot", "block", "place", "_name", "_size")
+    ship_package(docs.sparkSession)
+    docs = docs.drop("slot", "block", "place", "_name", "_size", "_part", "_parts")
     name = F.coalesce(F.col("source").cast("string"), F.lit("(none)"))
     sized = docs.withColumn("_name", name).withColumn("_size", F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)) + 1)
-    sizes = sized.groupBy("_name").agg(F.sum("_size").alias("size"))
-    largest = {r["_name"]: r["size"] for r in sizes.orderBy(F.desc("size"), "_name").limit(MOST_SOURCES).collect()}
-    rest = sizes.where(~F.col("_name").isin(list(largest))).agg(F.sum("size")).first()[0] if len(largest) == MOST_SOURCES else None
-    if rest:
-        largest[REST] = rest
-    if not largest:
-        return docs.select("*", *[F.lit(0).cast("long").alias(c) for c in ("slot", "block", "place")])
-    wanted = {s: weights.get(s, 0.0) if weights else size**temperature for s, size in largest.items()}
-    shares = slot_shares(wanted)
-    parts = {s: math.ceil(size / (block_chars * PART_BLOCKS)) for s, size in largest.items()}
-    plan = spark.createDataFrame([(s, parts[s], slots) for s, slots in schedule(shares).items()], "_source string, _parts long, _slots array<int>")
-
-    # The plan has at most CYCLE slots in all, whatever the size of the input.
-    listed = F.col("_name").isin(list(largest)) if rest else F.lit(True)
-    known = sized.withColumn("_source", F.when(listed, F.col("_name")).otherwise(REST)).join(F.broadcast(plan), "_source")
-    dealt = known.withColumn("_order", F.xxhash64("doc_id")).withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("_parts")))
-    within = Window.partitionBy("_source", "_part").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dealt = dealt.withColumn("_before", F.sum("_size").over(within) - F.col("_size")).withColumn("_block", F.floor(F.col("_before") / block_chars))
+    # Only sources of more than one part are listed, at most one for each PART_BLOCKS blocks of the input.
+    parts = sized.groupBy("_name").agg(F.ceil(F.sum("_size") / (block_chars * PART_BLOCKS)).alias("_parts")).where("_parts > 1")
+    known = sized.join(F.broadcast(parts), "_name", "left").withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.coalesce("_parts", F.lit(1))))
+    within = Window.partitionBy("_name", "_part").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dealt = known.withColumn("_order", F.xxhash64("doc_id")).withColumn("_before", F.sum("_size").over(within) - F.col("_size")).withColumn("_block", F.floor(F.col("_before") / block_chars))
 
     # Number the blocks of a source through its parts.  A part's blocks follow from its size, so only one row a part is sorted.
-    counts = (
-        known.withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("_parts")))
-        .groupBy("_source", "_part")
-        .agg(F.ceil(F.sum("_size") / block_chars).alias("_blocks"))
-    )
-    earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_source", "_part", F.coalesce(F.sum("_blocks").over(earlier), F.lit(0)).alias("_offset"))
-    share = F.size("_slots")
-    block = F.col("_offset") + F.col("_block")
-    return dealt.join(offsets, ["_source", "_part"]).select(
+    counts = known.groupBy("_name", "_part").agg(F.sum("_size").alias("_chars"), F.ceil(F.sum("_size") / block_chars).alias("_blocks"))
+    earlier = Window.partitionBy("_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_blocks").over(earlier), F.lit(0)))
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, blocks = {}, {}
+        for batch in batches:
+            for source, chars, n in zip(*(c.to_pylist() for c in batch.columns)):
+                size[source], blocks[source] = chars, n
+        wanted = {s: weights.get(s, 0.0) if weights else n**temperature for s, n in size.items()}
+        planned = schedule(wanted, blocks)
+        while some := list(islice(planned, 50_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], ["_name", "_number", "_slot"])
+
+    # One row a source goes in and one a block comes out, in order of slots.
+    sources = counts.groupBy("_name").agg(F.sum("_chars").alias("_chars"), F.sum("_blocks").alias("_blocks")).repartition(1)
+    planned = sources.mapInArrow(slots, "_name string, _number long, _slot long")
+    numbered = offsets.select("_name", "_part", "_offset", F.explode(F.sequence("_offset", F.col("_offset") + F.col("_blocks") - 1)).alias("_number"))
+    places = numbered.join(planned, ["_name", "_number"]).groupBy("_name", "_part").agg(F.min("_offset").alias("_offset"), F.sort_array(F.collect_list("_slot")).alias("_slots"))
+    return dealt.join(places, ["_name", "_part"]).select(
         *[dealt[c] for c in docs.columns],
-        (F.floor(block / share) * CYCLE + F.get("_slots", F.pmod(block, share).cast("int"))).cast("long").alias("slot"),
-        block.cast("long").alias("block"),
+        F.get("_slots", F.col("_block").cast("int")).alias("slot"),
+        (F.col("_offset") + F.col("_block")).cast("long").alias("block"),
         (F.col("_before") - F.col("_block") * block_chars).cast("long").alias("place"),
     )
 

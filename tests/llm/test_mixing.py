@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
+import numpy as np
 import pytest
 
-from aircast.llm.mixing import mix_sources, schedule, slot_shares
+from aircast.llm.mixing import mix_sources, schedule
 from tests.llm.rows import ODD, documents, text
 
 
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 1000, "b": 1, "c": 0}, {f"s{i}": i % 9 + 1 for i in range(40)}, {"a": 333, "b": 333, "c": 334}])
 def test_every_prefix_is_within_a_block_of_the_weights(weights):
-    shares = slot_shares(weights)
-    slots = schedule(shares)
-    cycle = sum(shares.values())
-    assert sorted(x for own in slots.values() for x in own) == list(range(cycle))
-    for source, own in slots.items():
-        done, taken = 0, set(own)
-        for t in range(1, cycle + 1):
-            done += t - 1 in taken
-            assert abs(done - t * shares[source] / cycle) < 1
+    n, total = 1000, sum(weights.values())
+    planned = list(islice(schedule(weights, dict.fromkeys(weights, n)), n))
+    assert [slot for _, _, slot in planned] == list(range(n))
+    owner = np.array([source for source, _, _ in planned])
+    for source, weight in weights.items():
+        share = weight / total * (0.999 if 0 in weights.values() else 1) if weight else 0.001
+        assert [block for s, block, _ in planned if s == source] == list(range((owner == source).sum()))
+        assert np.abs(np.cumsum(owner == source) - np.arange(1, n + 1) * share).max() < 1
+
+
+def test_each_of_many_sources_keeps_its_weight(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', 99) AS text", "concat('s', if(id < 1200, id, 1200 + id % 2)) AS source")
+    equal = mix_sources(docs, temperature=0, block_chars=100).where("source < 's1200' OR source > 's1201'").collect()
+    # 1,202 equal sources: the first block of each comes in the first 1,202 slots.
+    assert sorted(r.slot for r in equal if r.block == 0) == sorted({r.slot for r in equal}) and max(r.slot for r in equal) < 1202
+    weights = {f"s{i}": 1 for i in range(1200)} | {"s1200": 1200, "s1201": 2400}
+    rows = mix_sources(docs, weights, block_chars=100).collect()
+    assert len({r.slot for r in rows}) == len(rows) == 3000
+    for source, share in (("s1200", 1 / 4), ("s1201", 1 / 2)):
+        assert all(abs(r.block + 1 - (r.slot + 1) * share) < 1 for r in rows if r.source == source)
 
 
 def test_odd_and_repeated_rows_stay(spark):
