@@ -11,9 +11,9 @@ from aircast.llm.mixing import mix_sources, schedule
 from tests.llm.rows import ODD, documents, text
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 1000, "b": 1, "c": 0}, {f"s{i}": i % 9 + 1 for i in range(40)}, {"a": 333, "b": 333, "c": 334}])
+@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 1000, "b": 1, "c": 0}, {f"s{i}": i % 9 + 1 for i in range(40)}, {"a": 333, "b": 333, "c": 334}, {"a": 1, "b": 1, "c": 1}, {"a": 1, "b": 0.0003, "c": 2**0.5}])
 def test_every_prefix_is_within_a_block_of_the_weights(weights):
-    n, total = 1000, sum(weights.values())
+    n, total = 30_000, sum(weights.values())
     planned = list(islice(schedule(weights, dict.fromkeys(weights, n)), n))
     assert [slot for _, _, slot in planned] == list(range(n))
     owner = np.array([source for source, _, _ in planned])
