@@ -14,6 +14,8 @@ from aircast.llm.wordscan import join_hashes, scan_words, text_buffers
 
 #: Labelled documents that training uses at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
+#: Score from which a document counts as good.
+LEAST_SCORE = 0.7
 
 STATISTICS = (
     "log_words", "word_bytes", "word_bytes_spread", "capitals", "digits", "symbols", "marks", "pipes",
@@ -172,4 +174,4 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score and verdict of every document, learned from three quarters of the labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     scored = score_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))

@@ -16,7 +16,7 @@ from aircast.llm.steps import store
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     scores = quality.score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    bad = scores.where("score < 0.5").select("doc_id").distinct()
+    bad = scores.where(F.col("score") < quality.LEAST_SCORE).select("doc_id").distinct()
     return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from aircast.llm import quality
 from tests.llm.rows import documents, text
 
 
+def test_the_quality_stage_keeps_what_the_verdict_accepts(spark, sf0001, monkeypatch):
+    scores = spark.createDataFrame([(0, 0.4), (1, 0.6), (2, 0.7), (3, 0.9)], "doc_id long, score double")
+    monkeypatch.setattr(quality, "score_quality", lambda docs, labels: scores)
+    verdicts = {r.doc_id for r in quality.document_quality(spark, sf0001).where("predicted = 1").collect()}
+    kept = corpus_pipeline.keep_good(spark, documents(spark, [text(5, i) for i in range(4)]), sf0001)
+    assert {r.doc_id for r in kept.collect()} == verdicts == {2, 3}
+
+
 def test_short_documents_keep_the_lines_that_only_they_have(spark):
     shared = text(8, 1)
     docs = documents(spark, [shared, f"{shared}\nonly here", shared, f"{shared}\n\n \u3000", "two words", None])
