@@ -9,18 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.llm.wordscan import slices
+from aircast.llm.wordscan import SLICE_BYTES, slices
 from aircast.session import ship_package
 from aircast.sources.storage import new_folder
 
 
-def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text") -> DataFrame:
-    """Apply ``function`` to slices of a few MB of ``column``; it returns arrays by column name."""
+def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text", size: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``function`` to slices of about ``size`` bytes of ``column``; it returns arrays by column name."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, size):
                 yield pa.RecordBatch.from_pydict(function(part))
 
     return df.mapInArrow(run, schema)

@@ -119,12 +119,12 @@ def sequence_starts(words: Words, length: int) -> np.ndarray:
     return np.flatnonzero(text[: len(text) - length + 1] == text[length - 1 :])
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about SLICE_BYTES of text each."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each."""
     if not batch.num_rows:
         return
     _, offsets = text_buffers(batch.column(column))
-    part = offsets[:-1] // SLICE_BYTES
+    part = offsets[:-1] // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
