@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircast.constants import POLLUTANT_CODES, WEATHER_VARIABLES
-from aircast.schemas import feature_schema
 from aircast.operators import panel
 from aircast.plans import sqltext as q
+from aircast.sources import files, tables
 from aircast.sources import readings as rd
-from aircast.sources import tables
 from aircast.sources.grids import clean_grid, generate_grid
-from aircast.sources.sinks import upsert_by_key
-from aircast.sources.storage import new_folder, read_stored
+from aircast.sources.storage import new_folder
+from aircast.sources.store import read_keyed, upsert_by_key
 
 STATE = ("state_code",)
 COUNTY = ("state_code", "county_code")
@@ -82,13 +81,26 @@ def write_feature_tables(spark: SparkSession, features: DataFrame, path: str, le
     upsert_by_key(spark, path, features, ["parameter", *keys, "year", "month"], ["parameter"])
 
 
-def _feature_job(spark: SparkSession, data_dir: str, level: str, state: int | None) -> DataFrame:
-    p = tables.read_pollutant_daily(spark, data_dir)
-    w = tables.read_weather_daily(spark, data_dir)
-    rows = feature_rows(p, w, level, HISTORY_YEARS, state)
+def _stored_features(spark: SparkSession, pollutant_raw: DataFrame, weather_raw: DataFrame, level: str, state: int | None) -> DataFrame:
+    rows = feature_rows(pollutant_raw, weather_raw, level, HISTORY_YEARS, state)
     path = new_folder(spark, f"{level}_features")
     write_feature_tables(spark, rows, path, level)
-    return read_stored(spark, path, feature_schema(_level_keys(level)))
+    return read_keyed(spark, path)
+
+
+def _feature_job(spark: SparkSession, data_dir: str, level: str, state: int | None) -> DataFrame:
+    return _stored_features(spark, tables.read_pollutant_daily(spark, data_dir), tables.read_weather_daily(spark, data_dir), level, state)
+
+
+def features_from_yearly_files(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly feature table per pollutant and state from the agency's yearly files in ``root``, stored per pollutant.
+
+    Only the files of 2013-2017 are opened.
+    """
+    years = range(HISTORY_YEARS[0], HISTORY_YEARS[1] + 1)
+    pollutant = files.read_pollutant_readings(spark, root, POLLUTANT_CODES, years)
+    weather = files.read_weather_readings(spark, root, WEATHER_VARIABLES, years)
+    return _stored_features(spark, pollutant, weather, "state", None)
 
 
 def state_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from aircast.operators.dedup import latest_revisions
 from aircast.plans import sqltext as q
 from aircast.sources import readings as rd
 from aircast.sources import tables
-from aircast.sources.sinks import matching, upsert_by_key
-from aircast.sources.storage import materialize, new_folder, read_if_exists
+from aircast.sources.sinks import matching
+from aircast.sources.storage import materialize, new_folder
+from aircast.sources.store import read_keyed, upsert_by_key
 
 NATURAL_KEY = (
     "state_code",
@@ -103,15 +104,14 @@ def merge_latest_readings(spark: SparkSession, path: str, updates: DataFrame) ->
 
     The newest revision of each reading wins (see
     :func:`aircast.operators.dedup.latest_revisions`); merging the same rows
-    again changes nothing.  Only the (pollutant, year) partitions that
-    receive rows are rewritten.
+    again changes nothing.  A few late rows write a few rows, however large
+    the store is.
     """
-    batch = materialize(latest_revisions(updates, NATURAL_KEY))
-    current = read_if_exists(spark, path, POLLUTANT_TYPED_SCHEMA)
+    batch, current = latest_revisions(updates, NATURAL_KEY), read_keyed(spark, path)
     if current is not None:
-        old = matching(current, batch, ["parameter", "year"], "left_semi")
-        old_for_keys = matching(old, batch, list(NATURAL_KEY), "left_semi")
-        batch = materialize(latest_revisions(batch.unionByName(old_for_keys.select(*batch.columns)), NATURAL_KEY))
+        batch = materialize(batch)
+        stored = matching(matching(current, batch, ["parameter", "year"], "left_semi"), batch, list(NATURAL_KEY), "left_semi")
+        batch = latest_revisions(batch.unionByName(stored.select(*batch.columns)), NATURAL_KEY)
     upsert_by_key(spark, path, batch.select(*POLLUTANT_TYPED_SCHEMA.fieldNames()), NATURAL_KEY, ["parameter", "year"])
 
 
@@ -120,7 +120,7 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = rd.typed_pollutant_readings(tables.read_pollutant_daily(spark, data_dir), rd.SITE)
     path = new_folder(spark, "latest_readings")
     merge_latest_readings(spark, path, typed)
-    return spark.read.schema(POLLUTANT_TYPED_SCHEMA).parquet(path).select(*POLLUTANT_TYPED_SCHEMA.fieldNames())
+    return read_keyed(spark, path)
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -19,8 +19,8 @@ from aircast.operators import panel
 from aircast.plans.features import COUNTY_STATE, HISTORY_YEARS, _level_keys, pollutant_readings, weather_readings
 from aircast.schemas import feature_schema
 from aircast.sources import tables
-from aircast.sources.sinks import upsert_by_key
-from aircast.sources.storage import materialize, new_folder, path_exists, read_if_exists, read_stored
+from aircast.sources.storage import materialize, new_folder, read_if_exists
+from aircast.sources.store import read_keyed, upsert_by_key
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.DateType())])
 
@@ -74,12 +74,10 @@ def refresh_features(
     touched = materialize(touched)
     span = touched.agg(F.min(F.col("year") * 100 + F.col("month")), F.max(F.col("year") * 100 + F.col("month")))
     first, last = span.collect()[0]
-    table_schema = feature_schema(keys)
+    current = read_keyed(spark, table)
     if first is None:
         _write_mark(spark, pollutant_raw, weather_raw, mark, store)
-        if path_exists(spark, table):
-            return read_stored(spark, table, table_schema)
-        return spark.createDataFrame([], table_schema)
+        return current if current is not None else spark.createDataFrame([], feature_schema(keys))
     # Only the span of touched months is read again: a range on the date
     # text that Parquet checks against row-group statistics, then the exact
     # months by a semi-join with the (small) set of touched months.
@@ -89,13 +87,12 @@ def refresh_features(
     w = weather_readings(weather_raw.where(in_span), level, years, state).join(touched, month_key, "left_semi")
     rows = panel.feature_table(panel.monthly_pollutant_stats(p, keys), panel.weather_features(w, keys), keys)
     key = ["parameter", *month_key]
-    current = read_if_exists(spark, table, table_schema)
     stale = None
     if current is not None:
         stale = current.join(touched, month_key, "left_semi").select(*key)
     upsert_by_key(spark, table, rows, key, ["parameter"], delete_keys=stale)
     _write_mark(spark, pollutant_raw, weather_raw, mark, store)
-    return read_stored(spark, table, table_schema)
+    return read_keyed(spark, table)
 
 
 def _write_mark(spark: SparkSession, pollutant_raw: DataFrame, weather_raw: DataFrame, mark, store: str) -> None:

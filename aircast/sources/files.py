@@ -1,6 +1,6 @@
-"""The agency's daily CSV files, stage CSVs, grids and SQL views.
+"""The agency's yearly daily-summary files, stage CSVs and grids.
 
-Daily files are named ``daily_<code>_<year>.csv`` (pollutants) or
+Yearly files are named ``daily_<code>_<year>.csv`` (pollutants) or
 ``daily_<GROUP>_<year>.csv`` (weather: WIND, TEMP, RH_DP, PRESS) and carry a
 header line.  Reading them yields the same columns as the stored
 ``pollutant_daily`` and ``weather_daily`` tables, so every job runs on
@@ -9,12 +9,18 @@ either source.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aircast.sources.storage import path_exists
+from aircast.sources.tables import MissingColumnsError
+
 # Header of the agency's daily summary files, in file order, with the
 # column name each becomes.
 DAILY_FILE_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -54,54 +60,77 @@ _TYPES = {
     "poc": T.IntegerType(),
     "latitude": T.DoubleType(),
     "longitude": T.DoubleType(),
-    "observation_count": T.IntegerType(),
+    "observation_count": T.DoubleType(),
     "observation_percent": T.DoubleType(),
     "arithmetic_mean": T.DoubleType(),
     "first_max_value": T.DoubleType(),
-    "first_max_hour": T.IntegerType(),
+    "first_max_hour": T.DoubleType(),
     "aqi": T.IntegerType(),
     "date_of_last_change": T.DateType(),
 }
 
-HEADER_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h, _ in DAILY_FILE_COLUMNS])
+# Headers that a file must have; columns under other headers may be absent.
+POLLUTANT_HEADERS = ("State Code", "County Code", "Date Local", "Observation Count", "Observation Percent",
+                     "Arithmetic Mean", "1st Max Value", "1st Max Hour")
+WEATHER_HEADERS = ("State Code", "County Code", "Date Local", "Arithmetic Mean")
 
+# Text values may hold commas, line breaks and doubled quotes.
+_CSV = {"header": "true", "multiLine": "true", "escape": '"'}
 
-def read_daily_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read agency daily files, checking every file's header by name.
 
-    All fields are read as text (codes keep their zero padding) and then
-    typed with ``try_cast``, so a malformed number becomes null instead of
-    failing the job.  ``source_file`` names the file each row came from.
-    """
-    raw = (
-        spark.read.schema(HEADER_SCHEMA)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .csv(paths if isinstance(paths, str) else list(paths))
-    )
-    cols = []
-    for header, name in DAILY_FILE_COLUMNS:
-        c = F.col(f"`{header}`")
-        cols.append((c.try_cast(_TYPES[name]) if name in _TYPES else c).alias(name))
-    return raw.select(*cols, F.col("_metadata.file_name").alias("source_file"))
+def yearly_files(spark: SparkSession, root: str, groups: Iterable[str], years: Iterable[int]) -> list[str]:
+    """Paths of the groups' files that exist; a group without a file for some year has no rows then."""
+    paths = [f"{root.rstrip('/')}/daily_{g}_{y}.csv" for g in groups for y in years]
+    return [p for p in paths if path_exists(spark, p)]
 
 
-def daily_paths(root: str, groups: Iterable[str], years: Iterable[int]) -> list[str]:
-    root = root.rstrip("/")
-    return [f"{root}/daily_{g}_{y}.csv" for g in groups for y in years]
+def read_yearly_files(spark: SparkSession, paths: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """Read yearly files, binding each one's columns by its own header.
+
+    The header of every file is read first, and one that lacks a required
+    column fails the job before any row is read.  Files with the same header
+    then share one scan, however many there are.  Numbers are typed with
+    ``try_cast``, so a malformed one becomes null; codes stay text.  ``group``
+    is the code or weather group that the file's name gives.
+
+    A value may span lines, so each file (or each part, where a file is a
+    folder of parts) is parsed by one task.
+    """
+    def header(path: str) -> tuple[str, ...]:
+        return tuple(name.strip() for name in spark.read.options(**_CSV).csv(path).columns)
+
+    by_header: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for path, names in zip(paths, pool.map(header, paths)):
+            if missing := [h for h in required if h not in names]:
+                raise MissingColumnsError(f"{path} lacks column(s) {missing}")
+            by_header[names].append(path)
+
+    def scan(names: tuple[str, ...], own: list[str]) -> DataFrame:
+        places = {name: f"_{i}" for i, name in reversed(list(enumerate(names)))}
+        schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        columns = []
+        for head, name in DAILY_FILE_COLUMNS:
+            value = F.col(places[head]) if head in places else F.lit(None).cast("string")
+            columns.append(value.try_cast(_TYPES.get(name, T.StringType())).alias(name))
+        group = F.regexp_extract(F.col("_metadata.file_path"), r"daily_([^/]+)_[0-9]{4}\.csv", 1)
+        return spark.read.schema(schema).options(**_CSV).csv(own).select(*columns, group.alias("group"))
+
+    if not by_header:
+        raise FileNotFoundError("none of the yearly files exists")
+    return reduce(DataFrame.unionByName, [scan(names, own) for names, own in by_header.items()])
 
 
 def read_pollutant_readings(spark: SparkSession, root: str, codes: Iterable[str], years: Iterable[int]) -> DataFrame:
-    """Daily pollutant files of the given codes and years, as the ``pollutant_daily`` columns."""
-    return read_daily_files(spark, daily_paths(root, codes, years)).drop("source_file")
+    """Yearly pollutant files of the given codes and years, as the ``pollutant_daily`` columns."""
+    rows = read_yearly_files(spark, yearly_files(spark, root, codes, years), POLLUTANT_HEADERS)
+    return rows.withColumn("parameter_code", F.col("group")).drop("group")
 
 
 def read_weather_readings(spark: SparkSession, root: str, variables: Iterable[str], years: Iterable[int]) -> DataFrame:
-    """Daily weather files of the given groups and years, with ``variable`` from the file name."""
-    df = read_daily_files(spark, daily_paths(root, variables, years))
-    group = F.regexp_extract("source_file", r"^daily_(.+)_[0-9]{4}\.csv$", 1)
-    return df.withColumn("variable", group).drop("source_file", "pollutant_standard", "event_type", "aqi",
-                                                  "method_code", "address", "city_name", "cbsa_name")
+    """Yearly weather files of the given groups and years, with the group as ``variable``."""
+    rows = read_yearly_files(spark, yearly_files(spark, root, variables, years), WEATHER_HEADERS)
+    return rows.withColumnRenamed("group", "variable").drop("pollutant_standard", "event_type", "aqi", "method_code", "address", "city_name", "cbsa_name")
 
 
 def read_forecast_grid(
@@ -127,9 +156,3 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, overwrite: bo
     it only for small outputs; an existing path fails unless ``overwrite``."""
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite" if overwrite else "errorifexists").option("header", "true").csv(path)
-
-
-def register_views(spark: SparkSession, **tables: DataFrame) -> None:
-    """Expose DataFrames to ``spark.sql`` under the given names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)

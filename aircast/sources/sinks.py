@@ -1,4 +1,4 @@
-"""Sinks: keyed tables, per-series folders, shards, text exports and named stage tables."""
+"""Sinks: per-series folders, shards, text exports and named stage tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aircast.sources.storage import path_exists, read_if_exists, shared_root
+from aircast.sources.storage import path_exists
 from aircast.sources.tables import MissingColumnsError
 
 
@@ -57,41 +57,6 @@ def matching(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str) -
     return df.join(wanted, reduce(and_, same), how)
 
 
-def upsert_by_key(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: Sequence[str],
-    partition_by: Sequence[str],
-    delete_keys: DataFrame | None = None,
-) -> None:
-    """Merge ``updates`` into the table at ``path``: rows of equal key are replaced.
-
-    Null key parts equal each other.  ``updates`` is read several times, so
-    callers store it first when it is costly.
-
-    Only partitions that receive updates (or deletions) are rewritten.  The
-    merged rows of those partitions are checkpointed to the shared
-    checkpoint folder first, which cuts their lineage from the files about
-    to be replaced.  ``delete_keys`` (key columns plus the partition
-    columns) removes rows without replacing them.
-    """
-    key, partition_by = list(key), list(partition_by)
-    shared_root(spark)
-    current = read_if_exists(spark, path, updates.schema)
-    if current is None:
-        write_partitioned(updates, path, partition_by)
-        return
-    touched = updates.select(*partition_by)
-    drop = updates.select(*key)
-    if delete_keys is not None:
-        touched = touched.unionByName(delete_keys.select(*partition_by))
-        drop = drop.unionByName(delete_keys.select(*key))
-    kept = matching(matching(current, touched, partition_by, "left_semi"), drop, key, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
-    write_partitioned(merged, path, partition_by)
-
-
 def export_csv_by_key(
     df: DataFrame,
     path: str,

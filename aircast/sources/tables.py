@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 # Raw columns each job family relies on.  Checking them against the file
 # footer (metadata only) fails a job before it scans any data.
@@ -107,17 +106,3 @@ def read_state_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def read_county_grid(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "county_grid", columns=COUNTY_GRID_COLUMNS)
-
-
-def read_readings_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType, **options: str
-) -> DataFrame:
-    """Read daily reading files delivered as CSV with a header line.
-
-    Columns bind by header name: ``enforceSchema=false`` makes Spark check
-    each file's header against ``schema``, so yearly files whose columns come
-    in another order fail instead of silently swapping values.
-    """
-    opts = {"header": "true", "enforceSchema": "false", "mode": "PERMISSIVE"}
-    opts.update(options)
-    return spark.read.schema(schema).options(**opts).csv(paths)

@@ -23,11 +23,10 @@ from pyspark.sql import types as T
 from aircast.functions.aqi import aqi_subindex_by_code
 from aircast.operators import panel
 from aircast.plans.features import COUNTY, COUNTY_STATE, HISTORY_YEARS, STATE
-from aircast.plans.ingest import POLLUTANT_TYPED_SCHEMA, merge_latest_readings
-from aircast.schemas import feature_schema
+from aircast.plans.ingest import merge_latest_readings
 from aircast.sources import readings as rd
-from aircast.sources.sinks import upsert_by_key
-from aircast.sources.storage import is_folder, new_folder, read_if_exists, read_stored
+from aircast.sources.storage import is_folder, new_folder
+from aircast.sources.store import read_keyed, upsert_by_key
 
 
 def reading_stream(spark: SparkSession, folder: str, schema: T.StructType, name_glob: str | None = None,
@@ -158,9 +157,9 @@ def feature_refresh_merge(store: str, keys: Sequence[str] = STATE) -> Callable[[
         batch = batch.checkpoint(eager=True)
         upsert_by_key(spark, monthly_path, batch, ["kind", "series", *month_key], ["kind"])
         touched = batch.select(*month_key).distinct()
-        monthly = read_if_exists(spark, monthly_path, batch.schema)
+        monthly = read_keyed(spark, monthly_path)
         rows = features_from_monthly(monthly.join(touched, month_key, "left_semi"), keys)
-        current = read_if_exists(spark, features_path, feature_schema(keys))
+        current = read_keyed(spark, features_path)
         stale = None
         if current is not None:
             stale = current.join(touched, month_key, "left_semi").select("parameter", *month_key)
@@ -184,35 +183,13 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reading_stream(spark, data_dir, schema, f"{name}.parquet")
 
 
-_STATS_SCHEMA = T.StructType(
-    [T.StructField("parameter", T.StringType())]
-    + [T.StructField(c, T.IntegerType()) for c in ("state_code", "year", "month")]
-    + [T.StructField(c, T.DoubleType()) for c in panel.POLLUTANT_MEASURES]
-)
-_WEATHER_SCHEMA = T.StructType(
-    [T.StructField("variable", T.StringType())]
-    + [T.StructField(c, T.IntegerType()) for c in ("state_code", "year", "month")]
-    + [T.StructField("mean", T.DoubleType()), T.StructField("rows", T.LongType())]
-)
-_DAILY_SCHEMA = T.StructType(
-    [T.StructField(c, T.IntegerType()) for c in COUNTY]
-    + [
-        T.StructField("date_local", T.DateType()),
-        T.StructField("aqi", T.DoubleType()),
-        T.StructField("defining_parameter", T.StringType()),
-        T.StructField("n_parameters", T.IntegerType()),
-        T.StructField("year", T.IntegerType()),
-    ]
-)
-
-
 def streaming_monthly_pollutant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pollutant statistics per state kept current from a stream of daily readings."""
     store = new_folder(spark, "stream_pollutant_stats")
     stream = monthly_pollutant_stats_stream(_stream(spark, data_dir, "pollutant_daily"))
     key = ["parameter", "state_code", "year", "month"]
     run_to_table(stream, f"{store}/_checkpoint", _keyed_merge(f"{store}/table", key, ["parameter"]))
-    return read_stored(spark, f"{store}/table", _STATS_SCHEMA)
+    return read_keyed(spark, f"{store}/table")
 
 
 def streaming_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +198,7 @@ def streaming_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = monthly_weather_means_stream(_stream(spark, data_dir, "weather_daily"))
     key = ["variable", "state_code", "year", "month"]
     run_to_table(stream, f"{store}/_checkpoint", _keyed_merge(f"{store}/table", key, ["variable"]))
-    return read_stored(spark, f"{store}/table", _WEATHER_SCHEMA)
+    return read_keyed(spark, f"{store}/table")
 
 
 def streaming_daily_county_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +207,7 @@ def streaming_daily_county_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = daily_county_aqi_stream(_stream(spark, data_dir, "pollutant_daily"))
     key = [*COUNTY, "date_local"]
     run_to_table(stream, f"{store}/_checkpoint", _keyed_merge(f"{store}/table", key, ["year"]))
-    return read_stored(spark, f"{store}/table", _DAILY_SCHEMA).drop("year")
+    return read_keyed(spark, f"{store}/table").drop("year")
 
 
 def latest_readings_merge(path: str) -> Callable[[DataFrame, int], None]:
@@ -245,7 +222,7 @@ def streaming_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_folder(spark, "stream_latest_readings")
     typed = rd.typed_pollutant_readings(_stream(spark, data_dir, "pollutant_daily"), rd.SITE)
     run_to_table(typed, f"{store}/_checkpoint", latest_readings_merge(f"{store}/table"), output_mode="append")
-    return read_stored(spark, f"{store}/table", POLLUTANT_TYPED_SCHEMA)
+    return read_keyed(spark, f"{store}/table")
 
 
 def streaming_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +230,7 @@ def streaming_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_folder(spark, "stream_features")
     stream = monthly_series_stream(_stream(spark, data_dir, "pollutant_daily"), _stream(spark, data_dir, "weather_daily"))
     run_to_table(stream, f"{store}/_checkpoint", feature_refresh_merge(store))
-    return read_stored(spark, f"{store}/features", feature_schema(STATE))
+    return read_keyed(spark, f"{store}/features")
 
 
 def county_streaming_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,5 +243,5 @@ def county_streaming_feature_refresh(spark: SparkSession, data_dir: str) -> Data
         state=COUNTY_STATE,
     )
     run_to_table(stream, f"{store}/_checkpoint", feature_refresh_merge(store, COUNTY))
-    return read_stored(spark, f"{store}/features", feature_schema(COUNTY))
+    return read_keyed(spark, f"{store}/features")
 

@@ -1,4 +1,4 @@
-"""Reading the agency's daily files and the small panel helpers."""
+"""Grid and stage files, and the small panel helpers."""
 
 from __future__ import annotations
 
@@ -11,30 +11,6 @@ from pyspark.sql import types as T
 from aircast.functions.validate import with_year_month
 from aircast.operators import panel, trend
 from aircast.sources import files
-from aircast.sources.readings import typed_pollutant_readings, typed_weather_readings
-
-HEADER = ",".join(h for h, _ in files.DAILY_FILE_COLUMNS)
-
-
-def _line(code: str, day: str, value: str) -> str:
-    # An invented daily summary row in the agency's column order.
-    vals = ["06", "037", "0002", code, "1", "34.1", "-118.2", "WGS84", "Name", "1 HOUR", "", day, "Units",
-            "None", "24", "100.0", value, value, "13", "", "", "", "Site", "Addr", "California", "Los Angeles",
-            "Los Angeles", "", "2018-01-01"]
-    return ",".join(vals)
-
-
-def test_daily_files_read_like_the_stored_tables(spark, scratch):
-    os.makedirs(f"{scratch}/in")
-    for name, code, day in (("daily_44201_2015.csv", "44201", "2015-06-01"), ("daily_TEMP_2015.csv", "62101", "2015-06-02")):
-        with open(f"{scratch}/in/{name}", "w") as f:
-            f.write(HEADER + "\n" + _line(code, day, "0.05") + "\n")
-    p = files.read_pollutant_readings(spark, f"{scratch}/in", ["44201"], [2015])
-    typed = typed_pollutant_readings(p).collect()
-    assert len(typed) == 1 and typed[0]["state_code"] == 6 and typed[0]["max_value"] == 0.05
-    w = files.read_weather_readings(spark, f"{scratch}/in", ["TEMP"], [2015])
-    row = typed_weather_readings(w).collect()[0]
-    assert row["variable"] == "TEMP" and row["county_code"] == 37
 
 
 def test_grid_with_and_without_header(spark, scratch):

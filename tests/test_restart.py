@@ -11,6 +11,7 @@ from aircast.plans import features
 from aircast.plans.forecast import forecast_air_quality
 from aircast.plans.refresh import refresh_features
 from aircast.sources import tables
+from aircast.sources.store import read_keyed
 from aircast.streaming import jobs
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -75,12 +76,12 @@ def test_stream_restart_gives_batch_result(spark, sf001, scratch):
             shutil.copy(f, landing)
         stream = jobs.monthly_pollutant_stats_stream(jobs.reading_stream(spark, landing, schema, max_files=1))
         jobs.run_to_table(stream, f"{store}/_checkpoint", jobs._keyed_merge(f"{store}/table", key, ["parameter"]))
-    got = jobs.read_stored(spark, f"{store}/table", jobs._STATS_SCHEMA)
+    got = read_keyed(spark, f"{store}/table")
     assert_same_rows(got, duckdb_frame(sf001, features.MONTHLY_POLLUTANT_STATS_SQL))
 
 
 def test_replayed_latest_batch_changes_nothing(spark, sf0001, scratch):
-    from aircast.plans.ingest import POLLUTANT_TYPED_SCHEMA, merge_latest_readings
+    from aircast.plans.ingest import merge_latest_readings
     from aircast.sources import readings as rd
 
     typed = rd.typed_pollutant_readings(tables.read_pollutant_daily(spark, sf0001), rd.SITE)
@@ -91,8 +92,7 @@ def test_replayed_latest_batch_changes_nothing(spark, sf0001, scratch):
     merge_latest_readings(spark, path, halves[0])
     from aircast.plans.ingest import LATEST_READINGS_SQL
 
-    stored = spark.read.schema(POLLUTANT_TYPED_SCHEMA).parquet(path).select(*POLLUTANT_TYPED_SCHEMA.fieldNames())
-    assert_same_rows(stored, duckdb_frame(sf0001, LATEST_READINGS_SQL))
+    assert_same_rows(read_keyed(spark, path), duckdb_frame(sf0001, LATEST_READINGS_SQL))
 
 
 def test_late_rows_revise_a_published_day(spark, scratch):
@@ -111,7 +111,7 @@ def test_late_rows_revise_a_published_day(spark, scratch):
                 shutil.copy(f"{landing}/part{i}/{name}", f"{landing}/file{i}.parquet")
         stream = jobs.daily_county_aqi_stream(jobs.reading_stream(spark, landing, first.schema, "file*.parquet"))
         jobs.run_to_table(stream, f"{store}/_checkpoint", jobs._keyed_merge(f"{store}/table", key, ["year"]))
-        got = {str(r["date_local"]): r for r in jobs.read_stored(spark, f"{store}/table", jobs._DAILY_SCHEMA).collect()}
+        got = {str(r["date_local"]): r for r in read_keyed(spark, f"{store}/table").collect()}
         if i == 0:
             assert got["2016-07-04"]["defining_parameter"] == "44201" and got["2016-07-04"]["n_parameters"] == 1
     assert got["2016-07-04"]["defining_parameter"] == "42602" and got["2016-07-04"]["aqi"] == 126.0
@@ -138,7 +138,7 @@ def test_feature_stream_over_many_batches_and_a_restart(spark, sf0001, scratch):
             jobs.reading_stream(spark, w_land, w_schema, max_files=1),
         )
         jobs.run_to_table(stream, f"{store}/_checkpoint", jobs.feature_refresh_merge(store))
-    got = jobs.read_stored(spark, f"{store}/features", jobs.feature_schema(("state_code",)))
+    got = read_keyed(spark, f"{store}/features")
     assert_same_rows(got, duckdb_frame(sf0001, features.STATE_FEATURE_TABLES_SQL))
 
 

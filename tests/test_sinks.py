@@ -1,4 +1,4 @@
-"""Sinks: keyed upserts, partition replacement, shards, text export and named stage tables."""
+"""Sinks: partition replacement, shards, text export and named stage tables."""
 
 from __future__ import annotations
 
@@ -12,12 +12,11 @@ from aircast.sources.sinks import (
     gather_shards,
     read_csv_by_key,
     read_stage_table,
-    upsert_by_key,
     write_partitioned,
     write_shards,
     write_stage_table,
 )
-from aircast.sources.tables import MissingColumnsError, read_readings_csv
+from aircast.sources.tables import MissingColumnsError
 
 SCHEMA = "parameter string, state_code int, month int, prediction double"
 
@@ -26,16 +25,6 @@ def _read(spark, path):
     return sorted(tuple(r) for r in spark.read.schema(SCHEMA).parquet(path).select("parameter", "state_code", "month", "prediction").collect())
 
 
-def test_upsert_replaces_equal_keys_only(spark, scratch):
-    path = f"{scratch}/t"
-    first = spark.createDataFrame([("a", 1, 1, 1.0), ("a", 2, 1, 2.0), ("b", 1, 1, 3.0)], SCHEMA)
-    upsert_by_key(spark, path, first, ["parameter", "state_code", "month"], ["parameter"])
-    upd = spark.createDataFrame([("a", 2, 1, 20.0), ("a", 3, 1, 30.0)], SCHEMA)
-    upsert_by_key(spark, path, upd, ["parameter", "state_code", "month"], ["parameter"])
-    upsert_by_key(spark, path, upd, ["parameter", "state_code", "month"], ["parameter"])
-    assert _read(spark, path) == [("a", 1, 1, 1.0), ("a", 2, 1, 20.0), ("a", 3, 1, 30.0), ("b", 1, 1, 3.0)]
-
-
 def test_rewriting_one_partition_leaves_others(spark, scratch):
     path = f"{scratch}/p"
     rows = spark.createDataFrame([("44201", 1, 1, 1.0), ("42401", 1, 1, 2.0)], SCHEMA)
@@ -85,16 +74,3 @@ def test_stage_table_binds_by_name_and_fails_on_missing_column(spark, scratch):
     _features(spark).drop("am_press").write.parquet(f"{scratch}/short")
     with pytest.raises(MissingColumnsError):
         read_stage_table(spark, "stage_short", schema, f"{scratch}/short")
-
-
-def test_csv_readings_with_reordered_headers_fail(spark, scratch):
-    import os
-
-    os.makedirs(f"{scratch}/raw")
-    with open(f"{scratch}/raw/a.csv", "w") as f:
-        f.write("state_code,date_local,arithmetic_mean\n06,2015-01-01,1.5\n")
-    with open(f"{scratch}/raw/b.csv", "w") as f:
-        f.write("date_local,state_code,arithmetic_mean\n2015-01-02,06,2.5\n")
-    schema = T._parse_datatype_string("state_code string, date_local string, arithmetic_mean double")
-    with pytest.raises(Exception):
-        read_readings_csv(spark, f"{scratch}/raw", schema).collect()

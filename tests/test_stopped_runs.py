@@ -9,10 +9,11 @@ import pytest
 from aircast.functions.validate import is_all_digits, is_valid_date
 from aircast.plans.features import MONTHLY_POLLUTANT_STATS_SQL
 from aircast.plans.forecast import require_settings
-from aircast.plans.ingest import POLLUTANT_TYPED_SCHEMA, merge_latest_readings
+from aircast.plans.ingest import merge_latest_readings
 from aircast.sources import readings, tables
 from aircast.sources.sinks import write_partitioned
 from aircast.sources.storage import is_committed
+from aircast.sources.store import read_keyed
 from aircast.streaming import jobs
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -21,7 +22,7 @@ def test_merging_rows_with_null_key_parts_again_changes_nothing(spark, sf0001, s
     typed = readings.typed_pollutant_readings(tables.read_pollutant_daily(spark, sf0001), readings.SITE)
     some = typed.limit(50).selectExpr(*[f"cast(null as string) {c}" if c == "event_type" else c for c in typed.columns]).cache()
     path = f"{scratch}/store"
-    read = lambda: sorted(map(str, spark.read.schema(POLLUTANT_TYPED_SCHEMA).parquet(path).collect()))
+    read = lambda: sorted(map(str, read_keyed(spark, path).collect()))
     merge_latest_readings(spark, path, some)
     once = read()
     merge_latest_readings(spark, path, some)
