@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from aircast.constants import LEARNERS, WEATHER_VARIABLES
 from aircast.operators import evaluation as ev
+from aircast.operators import panel
+from aircast.operators.dedup import comparable_weather, latest_revisions
 from aircast.operators.models import fit_predict, fit_predict_learners
-from aircast.plans.features import COUNTY_STATE, HISTORY_YEARS, feature_rows, weather_series
+from aircast.operators.observed import monthly_observed_aqi
+from aircast.plans.features import COUNTY_STATE, HISTORY_YEARS, feature_rows, pollutant_readings, weather_series, write_feature_tables
 from aircast.plans.forecast import (
     POLLUTANT_FEATURES,
     WEATHER_FEATURES,
+    forecast_air_quality,
     forecast_grid,
     pollutant_scoring_rows,
     pollutant_training_rows,
     weather_forecast,
 )
+from aircast.plans.ingest import NATURAL_KEY
 from aircast.sources import tables
-from aircast.sources.storage import materialize
+from aircast.sources.grids import generate_grid
+from aircast.sources.readings import SITE, typed_pollutant_readings
+from aircast.sources.storage import materialize, new_folder
+from aircast.sources.store import read_keyed
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -103,18 +111,22 @@ def weather_backtest_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.backtest_mse(split, WEATHER_SERIES, WEATHER_FEATURES, "label", LEARNERS)
 
 
-def time_holdout_backtest(rows: DataFrame, series, last_train_year: int = 2016, test_year: int = 2017) -> DataFrame:
-    """Boosted trees per series trained up to ``last_train_year`` and scored on ``test_year``.
+def time_holdout_predictions(rows: DataFrame, series, last_train_year: int = 2016, test_year: int = 2017) -> DataFrame:
+    """Predictions of boosted trees trained up to ``last_train_year`` for each series' rows of ``test_year``.
 
     ``rows`` are feature rows without nulls; the test rows keep their own
-    observed weather.  One row per series with rows in both periods.
+    observed weather.
     """
-    series = list(series)
     train = rows.where(F.col("year") <= last_train_year)
     test = rows.where(F.col("year") == test_year).select(*series, *POLLUTANT_FEATURES, "max_value")
-    pred = fit_predict(train, test, series, POLLUTANT_FEATURES, "max_value", "gbt")
-    err = ev.mean_squared_error(pred, series, "max_value")
-    counts = train.groupBy(*series).agg(F.count(F.lit(1)).cast("int").alias("train_rows"))
+    return fit_predict(train, test, list(series), POLLUTANT_FEATURES, "max_value", "gbt")
+
+
+def time_holdout_backtest(rows: DataFrame, series, last_train_year: int = 2016, test_year: int = 2017) -> DataFrame:
+    """Error of :func:`time_holdout_predictions`, one row per series with rows in both periods."""
+    series = list(series)
+    err = ev.mean_squared_error(time_holdout_predictions(rows, series, last_train_year, test_year), series, "max_value")
+    counts = rows.where(F.col("year") <= last_train_year).groupBy(*series).agg(F.count(F.lit(1)).cast("int").alias("train_rows"))
     return err.join(counts, series, "inner").select(*series, "train_rows", "test_rows", "mse", "bias")
 
 
@@ -123,6 +135,84 @@ def time_holdout_pollutant_backtest(spark: SparkSession, data_dir: str) -> DataF
     return time_holdout_backtest(pollutant_training_rows(_features(spark, data_dir)), POLLUTANT_SERIES)
 
 
+def forecast_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the 2017 predictions per pollutant and calendar month over all states, to see which seasons the models miss."""
+    predicted = time_holdout_predictions(pollutant_training_rows(_features(spark, data_dir)), POLLUTANT_SERIES)
+    error = F.col("prediction") - F.col("max_value")
+    return predicted.groupBy("parameter", "month").agg(
+        F.count("*").cast("int").alias("states"), F.avg("max_value").alias("mean_observed"), F.avg(error * error).alias("mse"), F.avg(error).alias("bias")
+    )
+
+
+def feature_selection(rows: DataFrame, series, last_train_year: int = 2016, test_year: int = 2017) -> DataFrame:
+    """What each feature adds: the out-of-time error of boosted trees with all features and without each in turn.
+
+    Every series is fitted once per feature left out, all in one job.  A
+    feature is left out by making it the same in all rows, which no tree can
+    split on.  ``gain`` is positive when the feature helps.
+    """
+    series = list(series)
+    variants = rows.withColumn("feature", F.explode(F.array(*[F.lit(f) for f in ("", *POLLUTANT_FEATURES)])))
+    blank = lambda f: F.when(F.col("feature") != f, F.col(f).cast("double")).otherwise(0.0)
+    blanked = variants.select(*series, "feature", F.col("year").alias("_year"), "max_value", *[blank(f).alias(f) for f in POLLUTANT_FEATURES])
+    train, test = blanked.where(F.col("_year") <= last_train_year).drop("_year"), blanked.where(F.col("_year") == test_year).drop("_year")
+    predicted = fit_predict(train, test, [*series, "feature"], POLLUTANT_FEATURES, "max_value", "gbt")
+    errors = materialize(ev.mean_squared_error(predicted, [*series, "feature"], "max_value"))
+    whole = errors.where("feature = ''").select(*series, F.col("mse").alias("mse_all"))
+    without = errors.where("feature <> ''").withColumnRenamed("mse", "mse_without").join(whole, series)
+    return without.select(*series, "feature", "test_rows", "mse_all", "mse_without", (F.col("mse_without") - F.col("mse_all")).alias("gain"))
+
+
+def feature_selection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each input helps the pollutant models, per state and pollutant, by the 2017 error without it."""
+    return feature_selection(pollutant_training_rows(_features(spark, data_dir)), POLLUTANT_SERIES)
+
+
+def clean_features(pollutant_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
+    """The state feature table built from each reading's latest revision, with one quantity and unit per weather group."""
+    readings = latest_revisions(typed_pollutant_readings(pollutant_raw, SITE, HISTORY_YEARS), NATURAL_KEY)
+    weather = comparable_weather(weather_raw, HISTORY_YEARS).withColumns(
+        {"year": F.year("date_local"), "month": F.month("date_local"), "arithmetic_mean": F.col("value")}
+    )
+    keys = ["state_code"]
+    return panel.feature_table(panel.monthly_pollutant_stats(readings, keys), panel.weather_features(weather, keys), keys)
+
+
+def cleaned_readings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2017 error of models trained on raw and on cleaned features, per state and pollutant.
+
+    Both are judged on the months that are complete in both tables, against
+    the cleaned maxima.  The cleaned feature tables are stored per pollutant.
+    """
+    path = new_folder(spark, "clean_features")
+    write_feature_tables(spark, clean_features(tables.read_pollutant_daily(spark, data_dir), tables.read_weather_daily(spark, data_dir)), path)
+    series, month = list(POLLUTANT_SERIES), [*POLLUTANT_SERIES, "month"]
+    raw, clean = (pollutant_training_rows(df) for df in (_features(spark, data_dir), read_keyed(spark, path)))
+    of_raw = time_holdout_predictions(raw, series).select(*month, F.col("prediction").alias("of_raw"))
+    both = time_holdout_predictions(clean, series).join(of_raw, month)
+    squared = lambda prediction: F.avg((F.col(prediction) - F.col("max_value")) * (F.col(prediction) - F.col("max_value")))
+    scored = both.groupBy(*series).agg(F.count("*").cast("int").alias("test_months"), squared("of_raw").alias("mse_raw"), squared("prediction").alias("mse_clean"))
+    return scored.withColumn("gain", F.col("mse_raw") - F.col("mse_clean"))
+
+
+def air_quality_forecast_backtest(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """The whole state chain as it would have run before ``year``, against the index observed then.
+
+    All stages use the five years before ``year`` only, and the weather of
+    ``year`` is forecast as well.  ``last_year_aqi`` is the observed index of
+    the same month one year earlier.
+    """
+    pollutant, history = tables.read_pollutant_daily(spark, data_dir), (year - 5, year - 1)
+    states = pollutant_readings(pollutant, "state", history).select("state_code")
+    grid = materialize(generate_grid(states, ["state_code"], year))
+    chain = forecast_air_quality(spark, pollutant, tables.read_weather_daily(spark, data_dir), grid, new_folder(spark, "forecast_backtest"), years=history)
+    key = ["state_code", "year", "month"]
+    forecast = chain["aqi"].join(chain["pollutant_forecast"], key, "left_semi").select(*key, F.col("global_aqi").alias("forecast_aqi"))
+    observed = materialize(monthly_observed_aqi(pollutant_readings(pollutant, "state", (year - 1, year)), ["state_code"]).select(*key, F.col("global_aqi").alias("observed_aqi")))
+    before = observed.select("state_code", (F.col("year") + 1).alias("year"), "month", F.col("observed_aqi").alias("last_year_aqi"))
+    return forecast.join(observed, key).join(before, key, "left").withColumn("error", F.col("forecast_aqi") - F.col("observed_aqi"))
+
+
 COUNTY_SERIES = ("state_code", "county_code", "parameter")
 COUNTY_FEATURE_KEY = ("parameter", "state_code", "county_code", "year", "month")
 

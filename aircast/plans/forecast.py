@@ -49,7 +49,7 @@ from aircast.plans.features import (
 from aircast.sources import tables
 from aircast.sources.grids import clean_grid
 from aircast.sources.sinks import write_partitioned
-from aircast.sources.storage import is_committed, new_folder, read_stored
+from aircast.sources.storage import is_committed, materialize, new_folder, read_stored
 
 WEATHER_FEATURES = ("month", "year")
 POLLUTANT_FEATURES = ("month", "year", *POLLUTANT_MODEL_WEATHER)
@@ -154,6 +154,12 @@ def require_settings(spark: SparkSession, path: str, settings: dict[str, object]
         raise ValueError(f"the folder holds a run with other settings: {stored}, not {text}")
 
 
+def grid_digest(grid: DataFrame) -> str:
+    """The same text for the same distinct rows, in any order."""
+    rows, mixed = grid.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(grid.columns)))).first()
+    return f"{rows} rows, {mixed}"
+
+
 def forecast_air_quality(
     spark: SparkSession,
     pollutant_raw: DataFrame,
@@ -171,15 +177,15 @@ def forecast_air_quality(
 
     Every stage's output lands under ``out_dir`` (see the module notes) and
     is read back from there, so each stage starts from stored rows rather
-    than a growing lineage.  The arguments are stored too, and a rerun with
-    others is an error.  ``stop_after`` ends the chain after the named
+    than a growing lineage.  The arguments are stored too, with a digest of
+    the grid, and a rerun with others is an error.  ``stop_after`` ends the chain after the named
     stage.  Returns the stored tables of the stages that ran or were found.
     """
     keys = _level_keys(level)
-    settings = {"level": level, "years": list(years), "state": state, "learner": learner, "region_batches": region_batches}
+    g = forecast_grid(grid, level, state)
+    settings = {"level": level, "years": list(years), "state": state, "learner": learner, "region_batches": region_batches, "grid": grid_digest(g)}
     require_settings(spark, f"{out_dir}/settings", settings)
     out: dict[str, DataFrame] = {}
-    g = forecast_grid(grid, level, state)
 
     # The monthly weather panel feeds both the feature table and the weather
     # models, so the daily weather readings are scanned once.
@@ -262,20 +268,32 @@ def forecast_air_quality(
 # ---------------------------------------------------------------- jobs
 
 
-def _chain(spark: SparkSession, data_dir: str, level: str, stop_after: str | None) -> dict[str, DataFrame]:
+def _chain(spark: SparkSession, data_dir: str, level: str, stop_after: str | None, out_dir: str | None = None) -> dict[str, DataFrame]:
     grid = tables.read_state_grid(spark, data_dir) if level == "state" else tables.read_county_grid(spark, data_dir)
     return forecast_air_quality(
         spark,
         tables.read_pollutant_daily(spark, data_dir),
         tables.read_weather_daily(spark, data_dir),
         grid,
-        new_folder(spark, f"{level}_forecast"),
+        out_dir or new_folder(spark, f"{level}_forecast"),
         level=level,
         state=None if level == "state" else COUNTY_STATE,
         stop_after=stop_after,
     )
 
 
+def run_state_chain(spark: SparkSession, data_dir: str) -> str:
+    """Run the state chain and return the folder that holds its stage tables."""
+    folder = new_folder(spark, "state_forecast")
+    _chain(spark, data_dir, "state", None, folder)
+    return folder
+
+
+def state_chain(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All stored stage tables of the state chain, by name."""
+    return _chain(spark, data_dir, "state", None)
+
+
 def _weather_job(spark: SparkSession, data_dir: str, level: str, learner: str, store: bool) -> DataFrame:
     keys = _level_keys(level)
     state = None if level == "state" else COUNTY_STATE
@@ -328,6 +346,35 @@ def county_pollutant_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gap_filled_forecast(chain: dict[str, DataFrame], grid: DataFrame, learner: str = "gbt") -> DataFrame:
+    """The state forecast with one national model per pollutant wherever a state has none of its own.
+
+    The national model learns from all states' rows, without the state as a
+    feature, and predicts where all four weather groups are forecast.
+    Pollutants that neither covers stay null and don't enter the index, which
+    is null if there are none.  ``state_models`` and ``national_models`` count
+    the predictions of each kind.
+    """
+    keys, month = ["state_code"], ["state_code", "year", "month"]
+    own, weather = chain["pollutant_forecast"], chain["weather_forecast"]
+    covered = weather.groupBy(*month).agg(F.count_distinct("variable").alias("n")).where(F.col("n") == len(WEATHER_VARIABLES))
+    missing = pollutant_scoring_rows(grid, weather).join(covered, month, "left_semi").join(own.select("state_code", "parameter").distinct(), ["state_code", "parameter"], "left_anti")
+    train = pollutant_training_rows(chain["features"]).select("parameter", *POLLUTANT_FEATURES, "max_value")
+    national = fit_predict(train, missing, ["parameter"], list(POLLUTANT_FEATURES), "max_value", learner)
+    kinds = own.select(*month, "parameter", "prediction", F.lit(True).alias("own")).unionByName(national.select(*month, "parameter", "prediction", F.lit(False).alias("own")))
+    kinds = materialize(kinds)
+    index = score_aqi(align.combine_pollutants(grid, kinds, keys, fill=None, how="left"), keys, keep_concentrations=True)
+    count = lambda own: F.count(F.when(F.col("own") == own, 1)).cast("int")
+    counts = kinds.groupBy(*month).agg(count(True).alias("state_models"), count(False).alias("national_models"))
+    return index.join(counts, month, "left").na.fill(0, ["state_models", "national_models"]).select(*month, *_CONC, "global_aqi", "state_models", "national_models")
+
+
+def gap_filled_air_quality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2018 index per grid state-month, with national models where a state has none of its own."""
+    grid = forecast_grid(tables.read_state_grid(spark, data_dir))
+    return gap_filled_forecast(_chain(spark, data_dir, "state", "pollutant_forecast"), grid)
+
+
 _CONC = [f"max_value_pred_{c}" for c in POLLUTANT_CODES]
 _AQI = [f"aqi_{c}" for c in POLLUTANT_CODES]
 

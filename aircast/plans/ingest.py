@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aircast.operators.dedup import latest_revisions
+from aircast.operators.dedup import COMPARABLE_PARAMETERS, comparable_weather, latest_revisions
 from aircast.plans import sqltext as q
 from aircast.sources import readings as rd
 from aircast.sources import tables
@@ -123,6 +123,11 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_keyed(spark, path)
 
 
+def comparable_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather readings cleaned to one quantity and unit per group and the latest revision of each."""
+    return comparable_weather(tables.read_table(spark, data_dir, "weather_daily", columns=(*tables.WEATHER_RAW_COLUMNS, "poc", "sample_duration")))
+
+
 # ---------------------------------------------------------------- SQL statements
 
 INGEST_POLLUTANT_READINGS_SQL = q.pollutant_rows(("state_code", "county_code", "site_num"))
@@ -157,3 +162,20 @@ WITH t AS ({q.pollutant_rows(('state_code', 'county_code', 'site_num'))}),
 SELECT state_code, county_code, site_num, parameter, poc, date_local, year, month, sample_duration, event_type,
        observation_count, observation_percent, max_value, max_hour, arithmetic_mean, date_of_last_change
 FROM r WHERE rn = 1"""
+
+_COMPARABLE = ", ".join(f"('{variable}', '{code}')" for variable, code in COMPARABLE_PARAMETERS.items())
+COMPARABLE_WEATHER_READINGS_SQL = f"""
+WITH typed AS (
+  SELECT CAST(state_code AS INT) AS state_code, CAST(county_code AS INT) AS county_code, CAST(site_num AS INT) AS site_num,
+         variable, poc, CAST(date_local AS DATE) AS date_local, sample_duration,
+         CASE WHEN isnan(arithmetic_mean) THEN NULL WHEN units_of_measure = 'Degrees Centigrade' THEN arithmetic_mean * 9 / 5 + 32
+              ELSE arithmetic_mean END AS value,
+         CASE WHEN units_of_measure = 'Degrees Centigrade' THEN 'Degrees Fahrenheit' ELSE units_of_measure END AS unit,
+         date_of_last_change
+  FROM weather_daily
+  WHERE regexp_full_match(date_local, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(date_local, '%Y-%m-%d') IS NOT NULL
+    AND regexp_full_match(state_code, '[0-9]+') AND regexp_full_match(county_code, '[0-9]+') AND regexp_full_match(site_num, '[0-9]+')
+    AND (variable, parameter_code) IN ({_COMPARABLE}))
+SELECT * FROM typed
+QUALIFY row_number() OVER (PARTITION BY state_code, county_code, site_num, variable, poc, date_local, sample_duration
+                           ORDER BY date_of_last_change DESC, value DESC NULLS LAST, unit) = 1"""

@@ -1,4 +1,4 @@
-"""How the forecast weather differs from a baseline year."""
+"""How the forecast weather and air quality index differ from a baseline year."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aircast.functions.validate import clean_double, code_value, date_range_text, is_all_digits, parsed_date
 from aircast.plans.features import COUNTY_STATE
-from aircast.plans.forecast import county_weather_forecast, state_weather_forecast
+from aircast.operators.observed import valid_reported_aqi
+from aircast.plans.forecast import county_weather_forecast, state_chain, state_weather_forecast
 from aircast.sources import tables
 from aircast.sources.sinks import write_partitioned
 from aircast.sources.storage import new_folder
@@ -57,3 +58,30 @@ def county_forecast_weather_trend(spark: SparkSession, data_dir: str) -> DataFra
     weather = tables.read_weather_daily(spark, data_dir).where(code_value("state_code") == COUNTY_STATE)
     trend = weather_trend(weather, county_weather_forecast(spark, data_dir), ["state_code", "county_code"])
     return _stored_by_group(spark, trend, "county_weather_trend")
+
+
+def forecast_aqi_trend(spark: SparkSession, data_dir: str, baseline_year: int = BASELINE_YEAR) -> DataFrame:
+    """Each state's forecast index against the mean index reported in the same month of the baseline year, stored.
+
+    ``pollutants_forecast`` counts the pollutants that have a prediction.  The
+    others enter the index as 0, so where none has one the difference shows
+    missing history, not cleaner air.
+    """
+    chain, key = state_chain(spark, data_dir), ["state_code", "year", "month"]
+    predicted = chain["pollutant_forecast"].groupBy(*key).agg(F.count("prediction").cast("int").alias("pollutants_forecast"))
+    reported = valid_reported_aqi(tables.read_county_daily_aqi(spark, data_dir).where(date_range_text(baseline_year, baseline_year)), ["state_code"])
+    baseline = reported.groupBy("state_code", "month").agg(F.avg("aqi").alias("baseline_aqi"))
+    forecast = chain["aqi"].join(predicted, key, "left").join(baseline, ["state_code", "month"])
+    trend = forecast.select(
+        "state_code",
+        "month",
+        F.lit(baseline_year).alias("baseline_year"),
+        "baseline_aqi",
+        F.col("year").alias("forecast_year"),
+        F.col("global_aqi").alias("forecast_aqi"),
+        F.coalesce("pollutants_forecast", F.lit(0)).alias("pollutants_forecast"),
+        (F.col("global_aqi") - F.col("baseline_aqi")).alias("diff"),
+    )
+    path = new_folder(spark, "aqi_trend")
+    trend.write.parquet(path)
+    return spark.read.schema(trend.schema).parquet(path)

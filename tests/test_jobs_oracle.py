@@ -41,6 +41,7 @@ CASES = [
     (ingest.ingest_weather_readings, ingest.INGEST_WEATHER_READINGS_SQL),
     (ingest.rejected_readings, ingest.REJECTED_READINGS_SQL),
     (ingest.latest_readings, ingest.LATEST_READINGS_SQL),
+    (ingest.comparable_weather_readings, ingest.COMPARABLE_WEATHER_READINGS_SQL),
     (exports.export_feature_csv, features.STATE_FEATURE_TABLES_SQL),
     (exports.stage_table_roundtrip, features.STATE_FEATURE_TABLES_SQL),
     (refresh.incremental_feature_refresh, features.STATE_FEATURE_TABLES_SQL),
@@ -53,7 +54,7 @@ CASES = [
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "state_feature_tables", "monthly_pollutant_stats", "state_monthly_observed_aqi", "county_daily_observed_aqi",
-    "duplicate_readings_report", "latest_readings", "rejected_readings", "load_forecast_grid", "load_county_grid",
+    "duplicate_readings_report", "latest_readings", "comparable_weather_readings", "rejected_readings", "load_forecast_grid", "load_county_grid",
     "reported_vs_computed_aqi", "training_window", "incremental_feature_refresh", "streaming_feature_refresh",
 }]
 

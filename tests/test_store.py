@@ -50,9 +50,8 @@ def test_a_stop_before_the_switch_leaves_the_old_table(spark, scratch, monkeypat
 
     with monkeypatch.context() as patched:
         patched.setattr(store, "_switch", stop)
-        for write in (lambda: store.upsert_by_key(spark, scratch, rows(spark, ("a", 1, 1, 2.0)), KEY, PART),):
-            with pytest.raises(KeyboardInterrupt):
-                write()
+        with pytest.raises(KeyboardInterrupt):
+            store.upsert_by_key(spark, scratch, rows(spark, ("a", 1, 1, 2.0)), KEY, PART)
     open(f"{scratch}/_versions/.left.json", "w").close()  # as a stop while the version's file is written leaves it
     assert stored(spark, scratch) == [("a", 1, 1, 1.0)]
     store.upsert_by_key(spark, scratch, rows(spark, ("a", 1, 1, 3.0)), KEY, PART)
