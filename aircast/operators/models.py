@@ -123,9 +123,33 @@ def _tree_fit_predict(
     )
 
 
-def linear_coefficients(
-    train: DataFrame, series: Sequence[str], features: Sequence[str], label: str, tol: float = 1e-10
-) -> DataFrame:
+def _moments(features: Sequence[str], label: str) -> list[F.Column]:
+    """Count, means and population covariances of the features and the label; combined map-side."""
+    columns = [*features, label]
+    pairs = [F.covar_pop(a, b).alias(f"_c{i}_{j}") for i, a in enumerate(columns) for j, b in enumerate(columns) if i <= j]
+    return [F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)], *pairs]
+
+
+def _read_moments(row: dict, size: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, means and covariance matrix of ``size`` columns, the label last."""
+    covariance = np.empty((size, size))
+    for i in range(size):
+        for j in range(i, size):
+            covariance[i, j] = covariance[j, i] = row[f"_c{i}_{j}"]
+    return row["_n"], np.array([row[f"_m{i}"] for i in range(size)], dtype=float), covariance
+
+
+def _least_squares(n: int, means: np.ndarray, covariance: np.ndarray, tol: float = 1e-10) -> tuple[float, np.ndarray] | None:
+    """Intercept and coefficients, or None when features and intercept are linearly dependent."""
+    C, cy, x = covariance[:-1, :-1], covariance[:-1, -1], means[:-1]
+    sd = np.sqrt(np.clip(np.diag(C), 0.0, None))
+    if n < len(x) + 1 or np.any(sd <= 1e-12 * np.maximum(1.0, np.abs(x))) or np.linalg.eigvalsh(C / np.outer(sd, sd)).min() <= tol:
+        return None
+    beta = np.linalg.solve(C, cy)
+    return float(means[-1] - beta @ x), beta
+
+
+def linear_coefficients(train: DataFrame, series: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
     """Least-squares coefficients with intercept per series, from Spark aggregates.
 
     Means and population covariances are combined map-side, so a series of
@@ -136,48 +160,55 @@ def linear_coefficients(
     """
     series, features = list(series), list(features)
     ship_package(train.sparkSession)
-    k = len(features)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.avg(label).alias("_my")]
-    aggs += [F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)]
-    aggs += [F.covar_pop(features[i], features[j]).alias(f"_c{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.covar_pop(f, label).alias(f"_cy{i}") for i, f in enumerate(features)]
-    stats = train.groupBy(*series).agg(*aggs)
-    key_fields = [stats.schema[c] for c in series]
-    out_schema = T.StructType(
-        key_fields
-        + [T.StructField("intercept", T.DoubleType())]
-        + [T.StructField(f"coef_{f}", T.DoubleType()) for f in features]
-    )
+    stats = train.groupBy(*series).agg(*_moments(features, label))
+    names = ["intercept", *[f"coef_{f}" for f in features]]
+    out_schema = T.StructType([stats.schema[c] for c in series] + [T.StructField(c, T.DoubleType()) for c in names])
 
     def solve(batches):
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                if rec["_n"] < k + 1:
-                    continue
-                C = np.empty((k, k))
-                for i in range(k):
-                    for j in range(i, k):
-                        C[i, j] = C[j, i] = rec[f"_c{i}_{j}"]
-                cy = np.array([rec[f"_cy{i}"] for i in range(k)], dtype=float)
-                sd = np.sqrt(np.clip(np.diag(C), 0.0, None))
-                means = np.array([rec[f"_m{i}"] for i in range(k)], dtype=float)
-                if np.any(sd <= 1e-12 * np.maximum(1.0, np.abs(means))):
-                    continue
-                corr = C / np.outer(sd, sd)
-                if np.linalg.eigvalsh(corr).min() <= tol:
-                    continue
-                beta = np.linalg.solve(C, cy)
-                row = {c: rec[c] for c in series}
-                row["intercept"] = float(rec["_my"] - beta @ means)
-                for f, b in zip(features, beta, strict=True):
-                    row[f"coef_{f}"] = float(b)
-                rows.append(row)
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+                if fit := _least_squares(*_read_moments(rec, len(features) + 1)):
+                    rows.append([*[rec[c] for c in series], fit[0], *fit[1]])
+            yield pd.DataFrame(rows, columns=out_schema.fieldNames())
 
     return stats.mapInPandas(solve, schema=out_schema)
 
 
+def linear_fold_errors(rows: DataFrame, series: Sequence[str], fold: str, features: Sequence[str], label: str) -> DataFrame:
+    """Mean squared error of each fold under the least-squares fit of the series' other folds.
+
+    One aggregation gives each fold's means and covariances.  Those of the
+    other folds follow by combining them, and the error from the coefficients
+    and the fold's own, so no row is repeated per fold or read again.  Folds
+    whose complement has no unique fit get no row.  Columns: ``*series, mse``.
+    """
+    series, features = list(series), list(features)
+    ship_package(rows.sparkSession)
+    stats = rows.groupBy(*series, fold).agg(*_moments(features, label))
+    per_series = stats.groupBy(*series).agg(F.collect_list(F.struct(*[c for c in stats.columns if c not in (*series, fold)])).alias("_folds"))
+    out_schema = T.StructType([stats.schema[c] for c in series] + [T.StructField("mse", T.DoubleType())])
+
+    def combined(parts):
+        n = sum(p[0] for p in parts)
+        means = sum(p[0] * p[1] for p in parts) / n
+        return n, means, sum(p[0] * (p[2] + np.outer(p[1] - means, p[1] - means)) for p in parts) / n
+
+    def score(batches):
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                folds = [_read_moments(f, len(features) + 1) for f in rec["_folds"]]
+                for k, (_, means, covariance) in enumerate(folds):
+                    others = folds[:k] + folds[k + 1 :]
+                    if others and (fit := _least_squares(*combined(others))):
+                        weights = np.append(-fit[1], 1.0)
+                        out.append([*[rec[c] for c in series], (weights @ means - fit[0]) ** 2 + weights @ covariance @ weights])
+            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+
+    return per_series.mapInPandas(score, schema=out_schema)
+
+
 def linear_predict(score: DataFrame, coefficients: DataFrame, series: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Score rows with their series' linear coefficients (inner join, native arithmetic)."""
     pred = F.col("intercept")

@@ -7,6 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aircast.sources.storage import materialize
+
+#: Forecast rows up to which they are sent to all tasks, and the parts a region-month is split into beyond that.
+MOST_BROADCAST, SPLITS = 1_000_000, 32
+
+
+def join_forecast(daily: DataFrame, forecast: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Daily rows with their region-month's forecast, without gathering a busy region's readings in one task.
+
+    The forecast is stored and counted first.  A small one is broadcast, so
+    the daily rows stay where they are.  Otherwise every region-month is dealt
+    over SPLITS tasks, each with a copy of its forecast.
+    """
+    forecast = materialize(forecast)
+    if forecast.count() <= MOST_BROADCAST:
+        return daily.join(F.broadcast(forecast), list(on))
+    parts = forecast.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    dealt = daily.withColumn("_part", F.pmod(F.xxhash64(*daily.columns), F.lit(SPLITS)).cast("int"))
+    return dealt.join(parts, [*on, "_part"]).drop("_part")
+
 
 def warming_trend(
     baseline: DataFrame,
@@ -60,7 +80,7 @@ def weather_deltas(daily: DataFrame, forecast: DataFrame, keys: Sequence[str], g
     else:
         raise ValueError(f"grain must be 'day' or 'month', not {grain!r}")
     return (
-        d.join(forecast.select(*keys, "variable", "month", "forecast"), [*keys, "variable", "month"], "inner")
+        join_forecast(d, forecast.select(*keys, "variable", "month", "forecast"), [*keys, "variable", "month"])
         .select(
             *keys,
             "variable",

@@ -54,7 +54,8 @@ def test_match_calendar_month_ignores_year(spark):
     assert row["diff"] == 2.0 and row["year_actual"] == 2016 and row["year_forecast"] == 2018
 
 
-def test_weather_deltas_by_month(spark):
+@pytest.mark.parametrize("most", [1_000_000, 0])
+def test_weather_deltas_by_month(spark, monkeypatch, most):
     import datetime as dt
 
     daily = spark.createDataFrame(
@@ -63,6 +64,7 @@ def test_weather_deltas_by_month(spark):
         "state_code int, variable string, date_local date, month int, arithmetic_mean double",
     )
     fc = spark.createDataFrame([(6, "PRESS", 1, 1007.0)], "state_code int, variable string, month int, forecast double")
+    monkeypatch.setattr(trend, "MOST_BROADCAST", most)
     by_day = trend.weather_deltas(daily, fc, ["state_code"]).collect()
     assert sorted(r["diff"] for r in by_day) == [-3.0, 7.0]
     by_month = trend.weather_deltas(daily, fc, ["state_code"], grain="month").collect()
