@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircast.llm.components import components
@@ -79,8 +79,14 @@ def signatures(element: np.ndarray, text: np.ndarray, weight: np.ndarray, n_text
     return out
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """doc_id, id and text of documents with words; ``id`` is a hash of the text, so equal texts share it."""
+    named = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
+    return named.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", F.xxhash64("text").alias("id"), "text")
+
+
 def _signed(docs: DataFrame, weighted: bool) -> DataFrame:
-    """doc_id, copy (a digest of the text), bands and a byte of each coordinate."""
+    """doc_id, id, bands and a byte of each coordinate."""
 
     def sign(batch: pa.RecordBatch) -> dict:
         element, text, times = shingles(batch["text"])
@@ -89,28 +95,26 @@ def _signed(docs: DataFrame, weighted: bool) -> DataFrame:
         for k in range(BAND_ROWS):
             band = join_hashes(band, rows[:, k::BAND_ROWS])
         lists = lambda x, n: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * n, pa.int32()), pa.array(x.ravel()))
-        return {"doc_id": batch["doc_id"], "copy": batch["copy"], "bands": lists(band.view(np.int64), BANDS), "sketch": lists((rows >> np.uint64(32)).astype(np.uint8).view(np.int8), COORDINATES)}
+        return {"doc_id": batch["doc_id"], "id": batch["id"], "bands": lists(band.view(np.int64), BANDS), "sketch": lists((rows >> np.uint64(32)).astype(np.uint8).view(np.int8), COORDINATES)}
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    filled = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("copy", F.unhex(F.md5("text")))
-    return map_slices(filled, sign, "doc_id long, copy binary, bands array<long>, sketch array<tinyint>")
+    return map_slices(_texts(docs), sign, "doc_id long, id long, bands array<long>, sketch array<tinyint>")
 
 
 def _equal_share(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """id and shingles of the documents in ``ids``, stored."""
+def _shingle_sets(docs: DataFrame, firsts: DataFrame, ids: DataFrame) -> DataFrame:
+    """id and shingles of the texts in ``ids``, stored; each is read from its first document."""
 
     def sets(batch: pa.RecordBatch) -> dict:
         element, text, _ = shingles(batch["text"])
         at = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32())
-        return {"id": batch["doc_id"], "shingles": pa.ListArray.from_arrays(at, pa.array(element.view(np.int64)))}
+        return {"id": batch["id"], "shingles": pa.ListArray.from_arrays(at, pa.array(element.view(np.int64)))}
 
     # The list grows with the corpus, so it is merged with the texts at every size rather than sent to all tasks while small.
-    needed = ids.distinct().toDF("doc_id").hint("merge")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(needed, "doc_id", "left_semi")
+    needed = firsts.join(ids.distinct(), "id", "left_semi").hint("merge")
+    texts = _texts(docs).join(needed, ["doc_id", "id"], "left_semi")
     return store(map_slices(texts, sets, "id long, shingles array<long>"), "shingles").dropDuplicates(["id"])
 
 
@@ -121,33 +125,54 @@ def _similar(a: Column, b: Column, similarity: float) -> Column:
     return close & let(common, lambda n: n >= similarity * (F.size(a) + F.size(b) - n))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts' shingles have at least this Jaccard similarity."""
-    pairs = store(pairs, "pairs")
-    found = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b"))))
-    both = pairs.join(found.toDF("a", "of_a"), "a").join(found.toDF("b", "of_b"), "b")
+    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     return both.where(_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
-    """One row per document: doc_id and group, the lowest doc_id it is linked to over any number of steps.
+def _pairs_by_rare_shingles(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts in different groups that can reach the similarity; none that does is missing.
 
-    Two documents are linked when their texts are equal or their sets of
-    five-word shingles have at least this Jaccard similarity.  ``weighted``
-    finds candidates by how often each shingle occurs.  Candidates share a
-    band of their signatures and are verified on their texts.
+    Shingles are ordered by how many of the texts have them.  Two sets with
+    an overlap of n share one of their rarest, those before the last n - 1.
+    The larger set needs ``similarity`` of its own size in common with the
+    other; the smaller one needs more of its own, so fewer of its shingles
+    count.  In a family of texts made from one template, each with its own
+    words, the rare shingles are the texts' own ones, and texts too far apart
+    never meet, however many there are.
+    """
+    each = store(sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "open-shingles")
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    listed = each.join(shared, "shingle").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    # A text's own shingles come first in its order and take up room, but meet no other text.
+    room = lambda least: (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1 - (F.col("size") - F.size("shared"))).cast("int")
+    lengths = listed.withColumns({"rarest": room(2 * similarity / (1 + similarity)), "rare": room(similarity)}).where("rare > 0")
+    keys = lengths.select("id", "size", "rarest", F.posexplode(F.slice("shared", F.lit(1), F.col("rare"))).alias("at", "key"))
+    keys = store(keys.select("id", "size", F.col("key.shingle").alias("shingle"), (F.col("at") < F.col("rarest")).alias("rarest")).join(groups, "id"), "rare-shingles")
+
+    # Most texts of a shingle are often in one group already.  These are only compared with those of other groups.
+    counts = keys.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    main = counts.groupBy("shingle").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    placed = store(keys.join(main.select("shingle", "main"), "shingle"), "rare-shingles")
+    smaller, larger = placed.where("rarest").alias("a"), placed.alias("b")
+    ordered = F.struct("a.size", "a.id") < F.struct("b.size", "b.id")
+    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & ordered & (F.col("a.size") >= similarity * F.col("b.size"))
+    pairs = [smaller.where("group <> main").join(larger, apart), smaller.where("group = main").join(larger.where("group <> main"), apart)]
+    return pairs[0].union(pairs[1]).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def text_groups(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
+    """One row per different text with words: id (its hash), doc_id (the lowest that has it) and component.
 
     Equal texts stand as one.  First every text is compared with one text per
-    band it shares, which joins most groups, however large.  Then texts of
-    one band that are still in different groups are compared as well, so no
+    band it shares, which joins most groups, however large.  Texts of bands
+    with several groups left are then compared by their rare shingles, so no
     link is lost, yet pairs inside a group are never listed.
-
-    Null and blank texts are groups of their own, and so are documents
-    without doc_id.  Rows that repeat a doc_id give one row each.
     """
     signed = store(_signed(docs, weighted), "signatures")
-    texts = store(signed.groupBy("copy").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")), "texts")
-    unique = store(signed.join(texts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "bands", "sketch"), "unique")
+    texts = store(signed.groupBy("id").agg(F.min("doc_id").alias("doc_id")), "texts")
+    unique = store(signed.join(texts, ["doc_id", "id"], "left_semi").dropDuplicates(["id"]).drop("doc_id"), "unique")
     rows = unique.select("id", F.explode("bands").alias("band"))
     first = F.min(F.struct(F.xxhash64("id", "band").alias("order"), F.col("id")))
     shared = store(rows.groupBy("band").agg(F.count("*").alias("n"), first["id"].alias("hub")).where("n > 1").select("band", "hub"), "bands")
@@ -156,27 +181,50 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: b
     sketches = unique.select("id", "sketch")
     near = members.where("id <> hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
     near = near.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_equal_share(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_EQUAL)
-    links = store(_verified(near.select("a", "b"), docs, similarity), "links")
+    near = store(near.select("a", "b"), "pairs")
+    links = store(_verified(near, _shingle_sets(docs, texts, near.select(F.explode(F.array("a", "b")).alias("id"))), similarity), "links")
     grouped = store(components(links), "components")
 
-    group = F.coalesce("component", "id")
-    placed = members.join(grouped, "id", "left").select("band", "id", group.alias("group"))
-    counts = placed.groupBy("band", "group").agg(F.count("*").alias("n"))
-    main = counts.groupBy("band").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    open_ = store(placed.join(main.select("band", "main"), "band"), "open")
-    open_ = open_.join(unique, "id").join(_shingle_sets(docs, open_.select("id")), "id")
-    a, b = open_.where("group <> main").alias("a"), open_.alias("b")
-    earlier = F.get(F.filter(F.arrays_zip(F.col("a.bands").alias("x"), F.col("b.bands").alias("y")), lambda p: p["x"] == p["y"]), 0)["x"]
-    once = (F.col("b.group") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
-    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group")) & once
-    likely = (_equal_share(F.col("a.sketch"), F.col("b.sketch")) >= LEAST_EQUAL) & (earlier == F.col("a.band"))
-    # Verified inside the join: a large family of texts just below the threshold has many such pairs and few links.
-    more = a.join(b, apart & likely & _similar(F.col("a.shingles"), F.col("b.shingles"), similarity))
-    final = store(components(links.union(more.select("a.id", "b.id"))), "components")
-
-    of_text = texts.join(final, "id", "left").select("copy", F.coalesce("component", "id").alias("group"))
-    of_document = signed.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "group").distinct()
-    return docs.select(F.col("doc_id").cast("long")).join(of_document, "doc_id", "left").select("doc_id", F.coalesce("group", "doc_id").alias("group"))
+    placed = members.join(grouped, "id", "left").select("band", "id", F.coalesce("component", "id").alias("group"))
+    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    open_ = store(placed.join(mixed, "band", "left_semi").select("id", "group").distinct(), "open")
+    sets = _shingle_sets(docs, texts, open_.select("id"))
+    more = _verified(store(_pairs_by_rare_shingles(sets, open_, similarity), "pairs"), sets, similarity)
+    final = store(components(links.union(more)), "components")
+    return texts.join(final, "id", "left").select("id", "doc_id", F.coalesce("component", "id").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
+    """One row per document: doc_id and group, the lowest doc_id it is linked to over any number of steps.
+
+    Two documents are linked when their texts are equal or their sets of
+    five-word shingles have at least this Jaccard similarity.  ``weighted``
+    finds candidates by how often each shingle occurs.  Candidates share a
+    band of their signatures and are verified on their texts.
+
+    Null and blank texts are groups of their own, and so are documents
+    without doc_id.  Rows that repeat a doc_id give one row each, with the
+    group of their own text.
+    """
+    texts = text_groups(docs, similarity, weighted)
+    names = texts.groupBy("component").agg(F.min("doc_id").alias("group"))
+    groups = store(texts.join(names, "component").select("id", "group"), "groups")
+    rows = docs.select(F.col("doc_id").cast("long"), F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("text").cast("string"))).alias("id"))
+    return rows.join(groups, "id", "left").select("doc_id", F.coalesce("group", "doc_id").alias("group"))
+
+
+def keep_first_of_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group one row with its lowest doc_id stays.
+
+    Rows without doc_id, and null and blank texts, all stay.
+    """
+    texts = text_groups(docs, similarity)
+    firsts = store(texts.groupBy("component").agg(F.min(F.struct("doc_id", "id")).alias("first")).select("first.*", F.lit(True).alias("leads")), "first-texts")
+    text = F.col("text").cast("string")
+    known = F.col("doc_id").isNotNull() & F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("id"), known.alias("known"))
+    numbered = rows.join(firsts, ["doc_id", "id"], "left").withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "id").orderBy("known")))
+    return numbered.where("NOT known OR (leads AND copy = 1)").select("row.*")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -113,6 +113,37 @@ def test_groups_equal_brute_force_in_a_chain_of_copies(spark):
     assert got == groups_by_brute_force(texts)
 
 
+def test_families_below_the_threshold_lose_no_link(spark):
+    rng, texts = random.Random(11), []
+    for family in range(3):
+        base = words(90, 70 + family)
+        for i in range(60):
+            copy = list(base)
+            # Three changes far apart leave 0.71 of the shingles of two copies in common; some pairs share changes.
+            for place in (10, 40, 70):
+                copy[place] = f"name{rng.randrange(6) if i % 3 else i}"
+            texts.append(" ".join(copy[: 90 - i % 4]))
+    got = {r.doc_id: r.group for r in near.near_duplicates(documents(spark, texts)).collect()}
+    assert got == groups_by_brute_force(texts) and 3 < len(set(got.values())) < len(texts)
+
+
+def test_a_large_family_below_the_threshold_makes_few_pairs(spark):
+    base = words(100, 3)
+    texts = [" ".join(f"own{i}x{k}" if k in (10, 40, 70, 90) else w for k, w in enumerate(base)) for i in range(1500)]
+    element, text, _ = near.shingles(pa.array(texts))
+    at = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
+    lists = pa.ListArray.from_arrays(at, pa.array(element.view(np.int64))).to_pylist()
+    sets = spark.createDataFrame(list(enumerate(lists)), "id long, shingles array<long>")
+    assert near._pairs_by_rare_shingles(sets, sets.selectExpr("id", "id AS group"), 0.8).count() == 0
+
+
+def test_repeated_ids_keep_their_own_text_s_group(spark):
+    a, b = text(60, 1), text(60, 2)
+    docs = documents(spark, {3: a, 5: b}).union(documents(spark, {3: b, 9: a})).union(documents(spark, {3: a, 4: None}))
+    got = sorted((r.doc_id, r.group) for r in near.near_duplicates(docs).collect())
+    assert got == [(3, 3), (3, 3), (3, 3), (4, 4), (5, 3), (9, 3)]
+
+
 def test_signatures_agree_as_often_as_the_weighted_similarity():
     rng = np.random.default_rng(1)
     element = np.arange(300, dtype=np.uint64) * np.uint64(77777)
