@@ -36,32 +36,48 @@ ALLOWED: tuple[str, ...] = (
     r"EXAMPLE",
 )
 
+#: Matches located together; each step of a fold copies the spans found so far, so these lists are kept short.
+BLOCK = 256
+
 _SPAN = "array<struct<start:int,end:int,rank:int,kind:string,found:string>>"
 
 
-def _spans(kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
+def _spans(kind_: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Spans of a pattern's successive matches whose group is long enough, in text order.
 
     Splitting by the pattern gives the text between the matches, so running
     totals of both lengths are the matches' positions, in code points.
     """
 
+    length = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))
+    block = lambda joined, b: F.slice(joined, b * BLOCK + 1, F.lit(BLOCK))
+
+    def starts(joined: Column) -> Column:
+        """Where in the text each block of matches begins."""
+        blocks = F.sequence(F.lit(0), F.floor((F.size(joined) - 1) / BLOCK).cast("int"))
+        sizes = F.transform(blocks, lambda b: F.aggregate(block(joined, b), F.lit(0), lambda n, x: n + length(x)))
+        kind = "struct<at:int,starts:array<int>>"
+        step = lambda s, n: F.struct(s["at"] + n, F.concat(s["starts"], F.array(s["at"]))).cast(kind)
+        return F.aggregate(sizes, F.struct(F.lit(0), F.array().cast("array<int>")).cast(kind), step, lambda s: s["starts"])
+
+    def spans(matches: Column, at: Column) -> Column:
+        kind = f"struct<at:int,spans:{_SPAN}>"
+
+        def step(state: Column, x: Column) -> Column:
+            begin, end = state["at"] + F.length(x["gap"]), state["at"] + length(x)
+            span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind_).alias("kind"), x["match"].alias("found"))
+            kept = F.when(F.length(x["part"]) >= least, F.array(span)).otherwise(F.array()).cast(_SPAN)
+            return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans")).cast(kind)
+
+        return F.aggregate(matches, F.struct(at, F.array().cast(_SPAN)).cast(kind), step, lambda s: s["spans"])
+
     def locate(found: Column) -> Column:
         joined = F.arrays_zip(
             F.split("text", pattern, -1).alias("gap"),
             found.alias("match"),
             (F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) if group else found).alias("part"),
         )
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-
-        def step(state: Column, x: Column) -> Column:
-            begin = state["at"] + F.length(x["gap"])
-            end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
-            span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), x["match"].alias("found"))
-            kept = F.when(F.length(x["part"]) >= least, F.array(span)).otherwise(F.array()).cast(_SPAN)
-            return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
-
-        return F.aggregate(joined, start.cast(f"struct<at:int,spans:{_SPAN}>"), lambda s, x: step(s, x).cast(f"struct<at:int,spans:{_SPAN}>"), lambda s: s["spans"])
+        return let(joined, lambda all_: F.flatten(F.transform(starts(all_), lambda at, b: spans(block(all_, b), at))))
 
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     return let(found, lambda m: F.when(F.size(m) > 0, locate(m)).otherwise(F.array().cast(_SPAN)))
