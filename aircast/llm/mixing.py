@@ -77,9 +77,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     texts count as empty.  Input columns called slot, block or place are replaced.
     """
     ship_package(docs.sparkSession)
-    docs = docs.drop("slot", "block", "place", "_name", "_size", "_part", "_parts")
-    name = F.coalesce(F.col("source").cast("string"), F.lit("(none)"))
-    sized = docs.withColumn("_name", name).withColumn("_size", F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)) + 1)
+    kept = [c for c in docs.columns if c not in ("slot", "block", "place")]
+    name, size = F.coalesce(F.col("source").cast("string"), F.lit("(none)")), F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)) + 1
+    # The input row travels as one value, so that its columns can have any names.
+    sized = docs.select(F.struct(*kept).alias("row"), "doc_id", name.alias("_name"), size.alias("_size"))
     # Only sources of more than one part are listed, at most one for each PART_BLOCKS blocks of the input.
     parts = sized.groupBy("_name").agg(F.ceil(F.sum("_size") / (block_chars * PART_BLOCKS)).alias("_parts")).where("_parts > 1")
     known = sized.join(F.broadcast(parts), "_name", "left").withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.coalesce("_parts", F.lit(1))))
@@ -107,7 +108,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     numbered = offsets.select("_name", "_part", "_offset", F.explode(F.sequence("_offset", F.col("_offset") + F.col("_blocks") - 1)).alias("_number"))
     places = numbered.join(planned, ["_name", "_number"]).groupBy("_name", "_part").agg(F.min("_offset").alias("_offset"), F.sort_array(F.collect_list("_slot")).alias("_slots"))
     return dealt.join(places, ["_name", "_part"]).select(
-        *[dealt[c] for c in docs.columns],
+        "row.*",
         F.get("_slots", F.col("_block").cast("int")).alias("slot"),
         (F.col("_offset") + F.col("_block")).cast("long").alias("block"),
         (F.col("_before") - F.col("_block") * block_chars).cast("long").alias("place"),

@@ -36,9 +36,10 @@ def test_each_of_many_sources_keeps_its_weight(spark):
 
 
 def test_odd_and_repeated_rows_stay(spark):
-    docs = documents(spark, ODD * 3, slot="int", _size="string")
+    docs = documents(spark, ODD * 3, slot="int", _size="string", _order="int", _block="int", row="int", _part="int")
     docs = docs.union(docs)
-    assert sorted(r.doc_id for r in mix_sources(docs, block_chars=500).collect()) == sorted(r.doc_id for r in docs.collect())
+    mixed = mix_sources(docs, block_chars=500)
+    assert sorted(map(str, mixed.drop("slot", "block", "place").collect())) == sorted(map(str, docs.drop("slot").collect()))
 
 
 def test_blocks_follow_the_weights(spark):
