@@ -86,7 +86,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _signed(docs: DataFrame, weighted: bool) -> DataFrame:
-    """doc_id, id, bands and a byte of each coordinate."""
+    """doc_id, id, bands and a byte of each coordinate, eight to a number."""
 
     def sign(batch: pa.RecordBatch) -> dict:
         element, text, times = shingles(batch["text"])
@@ -95,13 +95,31 @@ def _signed(docs: DataFrame, weighted: bool) -> DataFrame:
         for k in range(BAND_ROWS):
             band = join_hashes(band, rows[:, k::BAND_ROWS])
         lists = lambda x, n: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * n, pa.int32()), pa.array(x.ravel()))
-        return {"doc_id": batch["doc_id"], "id": batch["id"], "bands": lists(band.view(np.int64), BANDS), "sketch": lists((rows >> np.uint64(32)).astype(np.uint8).view(np.int8), COORDINATES)}
+        sketch = np.ascontiguousarray((rows >> np.uint64(32)).astype(np.uint8)).view(np.int64)
+        return {"doc_id": batch["doc_id"], "id": batch["id"], "bands": lists(band.view(np.int64), BANDS), "sketch": lists(sketch, COORDINATES // 8)}
 
-    return map_slices(_texts(docs), sign, "doc_id long, id long, bands array<long>, sketch array<tinyint>")
+    return map_slices(_texts(docs), sign, "doc_id long, id long, bands array<long>, sketch array<long>")
 
 
 def _equal_share(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
+    """Share of coordinates whose bytes are equal.
+
+    Each byte that differs is folded into its lowest bit, so that counting
+    bits counts bytes.  Plain arithmetic runs in compiled code, a hundred
+    times faster than functions on arrays.
+    """
+    differ = F.lit(0)
+    for k in range(COORDINATES // 8):
+        x = a[k].bitwiseXOR(b[k])
+        for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(mask))
+        differ = differ + F.bit_count(x)
+    return 1 - differ / COORDINATES
+
+
+def _first_band(a: Column, b: Column) -> Column:
+    """The first band that two texts share."""
+    return F.coalesce(*[F.when(a[k] == b[k], a[k]) for k in range(BANDS)])
 
 
 def _shingle_sets(docs: DataFrame, firsts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -131,43 +149,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return both.where(_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
 
-def _pairs_by_rare_shingles(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of texts in different groups that can reach the similarity; none that does is missing.
-
-    Shingles are ordered by how many of the texts have them.  Two sets with
-    an overlap of n share one of their rarest, those before the last n - 1.
-    The larger set needs ``similarity`` of its own size in common with the
-    other; the smaller one needs more of its own, so fewer of its shingles
-    count.  In a family of texts made from one template, each with its own
-    words, the rare shingles are the texts' own ones, and texts too far apart
-    never meet, however many there are.
-    """
-    each = store(sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "open-shingles")
-    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    listed = each.join(shared, "shingle").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    # A text's own shingles come first in its order and take up room, but meet no other text.
-    room = lambda least: (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1 - (F.col("size") - F.size("shared"))).cast("int")
-    lengths = listed.withColumns({"rarest": room(2 * similarity / (1 + similarity)), "rare": room(similarity)}).where("rare > 0")
-    keys = lengths.select("id", "size", "rarest", F.posexplode(F.slice("shared", F.lit(1), F.col("rare"))).alias("at", "key"))
-    keys = store(keys.select("id", "size", F.col("key.shingle").alias("shingle"), (F.col("at") < F.col("rarest")).alias("rarest")).join(groups, "id"), "rare-shingles")
-
-    # Most texts of a shingle are often in one group already.  These are only compared with those of other groups.
-    counts = keys.groupBy("shingle", "group").agg(F.count("*").alias("n"))
-    main = counts.groupBy("shingle").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    placed = store(keys.join(main.select("shingle", "main"), "shingle"), "rare-shingles")
-    smaller, larger = placed.where("rarest").alias("a"), placed.alias("b")
-    ordered = F.struct("a.size", "a.id") < F.struct("b.size", "b.id")
-    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & ordered & (F.col("a.size") >= similarity * F.col("b.size"))
-    pairs = [smaller.where("group <> main").join(larger, apart), smaller.where("group = main").join(larger.where("group <> main"), apart)]
-    return pairs[0].union(pairs[1]).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-
-
 def text_groups(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
     """One row per different text with words: id (its hash), doc_id (the lowest that has it) and component.
 
     Equal texts stand as one.  First every text is compared with one text per
-    band it shares, which joins most groups, however large.  Texts of bands
-    with several groups left are then compared by their rare shingles, so no
+    band it shares, which joins most groups, however large.  Then texts of
+    one band that are still in different groups are compared as well, so no
     link is lost, yet pairs inside a group are never listed.
     """
     signed = store(_signed(docs, weighted), "signatures")
@@ -186,10 +173,16 @@ def text_groups(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool
     grouped = store(components(links), "components")
 
     placed = members.join(grouped, "id", "left").select("band", "id", F.coalesce("component", "id").alias("group"))
-    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_ = store(placed.join(mixed, "band", "left_semi").select("id", "group").distinct(), "open")
-    sets = _shingle_sets(docs, texts, open_.select("id"))
-    more = _verified(store(_pairs_by_rare_shingles(sets, open_, similarity), "pairs"), sets, similarity)
+    counts = placed.groupBy("band", "group").agg(F.count("*").alias("n"))
+    main = counts.groupBy("band").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    open_ = store(placed.join(main.select("band", "main"), "band"), "open")
+    open_ = open_.join(unique, "id").join(_shingle_sets(docs, texts, open_.select("id")), "id")
+    a, b = open_.where("group <> main").alias("a"), open_.alias("b")
+    once = (F.col("b.group") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
+    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group")) & once
+    likely = (_equal_share(F.col("a.sketch"), F.col("b.sketch")) >= LEAST_EQUAL) & (_first_band(F.col("a.bands"), F.col("b.bands")) == F.col("a.band"))
+    # Verified inside the join: a large family of texts just below the threshold has many such pairs and few links.
+    more = a.join(b, apart & likely & _similar(F.col("a.shingles"), F.col("b.shingles"), similarity)).select("a.id", "b.id")
     final = store(components(links.union(more)), "components")
     return texts.join(final, "id", "left").select("id", "doc_id", F.coalesce("component", "id").alias("component"))
 

@@ -127,16 +127,6 @@ def test_families_below_the_threshold_lose_no_link(spark):
     assert got == groups_by_brute_force(texts) and 3 < len(set(got.values())) < len(texts)
 
 
-def test_a_large_family_below_the_threshold_makes_few_pairs(spark):
-    base = words(100, 3)
-    texts = [" ".join(f"own{i}x{k}" if k in (10, 40, 70, 90) else w for k, w in enumerate(base)) for i in range(1500)]
-    element, text, _ = near.shingles(pa.array(texts))
-    at = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
-    lists = pa.ListArray.from_arrays(at, pa.array(element.view(np.int64))).to_pylist()
-    sets = spark.createDataFrame(list(enumerate(lists)), "id long, shingles array<long>")
-    assert near._pairs_by_rare_shingles(sets, sets.selectExpr("id", "id AS group"), 0.8).count() == 0
-
-
 def test_repeated_ids_keep_their_own_text_s_group(spark):
     a, b = text(60, 1), text(60, 2)
     docs = documents(spark, {3: a, 5: b}).union(documents(spark, {3: b, 9: a})).union(documents(spark, {3: a, 4: None}))
