@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircast.constants import POLLUTANT_CODES, WEATHER_VARIABLES
+from aircast.functions.validate import code_value, date_range_text
 from aircast.operators import panel
+from aircast.operators.nearest import nearest_weather, positions
 from aircast.plans import sqltext as q
 from aircast.sources import files, tables
 from aircast.sources import readings as rd
 from aircast.sources.grids import clean_grid, generate_grid
-from aircast.sources.storage import new_folder
+from aircast.sources.storage import materialize, new_folder
 from aircast.sources.store import read_keyed, upsert_by_key
 
 STATE = ("state_code",)
@@ -113,6 +115,24 @@ def county_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feature_job(spark, data_dir, "county", COUNTY_STATE)
 
 
+def monitor_features_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pollutant features per monitor, 2013-2017, with weather from the nearest monitor that has it.
+
+    Places without weather readings of their own keep their months.
+    ``distance_km`` is the largest distance that a row's weather comes from.
+    """
+    monitor, raw = list(rd.SITE), []
+    for name, needed in (("pollutant_daily", tables.POLLUTANT_RAW_COLUMNS), ("weather_daily", tables.WEATHER_RAW_COLUMNS)):
+        raw.append(tables.read_table(spark, data_dir, name, columns=(*needed, "latitude", "longitude")))
+    valid = rd.valid_condition(rd.SITE) & date_range_text(*HISTORY_YEARS)
+    located = [df.where(valid).select(*[code_value(c).alias(c) for c in monitor], "latitude", "longitude") for df in raw]
+    places = materialize(positions(located[0].union(located[1]), monitor))
+    stats = materialize(panel.monthly_pollutant_stats(rd.typed_pollutant_readings(raw[0], rd.SITE, HISTORY_YEARS), monitor))
+    weather = materialize(panel.monthly_weather_means(rd.typed_weather_readings(raw[1], rd.SITE, HISTORY_YEARS), monitor))
+    joined = stats.join(nearest_weather(stats, weather, places, monitor), [*monitor, "year", "month"])
+    return joined.select(*monitor, "parameter", "year", "month", *panel.POLLUTANT_MEASURES, *panel.WEATHER_COLUMNS, "distance_km")
+
+
 def monthly_pollutant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means of the daily pollutant measures per pollutant and state, all years."""
     p = pollutant_readings(tables.read_pollutant_daily(spark, data_dir))
