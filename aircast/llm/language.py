@@ -1,4 +1,4 @@
-"""Scoring documents by how usual their word pairs are in the whole corpus."""
+"""Scoring documents by how usual their wording is in all other documents."""
 
 from __future__ import annotations
 
@@ -13,8 +13,10 @@ from aircast.llm.steps import store
 from aircast.llm.wordscan import SLICE_BYTES, join_hashes, scan_words
 from aircast.session import ship_package
 
-#: Factor for falling back from pairs to single words, and occurrences from which a pair is in the model.
-BACKOFF, LEAST_COUNT = 0.4, 2
+#: Factor for each word of context given up.
+BACKOFF = 0.4
+#: N-grams are told apart by 56 bits, which packs them in an eighth less.  With 10^13 different ones, one in 7,000 shares its hash.
+HASH_BITS = np.uint64(2**64 - 2**8)
 #: The count table has one share, a range of hashes that one task counts, for so many bytes of text.
 SHARE_BYTES = 16 << 20
 
@@ -29,29 +31,48 @@ def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *parts])
 
 
-def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words and word pairs of some texts by hash, their numbers, and where each word stands.
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct runs of one, two and three words of some texts by hash, and how often each occurs.
 
-    The last three give each word's text, each word's place among the
-    distinct n-grams, and that of its pair with the word before (-1 for a
-    text's first word).
+    Then follow each word's text and, for runs of each length, the place among
+    the distinct ones of the run that ends at the word (-1 where the text has
+    begun too late).
     """
     words = scan_words(texts.combine_chunks())
-    text = words.text
-    follows = np.flatnonzero(text[1:] == text[:-1]) + 1
-    pairs = join_hashes(words.hash[follows - 1], words.hash[follows])
-    ngrams, place, times = np.unique(np.concatenate([words.hash, pairs]), return_inverse=True, return_counts=True)
-    pair = np.full(len(text), -1)
-    pair[follows] = place[len(text) :]
-    return ngrams, times, text, place[: len(text)], pair
-
-
-def score_language(docs: DataFrame, backoff: float = BACKOFF, least_count: int = LEAST_COUNT) -> DataFrame:
-    """doc_id, n_words, log_score and mean_log_score (natural logarithms) under the corpus's own counts.
-
-    A word after another scores count(pair) / count(first word) if the pair
-    occurs ``least_count`` times or more, and otherwise ``backoff`` times the
-    word's share of all words, as does a text's first word without the factor.
+    text, runs, ends = words.text, [words.hash], [np.arange(len(words.hash))]
+    for back in (1, 2):
+        ends.append(np.flatnonzero(text[back:] == text[:-back]) + back)
+        hashes = words.hash[ends[-1] - back]
+        for k in range(back - 1, -1, -1):
+            hashes = join_hashes(hashes, words.hash[ends[-1] - k])
+        runs.append(hashes)
+    ngrams, found, times = np.unique(np.concatenate(runs) & HASH_BITS, return_inverse=True, return_counts=True)
+    places = [np.full(len(text), -1) for _ in runs]
+    for place, end, own in zip(places, ends, np.split(found, np.cumsum([len(r) for r in runs[:-1]]))):
+        place[end] = own
+    return ngrams, times, text, places
+
+
+def _elsewhere(counts: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How often the run that ends at each word occurs in other texts; 0 where there is no run."""
+    at = np.flatnonzero(place >= 0)
+    _, which, own = np.unique(text[at] * len(counts) + place[at], return_inverse=True, return_counts=True)
+    out = np.zeros(len(place))
+    out[at] = counts[place[at]] - own[which]
+    return out
+
+
+def score_language(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+    """doc_id, n_words, log_score and mean_log_score (natural logarithms) under the counts of all other texts.
+
+    A word scores count(three words up to it) / count(the two before it) if
+    another text has the three.  Otherwise it scores ``backoff`` times the same
+    for two words, and failing that ``backoff`` squared times its count by the
+    number of all words.  A text's first two words have less context to give up, and so fewer
+    factors.  Words that no other text has count as occurring once.
+
+    The text itself is left out of the counts: with it every run of words
+    would be known, and the rarest would score highest.
 
     Texts are dealt into slices of a few MB.  Each slice lists its distinct
     n-grams once, however many of its texts have them, and sends them to the
@@ -84,13 +105,15 @@ def score_language(docs: DataFrame, backoff: float = BACKOFF, least_count: int =
         return pa.table({"slice": part["slice"], "share": part["share"], "counts": pa.array([_pack(x) for x in np.split(counts, ends[:-1])], pa.binary())})
 
     def score(part: pa.Table, counted: pa.Table) -> pa.Table:
-        _, _, text, word, pair = _ngrams(part["text"])
-        counts = _unpack(counted.sort_by("share")["counts"]).astype(float)
-        before = np.roll(word, 1)
-        known = (pair >= 0) & (counts[pair] >= least_count)
-        gain = np.where(known, np.log(counts[pair] / counts[before]), np.log(counts[word]) + np.where(pair >= 0, math.log(backoff), 0.0))
+        _, _, text, places = _ngrams(part["text"])
+        counts = _unpack(counted.sort_by("share")["counts"]).astype(np.int64)
+        one, two, three = (_elsewhere(counts, text, place) for place in places)
+        context = (places[1] >= 0).astype(int) + (places[2] >= 0)
+        used = np.select([three > 0, two > 0], [2, 1], 0)
+        share = np.select([used == 2, used == 1], [three / np.maximum(np.roll(two, 1), 1), two / np.maximum(np.roll(one, 1), 1)], np.maximum(one, 1))
+        gain = np.log(share) + (context - used) * math.log(backoff)
         total = lambda weights=None: np.bincount(text, weights, part.num_rows)
-        return pa.table({"doc_id": part["doc_id"], "n_words": total(), "n_alone": total(~known).astype(np.int64), "gain": total(gain)})
+        return pa.table({"doc_id": part["doc_id"], "n_words": total(), "n_alone": total(used == 0).astype(np.int64), "gain": total(gain)})
 
     filled = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_slices)))
     listed = filled.groupBy("slice").applyInArrow(list_ngrams, "share long, slice long, ngrams binary, times binary")
@@ -105,5 +128,5 @@ def score_language(docs: DataFrame, backoff: float = BACKOFF, least_count: int =
 
 
 def document_language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How usual every document's wording is in the corpus."""
+    """How usual every document's wording is in the rest of the corpus."""
     return score_language(spark.read.parquet(f"{sf_dir}/documents.parquet"))

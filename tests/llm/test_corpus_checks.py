@@ -42,13 +42,18 @@ def test_no_items_or_documents(spark):
 def test_language_scores_equal_plain_counts(spark):
     texts = [*ODD, *[" ".join(words(30, i, 12)) for i in range(15)]]
     found = [WORD.findall(t or "") for t in texts]
-    one, two = Counter(w for t in found for w in t), Counter(p for t in found for p in zip(t, t[1:]))
-    total = sum(one.values())
+    runs = lambda t, n: Counter(tuple(t[k : k + n]) for k in range(len(t) - n + 1))
+    count = sum((runs(t, n) for t in found for n in (1, 2, 3)), Counter())
+    total = sum(map(len, found))
     got = {r.doc_id: r for r in language.score_language(documents(spark, texts, n="int")).collect()}
     for i, t in enumerate(found):
-        score = sum(math.log(one[w] / total) for w in t[:1])
-        for pair in zip(t, t[1:]):
-            score += math.log(two[pair] / one[pair[0]] if two[pair] > 1 else 0.4 * one[pair[1]] / total)
+        others = count - sum((runs(t, n) for n in (1, 2, 3)), Counter())
+        score = 0.0
+        for k in range(len(t)):
+            run, factor = tuple(t[max(0, k - 2) : k + 1]), 1.0
+            while len(run) > 1 and not others[run]:
+                run, factor = run[1:], factor * 0.4
+            score += math.log(factor * (others[run] / others[run[:-1]] if len(run) > 1 else max(others[run], 1) / total))
         assert (got[i].n_words, got[i].log_score) == (len(t), pytest.approx(score))
 
 
