@@ -18,7 +18,7 @@ BACKOFF = 0.4
 #: N-grams are told apart by 56 bits, which packs them in an eighth less.  With 10^13 different ones, one in 7,000 shares its hash.
 HASH_BITS = np.uint64(2**64 - 2**8)
 #: The count table has one share, a range of hashes that one task counts, for so many bytes of text.
-SHARE_BYTES = 16 << 20
+SHARE_BYTES = 8 << 20
 
 
 def _pack(values: np.ndarray) -> bytes:
