@@ -22,13 +22,13 @@ SHARE_BYTES = 8 << 20
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second ones: so equal high bytes compress."""
-    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values compressed with their first bytes together, then their second ones, as high bytes are much alike."""
+    return pa.compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in packed]
-    return np.concatenate([np.empty(0, np.uint64), *parts])
+def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    plain = (pa.input_stream(x.as_buffer(), compression="zstd").read() for x in packed)
+    return [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in plain]
 
 
 def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -93,20 +93,20 @@ def score_language(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
         ngrams, times, *_ = _ngrams(part["text"])
         share = (ngrams >> np.uint64(32)) * np.uint64(n_shares) >> np.uint64(32)
         shares, first = np.unique(share, return_index=True)
-        spans = list(zip(first, [*first[1:], len(ngrams)]))
+        packed = {"ngrams": [_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(ngrams, first[1:])], "times": [_pack(x) for x in np.split(times, first[1:])]}
         columns = {"share": shares.astype(np.int64), "slice": pa.repeat(part["slice"][0], len(shares))}
-        return pa.table(columns | {k: pa.array([_pack(v[a:b]) for a, b in spans], pa.binary()) for k, v in (("ngrams", ngrams), ("times", times))})
+        return pa.table(columns | {k: pa.array(v, pa.binary()) for k, v in packed.items()})
 
     def count(part: pa.Table) -> pa.Table:
-        ngrams, times = _unpack(part["ngrams"]), _unpack(part["times"])
-        _, place = np.unique(ngrams, return_inverse=True)
-        counts = np.bincount(place, times)[place]
-        ends = np.cumsum([len(x.as_buffer()) // 8 for x in part["ngrams"]])
+        ngrams = [np.cumsum(x, dtype=np.uint64) for x in _unpack(part["ngrams"])]
+        ends = np.cumsum([len(x) for x in ngrams])
+        _, place = np.unique(np.concatenate(ngrams), return_inverse=True)
+        counts = np.bincount(place, np.concatenate(_unpack(part["times"])))[place]
         return pa.table({"slice": part["slice"], "share": part["share"], "counts": pa.array([_pack(x) for x in np.split(counts, ends[:-1])], pa.binary())})
 
     def score(part: pa.Table, counted: pa.Table) -> pa.Table:
         _, _, text, places = _ngrams(part["text"])
-        counts = _unpack(counted.sort_by("share")["counts"]).astype(np.int64)
+        counts = np.concatenate(_unpack(counted.sort_by("share")["counts"])).astype(np.int64)
         one, two, three = (_elsewhere(counts, text, place) for place in places)
         context = (places[1] >= 0).astype(int) + (places[2] >= 0)
         used = np.select([three > 0, two > 0], [2, 1], 0)
