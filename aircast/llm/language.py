@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircast.llm.steps import store
-from aircast.llm.wordscan import SLICE_BYTES, join_hashes, scan_words
+from aircast.llm.wordscan import join_hashes, scan_words
 from aircast.session import ship_package
 
 #: Factor for each word of context given up.
 BACKOFF = 0.4
 #: N-grams are told apart by 56 bits, which packs them in an eighth less.  With 10^13 different ones, one in 7,000 shares its hash.
 HASH_BITS = np.uint64(2**64 - 2**8)
+#: Texts are dealt into slices of about this many bytes.  A larger slice lists fewer n-grams a MB and takes more memory.
+SLICE_BYTES = 6 << 20
 #: The count table has one share, a range of hashes that one task counts, for so many bytes of text.
 SHARE_BYTES = 8 << 20
 
@@ -68,8 +70,9 @@ def score_language(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     A word scores count(three words up to it) / count(the two before it) if
     another text has the three.  Otherwise it scores ``backoff`` times the same
     for two words, and failing that ``backoff`` squared times its count by the
-    number of all words.  A text's first two words have less context to give up, and so fewer
-    factors.  Words that no other text has count as occurring once.
+    number of all words.  A text's first two words have less context to give
+    up, and so fewer factors.  Words that no other text has count as occurring
+    once.
 
     The text itself is left out of the counts: with it every run of words
     would be known, and the rarest would score highest.
