@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Natural key of a daily pollutant reading.
@@ -20,6 +20,20 @@ NATURAL_KEY: tuple[str, ...] = (
 )
 
 
+def digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """16 bytes of SHA-256 over the values of ``columns``: equal for equal values only.
+
+    Null equals null, NaN equals NaN and 0.0 equals -0.0.  Each value is
+    preceded by its length, so no text can pass for two others.
+    """
+    types, parts = dict(df.dtypes), []
+    for c in columns:
+        value = F.col(c) + F.lit(0).cast(types[c]) if types[c] in ("double", "float") else F.col(c)
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+
+
 def duplicate_report(raw_valid: DataFrame, group: Sequence[str]) -> DataFrame:
     """Rows, exact repeats and revised natural keys per ``group``.
 
@@ -29,23 +43,24 @@ def duplicate_report(raw_valid: DataFrame, group: Sequence[str]) -> DataFrame:
     themselves); ``revised_keys`` counts natural keys with more than one
     distinct ``date_of_last_change``.
 
-    One scan and one shuffle: the distinct rows (with their copy counts) are
-    computed once, with a partial phase that collapses repeats before the
-    shuffle, and the revision count is taken from those distinct rows, since
-    distinct change dates per key are the same over distinct rows.
+    Rows travel as digests of their columns and of their natural key, dealt
+    by key once; both groupings below then work where the rows are.
     """
     raw_cols = [c for c in raw_valid.columns if c not in group]
-    key_cols = [c for c in NATURAL_KEY if c not in group]
-    per_row = raw_valid.groupBy(*group, *raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(*group, *key_cols).agg(
+    rows = raw_valid.select(
+        *group, "date_of_last_change", digest(raw_valid, [*group, *NATURAL_KEY]).alias("_key"), digest(raw_valid, raw_cols).alias("_row")
+    ).repartition("_key")
+    per_row = rows.groupBy(*group, "_key", "_row", "date_of_last_change").agg(F.count(F.lit(1)).alias("_copies"))
+    changed = F.col("date_of_last_change")
+    per_key = per_row.groupBy(*group, "_key").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
-        F.count_distinct("date_of_last_change").alias("_versions"),
+        (F.min(changed) < F.max(changed)).alias("_revised"),
     )
     return per_key.groupBy(*group).agg(
         F.sum("_rows").alias("rows"),
         (F.sum("_rows") - F.sum("_distinct")).alias("repeated_rows"),
-        F.count(F.when(F.col("_versions") > 1, F.lit(1))).cast("long").alias("revised_keys"),
+        F.count_if("_revised").alias("revised_keys"),
     )
 
 

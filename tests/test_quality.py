@@ -63,3 +63,23 @@ def test_restated_rows_classify_changes(spark):
                                                           ["parameter", "state_code", "year", "month"],
                                                           FEATURE_MEASURES).collect()}
     assert out == {1: "changed", 3: "added"}
+
+
+def test_repeats_and_revisions_are_counted_with_one_shuffle_of_the_rows(spark):
+    import datetime as dt
+
+    from aircast.operators.quality import duplicate_report
+    from tests import rows
+
+    nan, soon = float("nan"), dt.date(2016, 1, 1)
+    raw = rows.pollutant(spark, [
+        dict(), dict(), dict(date_of_last_change=soon), dict(date_of_last_change=None),  # one repeat, one revised key
+        dict(poc=2, arithmetic_mean=nan), dict(poc=2, arithmetic_mean=nan),  # a repeat
+        dict(poc=3, arithmetic_mean=0.0), dict(poc=3, arithmetic_mean=-0.0),  # a repeat
+        dict(poc=4, sample_duration="x", event_type=None), dict(poc=4, sample_duration=None, event_type="x"),  # two keys
+        dict(poc=5, sample_duration="a1:b", event_type="c"), dict(poc=5, sample_duration="a", event_type="b1:c", date_of_last_change=soon),
+    ])
+    report = duplicate_report(raw.withColumns({"parameter": F.col("parameter_code"), "year": F.lit(2015)}), ["parameter", "year"])
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # the rows once, then one count for each task and group
+    assert [tuple(r) for r in report.collect()] == [("44201", 2015, 12, 3, 1)]
