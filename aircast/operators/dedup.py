@@ -20,10 +20,12 @@ def latest_revisions(readings: DataFrame, key: Sequence[str]) -> DataFrame:
     The row with the latest ``date_of_last_change`` wins; ties go to the
     greatest ``arithmetic_mean``, then the greatest ``max_value`` (nulls
     lowest), then the remaining measures, so exact repeats collapse and the
-    choice never depends on row order.  It is an aggregation, not a window:
-    the maximum of a struct is computed partially on each task before the
-    shuffle, so a key with many copies sends one row per task, and merging
-    batches in any order or twice gives the same table.
+    choice never depends on row order, and merging batches in any order or
+    twice gives the same table.
+
+    The maximum of a struct needs rows sorted by key.  They are dealt by key
+    first, so that only the dealt parts are sorted, whose size Spark bounds,
+    and never a whole split of the input.
     """
     key = list(key)
     order = [
@@ -39,7 +41,7 @@ def latest_revisions(readings: DataFrame, key: Sequence[str]) -> DataFrame:
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         *[F.col(c).alias(c) for c in rest],
     )
-    best = readings.groupBy(*key).agg(F.max(ranked).alias("_best"))
+    best = readings.repartition(*key).groupBy(*key).agg(F.max(ranked).alias("_best"))
     return best.select(
         *key,
         *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(order)],
