@@ -5,6 +5,7 @@ from __future__ import annotations
 from aircast.operators.dedup import latest_revisions
 from aircast.plans.ingest import NATURAL_KEY
 from aircast.sources import readings as rd
+from aircast.streaming.jobs import reading_stream, run_to_table
 from tests import rows
 
 
@@ -18,3 +19,14 @@ def test_only_dealt_rows_are_sorted(spark):
     plan = _plan(latest)
     assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("Sort")
     assert sorted((r.poc or 0, r.arithmetic_mean) for r in latest.collect()) == [(0, 0.03), (1, 0.02)]
+
+
+def test_streamed_batches_are_dealt_before_sorting_too(spark, scratch):
+    raw, plans = rows.pollutant(spark, [dict(poc=n) for n in range(20)]), []
+    raw.write.parquet(f"{scratch}/in")
+    stream = rd.typed_pollutant_readings(reading_stream(spark, f"{scratch}/in", raw.schema), rd.SITE)
+    run_to_table(stream, f"{scratch}/mark", lambda batch, _: plans.append(_plan(latest_revisions(batch, NATURAL_KEY))), "append")
+    assert plans
+    for plan in plans:
+        # Adaptive execution bounds the size of what is dealt.
+        assert plan.startswith("AdaptiveSparkPlan") and plan.rindex("Exchange") > plan.rindex("Sort")
