@@ -16,7 +16,7 @@ from aircast.plans import sqltext as q
 from aircast.sources import readings as rd
 from aircast.sources import tables
 from aircast.sources.sinks import matching
-from aircast.sources.storage import materialize, new_folder
+from aircast.sources.storage import materialize, new_folder, session_setting
 from aircast.sources.store import read_keyed, upsert_by_key
 
 NATURAL_KEY = (
@@ -30,6 +30,9 @@ NATURAL_KEY = (
     "event_type",
 )
 
+#: Shuffled size of the parts that readings are sorted in.  In memory they take about ten times as much.
+SORTED_PART = "16m"
+
 POLLUTANT_TYPED_SCHEMA = T.StructType(
     [T.StructField(c, T.IntegerType()) for c in ("state_code", "county_code", "site_num")]
     + [T.StructField("parameter", T.StringType()), T.StructField("poc", T.IntegerType())]
@@ -105,14 +108,15 @@ def merge_latest_readings(spark: SparkSession, path: str, updates: DataFrame) ->
     The newest revision of each reading wins (see
     :func:`aircast.operators.dedup.latest_revisions`); merging the same rows
     again changes nothing.  A few late rows write a few rows, however large
-    the store is.
+    the store is.  More rows are sorted in more parts, not in larger ones.
     """
-    batch, current = latest_revisions(updates, NATURAL_KEY), read_keyed(spark, path)
-    if current is not None:
-        batch = materialize(batch)
-        stored = matching(matching(current, batch, ["parameter", "year"], "left_semi"), batch, list(NATURAL_KEY), "left_semi")
-        batch = latest_revisions(batch.unionByName(stored.select(*batch.columns)), NATURAL_KEY)
-    upsert_by_key(spark, path, batch.select(*POLLUTANT_TYPED_SCHEMA.fieldNames()), NATURAL_KEY, ["parameter", "year"])
+    with session_setting(updates.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SORTED_PART):
+        batch, current = latest_revisions(updates, NATURAL_KEY), read_keyed(spark, path)
+        if current is not None:
+            batch = materialize(batch)
+            stored = matching(matching(current, batch, ["parameter", "year"], "left_semi"), batch, list(NATURAL_KEY), "left_semi")
+            batch = latest_revisions(batch.unionByName(stored.select(*batch.columns)), NATURAL_KEY)
+        upsert_by_key(spark, path, batch.select(*POLLUTANT_TYPED_SCHEMA.fieldNames()), NATURAL_KEY, ["parameter", "year"])
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from aircast.operators.dedup import latest_revisions
+from aircast.plans import ingest
 from aircast.plans.ingest import NATURAL_KEY
 from aircast.sources import readings as rd
-from aircast.streaming.jobs import reading_stream, run_to_table
+from aircast.sources.store import read_keyed
+from aircast.streaming.jobs import latest_readings_merge, reading_stream, run_to_table
 from tests import rows
 
 
@@ -30,3 +34,19 @@ def test_streamed_batches_are_dealt_before_sorting_too(spark, scratch):
     for plan in plans:
         # Adaptive execution bounds the size of what is dealt.
         assert plan.startswith("AdaptiveSparkPlan") and plan.rindex("Exchange") > plan.rindex("Sort")
+
+
+def test_more_streamed_readings_are_sorted_in_more_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "SORTED_PART", "1m")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    many = spark.range(300000).select(F.col("id").cast("string").alias("site_num"), F.rand(1).alias("arithmetic_mean"))
+    raw = rows.pollutant(spark, [{}]).drop("site_num", "arithmetic_mean").crossJoin(many)
+    raw.write.parquet(f"{scratch}/in")
+    stream = rd.typed_pollutant_readings(reading_stream(spark, f"{scratch}/in", raw.schema), rd.SITE)
+    run_to_table(stream, f"{scratch}/mark", latest_readings_merge(f"{scratch}/table"), "append")
+    stored = read_keyed(spark, f"{scratch}/table")
+    assert stored.select("site_num").distinct().count() == stored.count() == 300000
+    # All are of one pollutant and year: each file is what one task sorted.
+    assert len(stored.inputFiles()) > 3
+    assert spark.conf.get(size) == before
